@@ -1,0 +1,75 @@
+"""Join-side sizing: broadcast a side only after checking how big it is."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Rows above which a lookup side is left to Spark's own join choice.
+DEFAULT_BROADCAST_ROWS = 200_000
+
+
+# Capped row counts already taken, keyed by DataFrame identity (the DataFrame is
+# kept alongside so its identity cannot be reused). Small and bounded.
+_COUNTS: dict[int, tuple[DataFrame, int, int]] = {}
+_MAX_REMEMBERED = 256
+
+
+def _capped_count(df: DataFrame, cap: int) -> int:
+    hit = _COUNTS.get(id(df))
+    if hit is not None and hit[0] is df and hit[2] >= cap:
+        return min(hit[1], cap + 1)
+    n = df.limit(cap + 1).count()
+    if len(_COUNTS) >= _MAX_REMEMBERED:
+        _COUNTS.clear()
+    _COUNTS[id(df)] = (df, n, cap)
+    return n
+
+
+def bounded_rows(dfs: Sequence[DataFrame], max_rows: int) -> bool:
+    """True when the inputs hold at most ``max_rows`` rows together.
+
+    Each count reads at most ``max_rows + 1`` rows, so it stays cheap on a large
+    input; a count already taken for the same DataFrame is reused.
+    """
+    total = 0
+    for d in dfs:
+        total += _capped_count(d, max_rows)
+        if total > max_rows:
+            return False
+    return True
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS,
+                       bound_by: DataFrame | Sequence[DataFrame] | None = None) -> DataFrame:
+    """Mark ``df`` for broadcast when it holds at most ``max_rows`` rows.
+
+    ``bound_by`` names the source tables ``df`` is derived from when the derivation
+    (filters, dedup, unique-key lookups, unions of them) cannot add rows; their row
+    count is then the proven bound and is checked instead of running ``df`` itself.
+    Beyond the bound the plain DataFrame is returned and Spark (with adaptive query
+    execution) picks a shuffle join, so nothing of unknown size is broadcast.
+    """
+    if bound_by is None:
+        sources = [df]
+    elif isinstance(bound_by, DataFrame):
+        sources = [bound_by]
+    else:
+        sources = list(bound_by)
+    return F.broadcast(df) if bounded_rows(sources, max_rows) else df
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute a small derived table once and cut its lineage.
+
+    Uses a reliable checkpoint in the session's checkpoint folder (the shared folder
+    named by ``spark.checkpoint.dir``), so later plans scan the stored rows instead
+    of re-deriving them, and a lost executor does not force a recomputation. Meant
+    for tables bounded by a fixed-size source (catalogues, dimensions); without a
+    checkpoint folder the plan is returned unchanged.
+    """
+    if df.sparkSession.sparkContext.getCheckpointDir() is None:
+        return df
+    return df.checkpoint(eager=True)
