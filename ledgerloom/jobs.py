@@ -455,3 +455,34 @@ def stream_order_rejects(spark: SparkSession, source_dir: str) -> DataFrame:
     r = lstream.order_rejects(wh)
     return r.select("file_name", F.explode("reasons").alias("reason")).groupBy("file_name", "reason").agg(
         F.count(F.lit(1)).alias("lines"))
+
+
+# Approximate summaries ---------------------------------------------------------------
+
+def approx_monthly_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Approximate distinct buying customers per month (HyperLogLog++, 1% target
+    relative error), a fixed-size sketch per month however many rows it has."""
+    fact = _model(spark, source_dir).gold_fact
+    return fact.groupBy("date").agg(F.approx_count_distinct("customer_code", rsd=0.01).cast("double").alias("approx_customers"))
+
+
+def approx_quantity_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per product: exact line count and approximate median and 95th percentile of
+    the line quantity (rank error at most 1/10000 of the lines)."""
+    s = _model(spark, source_dir).silver_orders
+    q = F.percentile_approx("quantity", [0.5, 0.95], 10000)
+    return s.groupBy("product_code").agg(F.count(F.lit(1)).alias("lines"), q.alias("_q")).select(
+        "product_code", "lines", F.col("_q")[0].cast("bigint").alias("p50"), F.col("_q")[1].cast("bigint").alias("p95"))
+
+
+def approx_heavy_customers(spark: SparkSession, source_dir: str, threshold: float = 0.01) -> DataFrame:
+    """Customers holding at least ``threshold`` of the silver lines, with their share.
+
+    Per-customer line counts are one partially aggregated group-by (a counter per
+    customer, combined before the shuffle), so the shares are exact and the hot
+    account never gathers its rows in one task; the total is a scalar subquery.
+    """
+    s = _model(spark, source_dir).silver_orders
+    total = s.agg(F.count(F.lit(1))).scalar()
+    per = s.groupBy("customer_code").agg((F.count(F.lit(1)) / total).cast("double").alias("approx_share"))
+    return per.filter(F.col("approx_share") >= threshold)

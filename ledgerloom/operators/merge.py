@@ -23,7 +23,7 @@ def upsert_dimension(target: DataFrame, source: DataFrame, keys: Sequence[str])
     :func:`ledgerloom.operators.quality.assert_unique`). Applying the same source
     twice gives the same result.
     """
-    kept = target.join(source.select(*keys), list(keys), "left_anti")
+    kept = target.join(source.select(*keys), list(keys), "left_anti").select(*target.columns)
     return kept.unionByName(source.select(*target.columns))
 
 
@@ -79,5 +79,5 @@ def replace_groups(target: DataFrame, recomputed: DataFrame, scope: Sequence[str
     This is the fact upsert: the recomputed months replace the stored months whole,
     so a corrected or extended batch never double-counts.
     """
-    kept = target.join(recomputed.select(*scope).distinct(), list(scope), "left_anti")
+    kept = target.join(recomputed.select(*scope).distinct(), list(scope), "left_anti").select(*target.columns)
     return kept.unionByName(recomputed.select(*target.columns))
