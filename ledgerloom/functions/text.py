@@ -40,10 +40,11 @@ def split_variant(c: Column | str) -> tuple[Column, Column]:
     """Split ``name (variant)`` into the name and the variant.
 
     The variant is the text between the first ``(`` and the last ``)``; it is ``''``
-    when the name has no such span. The name is the rest, trimmed.
+    when the name has no such span (a null name included). The name is the rest,
+    trimmed.
     """
     c = _col(c)
-    variant = F.regexp_extract(c, r"\((.*)\)", 1)
+    variant = F.coalesce(F.regexp_extract(c, r"\((.*)\)", 1), F.lit(""))
     name = F.trim(F.regexp_replace(c, r"\(.*\)", ""))
     return name, variant
 

@@ -20,7 +20,7 @@ def upsert_dimension(target: DataFrame, source: DataFrame, keys: Sequence[str])
     inserted, and target rows without a source row are kept. Nothing is deleted.
 
     Both sides must hold one row per key (see
-    :func:`ledgerloom.operators.quality.assert_unique`). Applying the same source
+    :func:`ledgerloom.operators.quality.one_row_per_key`). Applying the same source
     twice gives the same result.
     """
     kept = target.join(source.select(*keys), list(keys), "left_anti").select(*target.columns)

@@ -147,6 +147,26 @@ def sorted_preview(df: DataFrame, by: Sequence[str], n: int | None = None, posit
     return top.withColumn(position, F.row_number().over(Window.orderBy(*order)))
 
 
+def one_row_per_key(df: DataFrame, keys: Sequence[str], what: str) -> DataFrame:
+    """Collapse identical rows to one per key; a key left with two different rows
+    fails the job that runs the plan.
+
+    One hash aggregate per key takes the smallest and largest row (map-side partial
+    aggregation, so a hot key moves two rows per task, not its rows); when they
+    differ, ``raise_error`` stops the job with the key in the message. The check is
+    part of the plan, so it costs no separate Spark job.
+    """
+    others = [c for c in df.columns if c not in set(keys)]
+    if not others:
+        return df.dropDuplicates()
+    row = F.struct(*[F.col(c) for c in others])
+    agg = df.groupBy(*keys).agg(F.min(row).alias("_lo"), F.max(row).alias("_hi"))
+    message = F.concat(F.lit(f"{what}: key "), F.to_json(F.struct(*[F.col(k) for k in keys])),
+                       F.lit(" has two different rows"))
+    checked = agg.filter(F.when(~F.col("_lo").eqNullSafe(F.col("_hi")), F.raise_error(message)).otherwise(F.lit(True)))
+    return checked.select(*keys, *[F.col(f"_lo.{c}").alias(c) for c in others]).select(*df.columns)
+
+
 def assert_unique(df: DataFrame, keys: Sequence[str], what: str) -> None:
     """Raise when a key holds two different rows (the check runs one Spark job)."""
     clash = df.dropDuplicates().groupBy(*keys).count().filter(F.col("count") > 1).limit(1).collect()

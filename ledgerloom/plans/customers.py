@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from ledgerloom.functions.text import compose_label, normalize_space, title_case
 from ledgerloom.operators.merge import upsert_dimension
 from ledgerloom.operators.modeling import fill_from_overrides, with_constants
-from ledgerloom.operators.quality import assert_unique, dedupe_rows, distinct_count_having, groups_with_gaps
+from ledgerloom.operators.quality import dedupe_rows, distinct_count_having, groups_with_gaps, one_row_per_key
 from ledgerloom.operators.sizing import broadcast_if_small
 from ledgerloom.plans.products import id_is_valid
 from ledgerloom.plans.rules import CustomerRules
@@ -64,13 +64,14 @@ def base_customers(raw: DataFrame, spellings: DataFrame, rules: CustomerRules =
 def clean_customers(raw: DataFrame, spellings: DataFrame, overrides: DataFrame,
                     rules: CustomerRules = CustomerRules()) -> DataFrame:
     """Cleaned customers with null cities filled from the business overrides;
-    identical rows collapse to one. Columns: ``customer_id``, ``customer_name``, ``city``."""
+    identical rows collapse to one, and an id left with two different rows fails
+    the job. Columns: ``customer_id``, ``customer_name``, ``city``."""
     base = base_customers(raw, spellings, rules)
     ov = broadcast_if_small(
         overrides.select(F.trim("customer_id").alias("customer_id"), "city").dropDuplicates(["customer_id"]),
         bound_by=overrides)
     filled = fill_from_overrides(base, ov, "customer_id", "city")
-    return filled.dropDuplicates()
+    return one_row_per_key(filled, ["customer_id"], "child customers")
 
 
 def child_dimension(cleaned: DataFrame, rules: CustomerRules = CustomerRules()) -> DataFrame:
@@ -124,7 +125,6 @@ def run_customers(wh, raw: DataFrame, spellings: DataFrame, overrides: DataFrame
     """Write bronze, silver, the child gold table and the merged dimension."""
     bronze = wh.overwrite(raw, "bronze", "customers")
     cleaned = clean_customers(bronze, spellings, overrides, rules)
-    assert_unique(cleaned, ["customer_id"], "child customers")
     silver = wh.overwrite(cleaned, "silver", "customers")
     child = wh.overwrite(child_dimension(silver, rules), "gold", "child_dim_customers")
     target = wh.read_current("gold", "dim_customers")

@@ -65,31 +65,37 @@ first_lines AS (SELECT o.* FROM order_lines o JOIN first_at f USING (file_name,
 dedup_lines AS (SELECT DISTINCT * FROM first_lines)
 """
 
-ORDERS_CTE = f"""
-t AS (
+def orders_cte(source: str, p: str = "") -> str:
+    """Cleaning of deduplicated order lines in ``source`` as CTEs ``{p}t``, ``{p}t2``,
+    ``{p}t3`` (every line with its ``reasons``) and ``{p}silver`` (valid lines)."""
+    return f"""
+{p}t AS (
   SELECT d.*, trim(order_id) AS oid, trim(product_id) AS tpid, trim(customer_id) AS cid, trim(order_qty) AS qty,
          regexp_replace(trim(order_placement_date), '^[A-Za-z]+,\\s*', '') AS dtxt
-  FROM dedup_lines d),
-t2 AS (
-  SELECT t.*, {_parse('dtxt', ORDER_DATE)} AS odate, l.product_code,
+  FROM {source} d),
+{p}t2 AS (
+  SELECT {p}t.*, {_parse('dtxt', ORDER_DATE)} AS odate, l.product_code,
          coalesce(length(oid) = 12 AND NOT regexp_matches(oid, '\\s'), false) AS ok_oid,
          coalesce(regexp_full_match(tpid, '[0-9]{{8}}'), false) AS ok_pid,
          coalesce(regexp_full_match(cid, '[0-9]+'), false) AS ok_cid,
          coalesce(regexp_full_match(qty, '[+-]?[0-9]+(\\.[0-9]+)?'), false) AS ok_qty
-  FROM t LEFT JOIN lookup l ON l.product_id = t.tpid),
-t3 AS (
-  SELECT t2.*, list_filter([
+  FROM {p}t LEFT JOIN lookup l ON l.product_id = {p}t.tpid),
+{p}t3 AS (
+  SELECT {p}t2.*, list_filter([
       CASE WHEN NOT ok_oid THEN 'order_id' END, CASE WHEN NOT ok_pid THEN 'product_id' END,
       CASE WHEN NOT ok_cid THEN 'customer_id' END, CASE WHEN NOT ok_qty THEN 'order_qty' END,
       CASE WHEN odate IS NULL THEN 'order_date' END,
       CASE WHEN ok_pid AND product_code IS NULL THEN 'product_unknown' END], lambda x: x IS NOT NULL) AS reasons
-  FROM t2),
-silver AS (
+  FROM {p}t2),
+{p}silver AS (
   SELECT oid AS order_id, odate AS order_date, try_cast(cid AS BIGINT) AS customer_code, tpid AS product_id,
          product_code, try_cast(regexp_extract(qty, '^([+-]?[0-9]+)', 1) AS BIGINT) AS quantity, file_name
-  FROM t3 WHERE len(reasons) = 0)
+  FROM {p}t3 WHERE len(reasons) = 0)
 """
 
+
+ORDERS_CTE = orders_cte("dedup_lines")
+
 PRICES_CTE = f"""
 prices_dedup AS (SELECT DISTINCT * FROM child_prices),
 pt AS (
@@ -197,6 +203,402 @@ FROM {t} GROUP BY file_name HAVING count(DISTINCT file_modified) > 1"""
     for t in ("order_lines", "landing_text", "parent_fact")
 )
 
+# Landing files, increments and the gold fact ------------------------------------------
+
+_HEADER = "order_id,order_placement_date,customer_id,product_id,order_qty"
+_QUOTED = '"([^"]|"")*"'
+_FIELD = '("(?:[^"]|"")*"|[^,]*)'
+
+
+def _unquote(x: str) -> str:
+    return (f"nullif(CASE WHEN length({x}) >= 2 AND {x} LIKE '\"%\"' "
+            f"THEN replace({x}[2:-2], '\"\"', '\"') ELSE {x} END, '')")
+
+
+LANDING_CTE = f"""
+land_first AS (SELECT file_name, min(file_modified) AS first_at FROM landing_text GROUP BY file_name),
+land_deliveries AS (
+  SELECT file_name, file_modified, arg_min(line, line_no) AS header,
+         count(CASE WHEN line_no > 1 AND line <> '' THEN 1 END) AS data_lines
+  FROM landing_text GROUP BY file_name, file_modified),
+land_log AS (
+  SELECT d.file_name, d.file_modified,
+         CASE WHEN d.file_modified > f.first_at THEN 'skipped_repeat'
+              WHEN d.header IS DISTINCT FROM '{_HEADER}' THEN 'refused_header'
+              ELSE 'loaded' END AS status,
+         d.data_lines
+  FROM land_deliveries d JOIN land_first f USING (file_name)),
+land_taken AS (
+  SELECT l.file_name, l.file_modified, l.line_no, l.line,
+         CAST(length(regexp_replace(l.line, '{_QUOTED}', '', 'g'))
+              - length(replace(regexp_replace(l.line, '{_QUOTED}', '', 'g'), ',', '')) + 1 AS INTEGER) AS field_count
+  FROM landing_text l JOIN land_log g USING (file_name, file_modified)
+  WHERE g.status = 'loaded' AND l.line_no > 1 AND l.line <> ''),
+land_split AS (
+  SELECT file_name, file_modified, line_no,
+         regexp_extract(line, '^{_FIELD},{_FIELD},{_FIELD},{_FIELD},{_FIELD}$', ['f1', 'f2', 'f3', 'f4', 'f5']) AS r
+  FROM land_taken WHERE field_count = 5),
+land_bronze AS (
+  SELECT {_unquote('r.f1')} AS order_id, {_unquote('r.f2')} AS order_placement_date,
+         {_unquote('r.f3')} AS customer_id, {_unquote('r.f4')} AS product_id, {_unquote('r.f5')} AS order_qty,
+         file_name, file_modified, line_no
+  FROM land_split),
+land_accounting AS (
+  SELECT g.file_name, g.file_modified, g.status, g.data_lines,
+         (SELECT count(*) FROM land_bronze b WHERE b.file_name = g.file_name AND b.file_modified = g.file_modified)
+           AS loaded_rows,
+         (SELECT count(*) FROM land_taken m
+          WHERE m.file_name = g.file_name AND m.file_modified = g.file_modified AND m.field_count <> 5)
+           AS malformed_lines
+  FROM land_log g),
+inc_lines AS (
+  SELECT DISTINCT order_id, order_placement_date, customer_id, product_id, order_qty, file_name, file_modified
+  FROM land_bronze)
+"""
+
+INCREMENT_CTE = orders_cte("inc_lines", "inc_")
+
+CHILD_FACT_CTE = """
+all_silver AS (SELECT * FROM silver UNION ALL SELECT * FROM inc_silver),
+backfill_fact AS (
+  SELECT CAST(date_trunc('month', order_date) AS DATE) AS date, product_code, customer_code,
+         CAST(sum(quantity) AS BIGINT) AS sold_quantity
+  FROM silver GROUP BY ALL),
+child_fact AS (
+  SELECT CAST(date_trunc('month', order_date) AS DATE) AS date, product_code, customer_code,
+         CAST(sum(quantity) AS BIGINT) AS sold_quantity
+  FROM all_silver GROUP BY ALL)
+"""
+
+PARENT_FACT_CTE = """
+parent_first AS (SELECT file_name, min(file_modified) AS file_modified FROM parent_fact GROUP BY 1),
+parent_rows AS (
+  SELECT try_cast(date AS DATE) AS date, product_code, try_cast(customer_code AS BIGINT) AS customer_code,
+         try_cast(sold_quantity AS BIGINT) AS sold_quantity
+  FROM parent_fact JOIN parent_first USING (file_name, file_modified))
+"""
+
+GOLD_CTE = f"""WITH {PRODUCTS_CTE}, {FIRST_LINES_CTE}, {ORDERS_CTE}, {LANDING_CTE}, {INCREMENT_CTE},
+{CHILD_FACT_CTE}, {PARENT_FACT_CTE},
+gold AS (SELECT *, 'parent' AS origin FROM parent_rows UNION ALL SELECT *, 'child' AS origin FROM child_fact)
+"""
+
+CALENDAR_CTE = """
+calendar AS (
+  SELECT CAST(m AS DATE) AS month_start_date, CAST(strftime(m, '%Y%m') AS INTEGER) AS date_key,
+         CAST(year(m) AS INTEGER) AS year, strftime(m, '%B') AS month_name, strftime(m, '%b') AS month_short_name,
+         'Q' || quarter(m) AS quarter, year(m) || '-Q' || quarter(m) AS year_quarter
+  FROM (SELECT unnest(range(TIMESTAMP '2024-01-01', TIMESTAMP '2026-01-01', INTERVAL 1 MONTH)) AS m))
+"""
+
+DIMS_CTE = f"""{PRICES_CTE}, {CUSTOMERS_CTE}, {CALENDAR_CTE},
+dim_customers AS (
+  SELECT customer_code, customer, market, platform, channel FROM parent_customers
+  WHERE customer_code NOT IN (SELECT customer_code FROM child_dim_customers)
+  UNION ALL SELECT * FROM child_dim_customers),
+dim_products AS (
+  SELECT product_code, division, category, product, variant FROM parent_products
+  WHERE product_code NOT IN (SELECT product_code FROM child_dim_products)
+  UNION ALL SELECT * FROM child_dim_products),
+dim_prices AS (
+  SELECT product_code, price_inr, year FROM parent_prices p
+  WHERE NOT EXISTS (SELECT 1 FROM child_prices_yearly c WHERE c.product_code = p.product_code AND c.year = p.year)
+  UNION ALL SELECT product_code, price_inr, year FROM child_prices_yearly)
+"""
+
+VIEW_CTE = GOLD_CTE + f""", {DIMS_CTE},
+view AS (
+  SELECT g.date, g.product_code, g.customer_code, c.date_key, c.year, c.month_name, c.month_short_name, c.quarter,
+         c.year_quarter, dc.customer, dc.market, dc.platform, dc.channel, dp.division, dp.category, dp.product,
+         dp.variant, g.sold_quantity, pr.price_inr, g.sold_quantity * pr.price_inr AS total_amount_inr
+  FROM gold g
+  LEFT JOIN calendar c ON c.month_start_date = g.date
+  LEFT JOIN dim_customers dc ON dc.customer_code = g.customer_code
+  LEFT JOIN dim_products dp ON dp.product_code = g.product_code
+  LEFT JOIN dim_prices pr ON pr.product_code = g.product_code AND pr.year = year(g.date))
+"""
+
+INGEST_LANDING_FILES = f"""WITH {LANDING_CTE}
+SELECT order_id, order_placement_date, customer_id, product_id, order_qty, file_name, file_modified FROM land_bronze"""
+
+MALFORMED_LANDING_LINES = f"""WITH {LANDING_CTE}
+SELECT file_name, line_no, line, field_count FROM land_taken WHERE field_count <> 5"""
+
+LANDING_FILE_LOG = f"""WITH {LANDING_CTE}
+SELECT file_name, file_modified, status, CAST(data_lines AS BIGINT) AS data_lines,
+       CAST(CASE WHEN status = 'loaded' THEN loaded_rows ELSE 0 END AS BIGINT) AS loaded_rows,
+       CAST(CASE WHEN status = 'loaded' THEN malformed_lines ELSE 0 END AS BIGINT) AS malformed_lines
+FROM land_accounting"""
+
+INCREMENT_ORDERS = GOLD_CTE + "SELECT * FROM child_fact"
+
+GOLD_FACT_ORDERS = GOLD_CTE + "SELECT * FROM gold"
+
+ORDER_ROW_CHANGES = GOLD_CTE + """
+SELECT a.date, a.product_code, a.customer_code,
+       CASE WHEN b.date IS NULL THEN 'insert' ELSE 'update' END AS change_type,
+       b.sold_quantity AS before_quantity, a.sold_quantity AS after_quantity
+FROM child_fact a LEFT JOIN backfill_fact b
+  ON a.date = b.date AND a.product_code = b.product_code AND a.customer_code IS NOT DISTINCT FROM b.customer_code
+WHERE b.date IS NULL OR a.sold_quantity IS DISTINCT FROM b.sold_quantity"""
+
+STREAM_MONTHLY_QUANTITY = GOLD_CTE + """
+SELECT CAST(date_trunc('month', order_date) AS DATE) AS date, product_code,
+       CAST(sum(quantity) AS BIGINT) AS sold_quantity, count(*) AS lines
+FROM inc_silver GROUP BY ALL"""
+
+STREAM_ORDER_REJECTS = GOLD_CTE + """
+SELECT file_name, reason, count(*) AS lines
+FROM (SELECT file_name, unnest(reasons) AS reason FROM inc_t3 WHERE len(reasons) > 0) GROUP BY ALL"""
+
+LATE_ORDER_LINES = GOLD_CTE + """,
+lm AS (
+  SELECT CAST(strptime(regexp_extract(file_name, '^orders_([0-9]{4}_[0-9]{2})_', 1) || '_01', '%Y_%m_%d') AS DATE)
+           AS file_month,
+         CAST(date_trunc('month', order_date) AS DATE) AS order_month, quantity
+  FROM all_silver)
+SELECT file_month, order_month, count(*) AS lines, CAST(sum(quantity) AS BIGINT) AS quantity
+FROM lm WHERE order_month < file_month GROUP BY ALL"""
+
+ORDER_BASKET_STATS = GOLD_CTE + """
+SELECT CAST(date_trunc('month', order_date) AS DATE) AS month, count(DISTINCT order_id) AS orders,
+       count(*) AS lines, count(*) / count(DISTINCT order_id) AS avg_lines,
+       CAST(sum(quantity) AS DOUBLE) / count(DISTINCT order_id) AS avg_quantity
+FROM all_silver GROUP BY ALL"""
+
+HOT_CUSTOMER_SHARE = GOLD_CTE + """
+SELECT customer_code, count(*) AS lines, CAST(sum(quantity) AS BIGINT) AS quantity,
+       count(*) / (SELECT count(*) FROM all_silver) AS line_share
+FROM all_silver GROUP BY ALL"""
+
+CUSTOMER_COHORTS = GOLD_CTE + """,
+known AS (SELECT customer_code, date FROM gold WHERE customer_code IS NOT NULL),
+first_seen AS (SELECT customer_code, min(date) AS cohort FROM known GROUP BY 1)
+SELECT f.cohort, k.date, CAST(datediff('month', f.cohort, k.date) AS INTEGER) AS months_since,
+       count(DISTINCT k.customer_code) AS customers
+FROM known k JOIN first_seen f USING (customer_code) GROUP BY ALL"""
+
+PRODUCT_MONTH_QUANTITY = GOLD_CTE + """
+SELECT product_code, date, CAST(sum(sold_quantity) AS BIGINT) AS sold_quantity,
+       count(DISTINCT customer_code) AS customers
+FROM gold GROUP BY ALL"""
+
+SALES_VIEW = VIEW_CTE + "SELECT * FROM view"
+
+
+def _view_sum(expr: str) -> str:
+    return f"CAST(sum({expr}) AS BIGINT)"
+
+
+QUARTERLY_SALES = VIEW_CTE + f"""
+SELECT year_quarter, {_view_sum('sold_quantity')} AS sold_quantity, {_view_sum('total_amount_inr')} AS total_amount_inr
+FROM view GROUP BY ALL"""
+
+CATEGORY_PERFORMANCE = VIEW_CTE + f"""
+SELECT category, product, {_view_sum('sold_quantity')} AS sold_quantity,
+       {_view_sum('total_amount_inr')} AS total_amount_inr
+FROM view GROUP BY ALL"""
+
+CUSTOMER_ORDERS = VIEW_CTE + f"""
+SELECT customer_code, customer, {_view_sum('sold_quantity')} AS sold_quantity,
+       {_view_sum('total_amount_inr')} AS total_amount_inr, count(DISTINCT date) AS active_months
+FROM view GROUP BY ALL"""
+
+DIVISION_REVENUE = VIEW_CTE + f"""
+SELECT division, {_view_sum('total_amount_inr')} AS total_amount_inr, {_view_sum('sold_quantity')} AS sold_quantity
+FROM view GROUP BY ALL"""
+
+UNPRICED_FACTS = VIEW_CTE + f"""
+SELECT product_code, CAST(year(date) AS INTEGER) AS year, count(*) AS rows, {_view_sum('sold_quantity')} AS sold_quantity
+FROM view WHERE price_inr IS NULL GROUP BY ALL"""
+
+RUNNING_CUSTOMER_REVENUE = VIEW_CTE + f""",
+per AS (SELECT customer_code, date, coalesce({_view_sum('total_amount_inr')}, 0) AS revenue
+        FROM view WHERE customer_code IS NOT NULL GROUP BY ALL)
+SELECT customer_code, date, revenue,
+       CAST(CASE WHEN date IS NULL THEN revenue
+                 ELSE sum(CASE WHEN date IS NOT NULL THEN revenue END)
+                        OVER (PARTITION BY customer_code ORDER BY date NULLS FIRST ROWS UNBOUNDED PRECEDING) END
+            AS BIGINT) AS cumulative_revenue
+FROM per"""
+
+CHANNEL_REVENUE_ROLLUP = VIEW_CTE + " " + " UNION ALL ".join(
+    f"""SELECT {lvl} AS level, {cols}, {_view_sum('total_amount_inr')} AS revenue,
+       {_view_sum('sold_quantity')} AS sold_quantity FROM view GROUP BY {grp}"""
+    for lvl, cols, grp in [
+        (3, "market, platform, channel", "market, platform, channel"),
+        (2, "market, platform, CAST(NULL AS VARCHAR) AS channel", "market, platform"),
+        (1, "market, CAST(NULL AS VARCHAR) AS platform, CAST(NULL AS VARCHAR) AS channel", "market"),
+        (0, "CAST(NULL AS VARCHAR) AS market, CAST(NULL AS VARCHAR) AS platform, CAST(NULL AS VARCHAR) AS channel",
+         "()"),
+    ]
+)
+
+MONTHLY_REVENUE_TREND = VIEW_CTE + f""",
+per AS (SELECT date, {_view_sum('total_amount_inr')} AS revenue FROM view GROUP BY date)
+SELECT a.date, a.revenue, b.revenue AS prev_revenue,
+       CASE WHEN b.revenue <> 0 THEN (a.revenue - b.revenue) / b.revenue END AS growth
+FROM per a LEFT JOIN per b ON b.date = a.date - INTERVAL 1 MONTH"""
+
+_PRODUCT_REVENUE = f""",
+prod_rev AS (
+  SELECT product_code, any_value(division) AS division, any_value(product) AS product,
+         {_view_sum('total_amount_inr')} AS revenue
+  FROM view GROUP BY product_code HAVING sum(total_amount_inr) IS NOT NULL)
+"""
+
+TOP_PRODUCTS_PER_DIVISION = VIEW_CTE + _PRODUCT_REVENUE + """
+SELECT division, rank, product_code, product, revenue FROM (
+  SELECT *, CAST(row_number() OVER (PARTITION BY division ORDER BY revenue DESC, product_code) AS INTEGER) AS rank
+  FROM prod_rev) WHERE rank <= 5"""
+
+PRODUCT_REVENUE_SHARE = VIEW_CTE + _PRODUCT_REVENUE + """
+SELECT division, product_code, revenue,
+       CASE WHEN sum(revenue) OVER (PARTITION BY division) <> 0
+            THEN revenue / sum(revenue) OVER (PARTITION BY division) END AS share
+FROM prod_rev"""
+
+CUSTOMER_REVENUE_RANK = VIEW_CTE + f""",
+cust_rev AS (
+  SELECT customer_code, any_value(market) AS market, any_value(customer) AS customer,
+         {_view_sum('total_amount_inr')} AS revenue
+  FROM view GROUP BY customer_code HAVING sum(total_amount_inr) IS NOT NULL)
+SELECT customer_code, market, customer, revenue,
+       CAST(rank() OVER (PARTITION BY market ORDER BY revenue DESC) AS INTEGER) AS rank
+FROM cust_rev"""
+
+QUARTERLY_DIVISION_PIVOT = VIEW_CTE + "SELECT division, " + ", ".join(
+    _view_sum(f"CASE WHEN year_quarter = '{y}-Q{q}' THEN total_amount_inr END") + f" AS rev_{y}_q{q}"
+    for y in (2024, 2025) for q in (1, 2, 3, 4)
+) + " FROM view GROUP BY division"
+
+REVENUE_BY_ORIGIN = VIEW_CTE + f"""
+SELECT g.date, g.origin, {_view_sum('g.sold_quantity')} AS sold_quantity,
+       {_view_sum('g.sold_quantity * p.price_inr')} AS revenue
+FROM gold g LEFT JOIN dim_prices p ON p.product_code = g.product_code AND p.year = year(g.date)
+GROUP BY ALL"""
+
+UNKNOWN_CUSTOMER_FACTS = VIEW_CTE + f"""
+SELECT origin, customer_code, count(*) AS rows, {_view_sum('sold_quantity')} AS sold_quantity
+FROM gold g WHERE NOT EXISTS (SELECT 1 FROM dim_customers d WHERE d.customer_code = g.customer_code)
+GROUP BY ALL"""
+
+CUSTOMERS_WITHOUT_ORDERS = VIEW_CTE + """
+SELECT customer_code, customer, channel FROM dim_customers d
+WHERE NOT EXISTS (SELECT 1 FROM gold g WHERE g.customer_code = d.customer_code)"""
+
+ENTRY_DIVISION_REVENUE = f"""WITH {PRODUCTS_CTE}, {FIRST_LINES_CTE}, {ORDERS_CTE}, {PRICES_CTE},
+backfill_fact AS (
+  SELECT CAST(date_trunc('month', order_date) AS DATE) AS date, product_code, customer_code,
+         sum(quantity) AS sold_quantity
+  FROM silver GROUP BY ALL)
+SELECT d.division, CAST(sum(f.sold_quantity) AS BIGINT) AS sold_quantity,
+       CAST(sum(f.sold_quantity * p.price_inr) AS BIGINT) AS total_amount_inr
+FROM backfill_fact f
+LEFT JOIN child_dim_products d ON d.product_code = f.product_code
+LEFT JOIN child_prices_yearly p ON p.product_code = f.product_code AND p.year = year(f.date)
+GROUP BY ALL"""
+
+# Dimension changes and price checks ---------------------------------------------------
+
+CUSTOMER_UPSERT_CHANGES = f"""WITH {CUSTOMERS_CTE}
+SELECT coalesce(c.customer_code, p.customer_code) AS customer_code,
+       CASE WHEN p.customer_code IS NULL THEN 'insert' WHEN c.customer_code IS NULL THEN 'keep'
+            WHEN p.customer IS DISTINCT FROM c.customer OR p.market IS DISTINCT FROM c.market
+              OR p.platform IS DISTINCT FROM c.platform OR p.channel IS DISTINCT FROM c.channel THEN 'update'
+            ELSE 'unchanged' END AS action,
+       p.customer AS old_customer, c.customer AS new_customer
+FROM parent_customers p FULL JOIN child_dim_customers c ON p.customer_code = c.customer_code"""
+
+PRODUCT_UPSERT_CHANGES = f"""WITH {PRODUCTS_CTE}
+SELECT coalesce(c.product_code, p.product_code) AS product_code,
+       CASE WHEN p.product_code IS NULL THEN 'insert' WHEN c.product_code IS NULL THEN 'keep'
+            WHEN p.division IS DISTINCT FROM c.division OR p.category IS DISTINCT FROM c.category
+              OR p.product IS DISTINCT FROM c.product OR p.variant IS DISTINCT FROM c.variant THEN 'update'
+            ELSE 'unchanged' END AS action
+FROM parent_products p FULL JOIN child_dim_products c ON p.product_code = c.product_code"""
+
+PRICE_UPSERT_CHANGES = f"""WITH {PRODUCTS_CTE}, {PRICES_CTE}
+SELECT coalesce(c.product_code, p.product_code) AS product_code, coalesce(c.year, p.year) AS year,
+       CASE WHEN p.product_code IS NULL THEN 'insert' WHEN c.product_code IS NULL THEN 'keep'
+            WHEN p.price_inr IS DISTINCT FROM c.price_inr THEN 'update' ELSE 'unchanged' END AS action,
+       p.price_inr AS old_price, c.price_inr AS new_price
+FROM parent_prices p FULL JOIN child_prices_yearly c ON p.product_code = c.product_code AND p.year = c.year"""
+
+PRICE_YEAR_CHANGES = f"""WITH {PRODUCTS_CTE}, {DIMS_CTE}
+SELECT a.product_code, a.price_inr AS price_2024, b.price_inr AS price_2025,
+       CASE WHEN a.price_inr <> 0 THEN (b.price_inr - a.price_inr) / a.price_inr END AS change
+FROM dim_prices a JOIN dim_prices b ON a.product_code = b.product_code AND a.year = 2024 AND b.year = 2025"""
+
+LATEST_PRICE_REFERENCE_MODE = f"""WITH {PRODUCTS_CTE}, {PRICES_CTE},
+latest AS (SELECT year(month) AS y, max(month) AS month FROM kept GROUP BY 1)
+SELECT product_code, CAST(year(k.month) AS INTEGER) AS year, price_inr FROM kept k JOIN latest USING (month)"""
+
+PRICE_KEY_DEDUPE = f"""WITH {PRODUCTS_CTE}, {PRICES_CTE}
+SELECT product_code, month, max(price_inr) AS price_inr FROM kept GROUP BY ALL"""
+
+PRICE_PROFILE = f"""WITH {PRODUCTS_CTE}, {PRICES_CTE}
+SELECT count(*) AS rows, avg(price_inr) AS mean, stddev_samp(price_inr) AS stddev,
+       min(price_inr) AS min, max(price_inr) AS max FROM kept"""
+
+# Order-line audits --------------------------------------------------------------------
+
+MARKED_ORDER_LINES = f"""WITH {PRODUCTS_CTE}, {FIRST_LINES_CTE}, {ORDERS_CTE}
+SELECT CASE WHEN ok_oid THEN oid ELSE 'INVALID' END AS order_id, order_placement_date,
+       CASE WHEN ok_cid THEN cid ELSE 'INVALID' END AS customer_id,
+       CASE WHEN ok_pid THEN tpid ELSE 'INVALID' END AS product_id,
+       CASE WHEN ok_qty THEN qty ELSE 'INVALID' END AS order_qty, file_name
+FROM t2"""
+
+ORPHAN_ORDER_LINES = f"""WITH {PRODUCTS_CTE}, {FIRST_LINES_CTE}, {ORDERS_CTE}
+SELECT tpid AS product_id, count(*) AS lines, count(DISTINCT file_name) AS files
+FROM t2 WHERE ok_pid AND product_code IS NULL GROUP BY ALL"""
+
+LOAD_RECONCILIATION = f"""WITH {PRODUCTS_CTE}, {FIRST_LINES_CTE}, {ORDERS_CTE}
+SELECT f.file_name,
+       (SELECT count(DISTINCT file_modified) FROM order_lines o WHERE o.file_name = f.file_name) AS deliveries,
+       (SELECT count(*) FROM first_lines x WHERE x.file_name = f.file_name) AS raw_rows,
+       (SELECT count(*) FROM first_lines x WHERE x.file_name = f.file_name)
+         - (SELECT count(*) FROM dedup_lines x WHERE x.file_name = f.file_name) AS duplicate_rows,
+       (SELECT count(*) FROM t3 x WHERE x.file_name = f.file_name AND len(reasons) > 0) AS rejected_rows,
+       (SELECT count(*) FROM silver x WHERE x.file_name = f.file_name) AS valid_rows
+FROM (SELECT DISTINCT file_name FROM order_lines) f"""
+
+STAGE_ROW_COUNTS = f"""WITH {PRODUCTS_CTE}, {FIRST_LINES_CTE}, {ORDERS_CTE},
+rejected AS (SELECT order_id, order_placement_date, customer_id, product_id, order_qty, file_name, reasons
+             FROM t3 WHERE len(reasons) > 0),
+gold AS (SELECT CAST(date_trunc('month', order_date) AS DATE) AS date, product_code, customer_code,
+                sum(quantity) AS sold_quantity FROM silver GROUP BY ALL)
+""" + " UNION ALL ".join(
+    f"SELECT '{name}' AS stage, (SELECT count(*) FROM {src}) AS rows, "
+    f"(SELECT count(*) FROM (SELECT DISTINCT * FROM {src})) AS distinct_rows"
+    for name, src in [("bronze", "order_lines"), ("first_delivery", "first_lines"), ("deduplicated", "dedup_lines"),
+                      ("valid", "silver"), ("rejected", "rejected"), ("gold", "gold")]
+)
+
+# Customer audits ----------------------------------------------------------------------
+
+CITY_SPELLINGS_SEEN = f"""WITH {CUSTOMERS_CTE},
+seen AS (SELECT trim(customer_id) AS tid, {_collapse('city')} AS city_text FROM cd)
+SELECT s.city_text, count(DISTINCT s.tid) AS customers,
+       CASE WHEN coalesce(any_value(m.city), s.city_text) IN (SELECT city FROM city_spellings)
+            THEN coalesce(any_value(m.city), s.city_text) END AS mapped_city
+FROM seen s LEFT JOIN city_spellings m ON m.spelling = s.city_text GROUP BY s.city_text"""
+
+CUSTOMER_NAMES_MULTI_CITY = f"""WITH {CUSTOMERS_CTE}
+SELECT name AS customer_name, count(DISTINCT city) AS cities, count(DISTINCT cid) AS customers
+FROM cm WHERE name IS NOT NULL GROUP BY name HAVING count(DISTINCT city) = 2"""
+
+NAMES_WITH_CITY_GAPS = f"""WITH {CUSTOMERS_CTE}
+SELECT name AS customer_name, count(DISTINCT CASE WHEN city IS NULL THEN cid END) AS missing
+FROM cm WHERE name IS NOT NULL GROUP BY name
+HAVING count(DISTINCT city) = 2 AND count(DISTINCT CASE WHEN city IS NULL THEN cid END) > 0"""
+
+CUSTOMERS_SORTED_PREVIEW = f"""WITH {CUSTOMERS_CTE}
+SELECT CAST(row_number() OVER (ORDER BY name NULLS FIRST, CAST(cid AS BIGINT), city NULLS FIRST) AS INTEGER) AS position,
+       CAST(cid AS BIGINT) AS customer_code, name AS customer_name, city
+FROM cf ORDER BY position LIMIT 20"""
+
 ORACLE = {
     "silver_orders": SILVER_ORDERS,
     "order_quarantine": ORDER_QUARANTINE,
@@ -214,6 +616,51 @@ ORACLE = {
     "file_lineage_summary": FILE_LINEAGE_SUMMARY,
     "cross_file_copies": CROSS_FILE_COPIES,
     "redelivered_files": REDELIVERED_FILES,
+    "ingest_landing_files": INGEST_LANDING_FILES,
+    "malformed_landing_lines": MALFORMED_LANDING_LINES,
+    "landing_file_log": LANDING_FILE_LOG,
+    "increment_orders": INCREMENT_ORDERS,
+    "gold_fact_orders": GOLD_FACT_ORDERS,
+    "order_row_changes": ORDER_ROW_CHANGES,
+    "stream_monthly_quantity": STREAM_MONTHLY_QUANTITY,
+    "stream_order_rejects": STREAM_ORDER_REJECTS,
+    "late_order_lines": LATE_ORDER_LINES,
+    "order_basket_stats": ORDER_BASKET_STATS,
+    "hot_customer_share": HOT_CUSTOMER_SHARE,
+    "customer_cohorts": CUSTOMER_COHORTS,
+    "product_month_quantity": PRODUCT_MONTH_QUANTITY,
+    "sales_view": SALES_VIEW,
+    "quarterly_sales": QUARTERLY_SALES,
+    "category_performance": CATEGORY_PERFORMANCE,
+    "customer_orders": CUSTOMER_ORDERS,
+    "division_revenue": DIVISION_REVENUE,
+    "unpriced_facts": UNPRICED_FACTS,
+    "running_customer_revenue": RUNNING_CUSTOMER_REVENUE,
+    "channel_revenue_rollup": CHANNEL_REVENUE_ROLLUP,
+    "monthly_revenue_trend": MONTHLY_REVENUE_TREND,
+    "top_products_per_division": TOP_PRODUCTS_PER_DIVISION,
+    "product_revenue_share": PRODUCT_REVENUE_SHARE,
+    "customer_revenue_rank": CUSTOMER_REVENUE_RANK,
+    "quarterly_division_pivot": QUARTERLY_DIVISION_PIVOT,
+    "revenue_by_origin": REVENUE_BY_ORIGIN,
+    "unknown_customer_facts": UNKNOWN_CUSTOMER_FACTS,
+    "customers_without_orders": CUSTOMERS_WITHOUT_ORDERS,
+    "entry_division_revenue": ENTRY_DIVISION_REVENUE,
+    "customer_upsert_changes": CUSTOMER_UPSERT_CHANGES,
+    "product_upsert_changes": PRODUCT_UPSERT_CHANGES,
+    "price_upsert_changes": PRICE_UPSERT_CHANGES,
+    "price_year_changes": PRICE_YEAR_CHANGES,
+    "latest_price_reference_mode": LATEST_PRICE_REFERENCE_MODE,
+    "price_key_dedupe": PRICE_KEY_DEDUPE,
+    "price_profile": PRICE_PROFILE,
+    "marked_order_lines": MARKED_ORDER_LINES,
+    "orphan_order_lines": ORPHAN_ORDER_LINES,
+    "load_reconciliation": LOAD_RECONCILIATION,
+    "stage_row_counts": STAGE_ROW_COUNTS,
+    "city_spellings_seen": CITY_SPELLINGS_SEEN,
+    "customer_names_multi_city": CUSTOMER_NAMES_MULTI_CITY,
+    "names_with_city_gaps": NAMES_WITH_CITY_GAPS,
+    "customers_sorted_preview": CUSTOMERS_SORTED_PREVIEW,
 }
 
 

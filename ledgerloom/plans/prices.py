@@ -10,7 +10,7 @@ from ledgerloom.functions.dates import PRICE_MONTH_FORMATS, parse_date
 from ledgerloom.functions.numbers import clean_amount
 from ledgerloom.operators.merge import upsert_dimension
 from ledgerloom.operators.modeling import latest_per_period, latest_period_rows
-from ledgerloom.operators.quality import assert_unique, dedupe_rows, split_valid
+from ledgerloom.operators.quality import dedupe_rows, split_valid
 from ledgerloom.operators.sizing import broadcast_if_small
 from ledgerloom.plans.products import id_is_valid
 from ledgerloom.plans.rules import PRODUCT_ID_PATTERN
@@ -80,9 +80,7 @@ def run_prices(wh, raw: DataFrame, lookup: DataFrame, parent: DataFrame) -> dict
     kept, quarantine = clean_prices(bronze, lookup)
     silver = wh.overwrite(kept, "silver", "prices")
     wh.overwrite(quarantine, "quarantine", "prices")
-    child = yearly_prices(silver)
-    assert_unique(child, ["product_code", "year"], "child prices")
-    child = wh.overwrite(child, "gold", "child_dim_prices")
+    child = wh.overwrite(yearly_prices(silver), "gold", "child_dim_prices")
     target = wh.read_current("gold", "dim_prices")
     merged = build_dim_prices(child, parent if target is None else target)
     dim = wh.write_version(merged, "gold", "dim_prices")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from ledgerloom.functions.text import normalize_space, split_variant, substitute, title_case
 from ledgerloom.functions.numbers import surrogate_key
 from ledgerloom.operators.merge import upsert_dimension
-from ledgerloom.operators.quality import assert_unique, dedupe_rows
+from ledgerloom.operators.quality import dedupe_rows, one_row_per_key
 from ledgerloom.operators.sizing import broadcast_if_small
 from ledgerloom.plans.rules import ProductRules
 from ledgerloom.sources.warehouse import Warehouse
@@ -56,8 +56,9 @@ def clean_products(raw: DataFrame, category_divisions: DataFrame,
 
 
 def child_dimension(silver: DataFrame) -> DataFrame:
-    """One row per child product code, in the parent's dimension shape."""
-    return silver.select(*DIM_COLUMNS).dropDuplicates()
+    """One row per child product code, in the parent's dimension shape; a code left
+    with two different rows fails the job."""
+    return one_row_per_key(silver.select(*DIM_COLUMNS), ["product_code"], "child products")
 
 
 def product_lookup(silver: DataFrame) -> DataFrame:
@@ -81,9 +82,7 @@ def run_products(wh: Warehouse, raw: DataFrame, category_divisions: DataFrame, p
     silver, quarantine = clean_products(bronze, category_divisions, rules)
     silver = wh.overwrite(silver, "silver", "products")
     wh.overwrite(quarantine, "quarantine", "products")
-    child = child_dimension(silver)
-    assert_unique(child, ["product_code"], "child products")
-    child = wh.overwrite(child, "gold", "child_dim_products")
+    child = wh.overwrite(child_dimension(silver), "gold", "child_dim_products")
     target = wh.read_current("gold", "dim_products")
     merged = build_dim_products(child, parent if target is None else target)
     dim = wh.write_version(merged, "gold", "dim_products")

@@ -122,8 +122,12 @@ def running_customer_revenue(view: DataFrame) -> DataFrame:
         .groupBy("customer_code", "date")
         .agg(F.coalesce(_revenue(), F.lit(0)).cast("bigint").alias("revenue"))
     )
+    # A month with no date has no place in the order: it counts only in its own
+    # running total, and in no dated month's.
     w = Window.partitionBy("customer_code").orderBy("date").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return m.withColumn("cumulative_revenue", F.sum("revenue").over(w).cast("bigint"))
+    dated = F.sum(F.when(F.col("date").isNotNull(), F.col("revenue"))).over(w)
+    running = F.when(F.col("date").isNull(), F.col("revenue")).otherwise(dated)
+    return m.withColumn("cumulative_revenue", running.cast("bigint"))
 
 
 def unpriced_facts(view: DataFrame) -> DataFrame:

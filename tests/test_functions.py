@@ -26,7 +26,7 @@ def test_split_variant_is_greedy_and_trims(spark):
     df = spark.createDataFrame([("Bar Mango (Pack of 6)",), ("Bar (a) Lime (b)",), ("Plain Bar",), (None,)], "v string")
     name, variant = split_variant(F.col("v"))
     got = [tuple(r) for r in df.select(name, variant).collect()]
-    assert got == [("Bar Mango", "Pack of 6"), ("Bar", "a) Lime (b"), ("Plain Bar", ""), (None, None)]
+    assert got == [("Bar Mango", "Pack of 6"), ("Bar", "a) Lime (b"), ("Plain Bar", ""), (None, "")]
 
 
 def test_substitute_is_ordered_and_case_sensitive(spark):

@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from ledgerloom.operators.merge import replace_groups, row_changes, upsert_actions, upsert_dimension
 from ledgerloom.operators.modeling import fill_by_subquery, fill_from_overrides, latest_per_period, latest_period_rows
 from ledgerloom.operators.quality import (
-    assert_unique, dedupe_by_key, dedupe_rows, groups_with_gaps, replace_values, row_counts, sorted_preview,
+    assert_unique, dedupe_by_key, dedupe_rows, groups_with_gaps, one_row_per_key, replace_values, row_counts,
+    sorted_preview,
     split_by_pattern, split_valid,
 )
 from ledgerloom.operators.sizing import broadcast_if_small
@@ -76,6 +77,16 @@ def test_dedupe_helpers(spark):
         assert_unique(df, ["a"], "test rows")
 
 
+def test_one_row_per_key_collapses_copies_and_fails_on_conflict(spark):
+    same = spark.createDataFrame([(1, "x", None), (1, "x", None), (2, None, 5), (None, "n", 1)],
+                                 "k int, a string, b int")
+    assert rows_of(one_row_per_key(same, ["k"], "test rows")) == sorted(
+        [(1, "x", None), (2, None, 5), (None, "n", 1)], key=repr)
+    clash = spark.createDataFrame([(1, "x", None), (1, "x", 2), (3, "y", 1)], "k int, a string, b int")
+    with pytest.raises(Exception, match="has two different rows"):
+        one_row_per_key(clash, ["k"], "test rows").collect()
+
+
 def test_fills_agree_and_known_values_win(spark):
     df = spark.createDataFrame([("1", None), ("2", "Vallon"), ("3", None)], "id string, city string")
     ov = spark.createDataFrame([("1", "Northwick"), ("2", "Amberfield")], "id string, city string")
