@@ -72,6 +72,24 @@ def customers_sorted_preview(spark: SparkSession, source_dir: str) -> DataFrame:
     return top.select(F.col("position").cast("int"), "customer_code", "customer_name", "city")
 
 
+def customer_key_conflicts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Customer ids whose cleaned rows disagree (name or city after fixes and
+    overrides), every version listed, so they can be fixed before the customer
+    dimension build stops on them."""
+    c = _model(spark, source_dir).customers_filled
+    conflicts = cust.key_conflicts(c, ["customer_id"])
+    return conflicts.select(F.col("customer_id").try_cast("bigint").alias("customer_code"), "customer_name", "city",
+                            "versions")
+
+
+def product_key_conflicts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Product ids whose cleaned catalogue rows disagree, every version listed, so
+    they can be fixed before the product dimension build stops on them."""
+    s = _model(spark, source_dir).products_silver
+    conflicts = cust.key_conflicts(s.select("product_id", "product_code", *prod.DIM_COLUMNS[1:]), ["product_id"])
+    return conflicts.select("product_id", "product_code", "division", "category", "product", "variant", "versions")
+
+
 def city_spellings_seen(spark: SparkSession, source_dir: str) -> DataFrame:
     """City spellings in the extract, their customers and mapped city."""
     t = SourceTables(spark, source_dir)

@@ -58,9 +58,13 @@ def row_changes(before: DataFrame, after: DataFrame, keys: Sequence[str], value:
     ``change_type`` (``insert``, ``delete``, ``update``), ``before_<value>`` and
     ``after_<value>``. Keys with equal values are not listed.
     """
-    b = before.select(*keys, F.col(value).alias("_before"), F.lit(True).alias("_b"))
-    a = after.select(*keys, F.col(value).alias("_after"), F.lit(True).alias("_a"))
-    j = b.join(a, list(keys), "full_outer")
+    b = before.select(*keys, F.col(value).alias("_before"), F.lit(True).alias("_b")).alias("b")
+    a = after.select(*keys, F.col(value).alias("_after"), F.lit(True).alias("_a")).alias("a")
+    # Keys match null-safely, so a group with a null key part is one group on both sides.
+    on = [F.col(f"b.{k}").eqNullSafe(F.col(f"a.{k}")) for k in keys]
+    j = b.join(a, on, "full_outer").select(
+        *[F.when(F.col("a._a"), F.col(f"a.{k}")).otherwise(F.col(f"b.{k}")).alias(k) for k in keys],
+        "_before", "_b", "_after", "_a")
     change = (
         F.when(F.col("_b").isNull(), F.lit("insert"))
         .when(F.col("_a").isNull(), F.lit("delete"))
@@ -81,3 +85,19 @@ def replace_groups(target: DataFrame, recomputed: DataFrame, scope: Sequence[str
     """
     kept = target.join(recomputed.select(*scope).distinct(), list(scope), "left_anti").select(*target.columns)
     return kept.unionByName(recomputed.select(*target.columns))
+
+
+def upsert_fact(target: DataFrame, source: DataFrame, keys: Sequence[str], period: str | None = None) -> DataFrame:
+    """Type-1 upsert of fact rows on a composite key: source rows replace target rows
+    of the same key, new keys are inserted, other target rows stay.
+
+    With ``period`` (a column of both sides, such as the month), only the target
+    rows of the periods present in ``source`` take part and are returned: the new
+    content of exactly those periods, ready for a dynamic partition overwrite, so
+    untouched months are neither read nor rewritten. ``source`` must hold one row
+    per key, with the measure already totalled over every line of the key (a
+    partial batch total would overwrite the full one).
+    """
+    if period is not None:
+        target = target.join(source.select(period).distinct(), period, "left_semi")
+    return upsert_dimension(target, source, keys)

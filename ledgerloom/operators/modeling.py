@@ -44,6 +44,12 @@ def build_calendar(spark: SparkSession, start: str, end: str) -> DataFrame:
     return calendar_attributes(month_spine(spark, start, end), "month_start_date")
 
 
+def build_dim_date(spark: SparkSession, start: str = "2024-01-01", end: str = "2025-12-01") -> DataFrame:
+    """The gold month calendar: one row per month start from ``start`` to ``end``
+    with ``date_key`` (yyyyMM), ``year``, month names, ``quarter`` and ``year_quarter``."""
+    return build_calendar(spark, start, end)
+
+
 def resolve_key(df: DataFrame, dim: DataFrame, on: str | Sequence[str], how_orphans: bool = False):
     """Attach dimension columns by an equi-join.
 
@@ -145,3 +151,21 @@ def latest_period_rows(df: DataFrame, date: str, period: Column | None = None,
         .filter(F.col(date) == F.col("_latest"))
         .drop("_latest")
     )
+
+
+def refresh_rollup(gold: DataFrame, silver: DataFrame, changes: DataFrame, date: str = "order_date",
+                   keys: Sequence[str] = ("product_code", "customer_code"), measure: str = "quantity",
+                   out_date: str = "date", out_measure: str = "sold_quantity") -> DataFrame:
+    """The monthly rollup after a batch: every month holding a line of ``changes``
+    is recomputed from all ``silver`` lines of that month (late lines included), and
+    the other months of ``gold`` stay as they are. A touched month left without
+    lines drops out.
+
+    ``changes`` and ``silver`` carry ``date``; the touched months are one row per
+    month (bounded by the calendar), so the restriction is a broadcast semi join.
+    """
+    touched = changes.select(F.trunc(F.col(date), "month").alias("_month")).distinct()
+    lines = silver.join(F.broadcast(touched), F.trunc(F.col(date), "month") == F.col("_month"), "left_semi")
+    recomputed = rollup_monthly(lines, date, keys, measure, out_date, out_measure)
+    kept = gold.join(F.broadcast(touched), F.col(out_date) == F.col("_month"), "left_anti")
+    return kept.select(*recomputed.columns).unionByName(recomputed)

@@ -17,11 +17,35 @@ _COUNTS: dict[int, tuple[DataFrame, int, int]] = {}
 _MAX_REMEMBERED = 256
 
 
+# DataFrames that are plain scans of a stored table, and capped counts taken per
+# set of stored files: a table read again (by another job in the same process)
+# reuses its count as long as it consists of the same files.
+_SCANS: dict[int, DataFrame] = {}
+_FILE_COUNTS: dict[tuple[str, ...], tuple[int, int]] = {}
+
+
+def mark_scan(df: DataFrame) -> DataFrame:
+    """Record that ``df`` is a plain scan of stored files (no filter or projection),
+    so its row count can be reused for any later scan of the same files."""
+    if len(_SCANS) >= _MAX_REMEMBERED:
+        _SCANS.clear()
+    _SCANS[id(df)] = df
+    return df
+
+
 def _capped_count(df: DataFrame, cap: int) -> int:
     hit = _COUNTS.get(id(df))
     if hit is not None and hit[0] is df and hit[2] >= cap:
         return min(hit[1], cap + 1)
-    n = df.limit(cap + 1).count()
+    files = tuple(sorted(df.inputFiles())) if _SCANS.get(id(df)) is df else None
+    if files and files in _FILE_COUNTS and _FILE_COUNTS[files][1] >= cap:
+        n = min(_FILE_COUNTS[files][0], cap + 1)
+    else:
+        n = df.limit(cap + 1).count()
+        if files:
+            if len(_FILE_COUNTS) >= _MAX_REMEMBERED:
+                _FILE_COUNTS.clear()
+            _FILE_COUNTS[files] = (n, cap)
     if len(_COUNTS) >= _MAX_REMEMBERED:
         _COUNTS.clear()
     _COUNTS[id(df)] = (df, n, cap)

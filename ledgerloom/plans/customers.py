@@ -61,17 +61,40 @@ def base_customers(raw: DataFrame, spellings: DataFrame, rules: CustomerRules =
     return clean_cities(t, spellings)
 
 
+def filled_customers(raw: DataFrame, spellings: DataFrame, overrides: DataFrame,
+                     rules: CustomerRules = CustomerRules()) -> DataFrame:
+    """Cleaned customers with null cities filled from the business overrides, before
+    identical rows collapse. Columns: ``customer_id``, ``customer_name``, ``city``."""
+    base = base_customers(raw, spellings, rules)
+    ov = broadcast_if_small(
+        overrides.select(F.trim("customer_id").alias("customer_id"), "city").dropDuplicates(["customer_id"]),
+        bound_by=overrides)
+    return fill_from_overrides(base, ov, "customer_id", "city")
+
+
 def clean_customers(raw: DataFrame, spellings: DataFrame, overrides: DataFrame,
                     rules: CustomerRules = CustomerRules()) -> DataFrame:
     """Cleaned customers with null cities filled from the business overrides;
     identical rows collapse to one, and an id left with two different rows fails
     the job. Columns: ``customer_id``, ``customer_name``, ``city``."""
-    base = base_customers(raw, spellings, rules)
-    ov = broadcast_if_small(
-        overrides.select(F.trim("customer_id").alias("customer_id"), "city").dropDuplicates(["customer_id"]),
-        bound_by=overrides)
-    filled = fill_from_overrides(base, ov, "customer_id", "city")
-    return one_row_per_key(filled, ["customer_id"], "child customers")
+    return one_row_per_key(filled_customers(raw, spellings, overrides, rules), ["customer_id"], "child customers")
+
+
+def key_conflicts(cleaned: DataFrame, keys: list[str]) -> DataFrame:
+    """Every distinct cleaned version of the keys that hold more than one, with
+    ``versions``, the number of distinct versions of its key.
+
+    The version count is one small aggregate per key, joined back to the distinct
+    rows; a key's rows never gather in one task beyond its distinct versions.
+    """
+    distinct = cleaned.dropDuplicates()
+    alias = {k: f"_k{i}" for i, k in enumerate(keys)}
+    counts = (
+        distinct.groupBy(*keys).agg(F.count(F.lit(1)).alias("versions")).filter(F.col("versions") > 1)
+        .select(*[F.col(k).alias(alias[k]) for k in keys], "versions")
+    )
+    null_safe = [F.col(k).eqNullSafe(F.col(alias[k])) for k in keys]
+    return distinct.join(counts, null_safe, "inner").select(*cleaned.columns, "versions")
 
 
 def child_dimension(cleaned: DataFrame, rules: CustomerRules = CustomerRules()) -> DataFrame:

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.operators.modeling import build_calendar
 from ledgerloom.operators.quality import dedupe_rows
+from ledgerloom.operators.sizing import mark_scan
 from ledgerloom.plans import customers as cust
 from ledgerloom.plans import orders as ords
 from ledgerloom.plans import prices as prc
@@ -36,7 +37,7 @@ class SourceTables:
     def __getattr__(self, name: str) -> DataFrame:
         if name.startswith("_"):
             raise AttributeError(name)
-        df = read_source(self.spark, self.source_dir, name)
+        df = mark_scan(read_source(self.spark, self.source_dir, name))
         # One DataFrame per table: later reads reuse it (and its size check).
         setattr(self, name, df)
         return df
@@ -113,6 +114,11 @@ class StarModel:
     def customers_base(self) -> DataFrame:
         return cust.base_customers(self.t.child_customers, self.t.city_spellings, self.customer_rules)
 
+    @cached_property
+    def customers_filled(self) -> DataFrame:
+        return cust.filled_customers(self.t.child_customers, self.t.city_spellings, self.t.city_overrides,
+                                     self.customer_rules)
+
     @cached_property
     def customers_clean(self) -> DataFrame:
         return cust.clean_customers(self.t.child_customers, self.t.city_spellings, self.t.city_overrides,

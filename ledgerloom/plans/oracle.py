@@ -599,6 +599,17 @@ SELECT CAST(row_number() OVER (ORDER BY name NULLS FIRST, CAST(cid AS BIGINT), c
        CAST(cid AS BIGINT) AS customer_code, name AS customer_name, city
 FROM cf ORDER BY position LIMIT 20"""
 
+CUSTOMER_KEY_CONFLICTS = f"""WITH {CUSTOMERS_CTE},
+versions AS (SELECT cid, count(*) AS versions FROM cf GROUP BY cid HAVING count(*) > 1)
+SELECT CAST(cf.cid AS BIGINT) AS customer_code, cf.name AS customer_name, cf.city, v.versions
+FROM cf JOIN versions v USING (cid)"""
+
+PRODUCT_KEY_CONFLICTS = f"""WITH {PRODUCTS_CTE},
+pv AS (SELECT DISTINCT v.product_id, v.product_code, d.division, v.category, v.product, v.variant
+       FROM products_valid v LEFT JOIN category_divisions d ON d.category = v.category),
+versions AS (SELECT product_id, count(*) AS versions FROM pv GROUP BY product_id HAVING count(*) > 1)
+SELECT pv.*, v.versions FROM pv JOIN versions v USING (product_id)"""
+
 ORACLE = {
     "silver_orders": SILVER_ORDERS,
     "order_quarantine": ORDER_QUARANTINE,
@@ -661,6 +672,8 @@ ORACLE = {
     "customer_names_multi_city": CUSTOMER_NAMES_MULTI_CITY,
     "names_with_city_gaps": NAMES_WITH_CITY_GAPS,
     "customers_sorted_preview": CUSTOMERS_SORTED_PREVIEW,
+    "customer_key_conflicts": CUSTOMER_KEY_CONFLICTS,
+    "product_key_conflicts": PRODUCT_KEY_CONFLICTS,
 }
 
 

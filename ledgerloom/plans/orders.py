@@ -12,8 +12,8 @@ from ledgerloom.functions.numbers import is_decimal_text, to_whole_number
 from ledgerloom.functions.text import strip_weekday
 from ledgerloom.operators.deliveries import first_deliveries
 from ledgerloom.operators.modeling import rollup_monthly
-from ledgerloom.operators.quality import dedupe_rows, mark_invalid, split_valid
-from ledgerloom.operators.sizing import broadcast_if_small
+from ledgerloom.operators.quality import dedupe_rows, failed_checks, mark_invalid
+from ledgerloom.operators.sizing import broadcast_if_small, materialize
 from ledgerloom.plans.products import id_is_valid
 from ledgerloom.plans.rules import OrderRules
 from ledgerloom.sources.landing import ORDER_FILE_COLUMNS
@@ -38,10 +38,12 @@ FACT_COLUMNS = ["date", "product_code", "customer_code", "sold_quantity"]
 def first_delivery_lines(bronze: DataFrame) -> DataFrame:
     """Rows of each file name's earliest delivery.
 
-    The per-file earliest time is one row per file; it is broadcast after a size
-    check, so the order lines are filtered where they are read, without a shuffle.
+    The per-file earliest time is one row per file. It is computed once and stored
+    in the checkpoint folder (a small table), then broadcast after a size check, so
+    the order lines are filtered where they are read, without a shuffle; past the
+    size bound Spark picks a shuffle join.
     """
-    first = broadcast_if_small(first_deliveries(bronze))
+    first = broadcast_if_small(materialize(first_deliveries(bronze)))
     return bronze.join(first, ["file_name", "file_modified"], "left_semi")
 
 
@@ -70,16 +72,16 @@ def field_checks(rules: OrderRules = OrderRules()) -> dict[str, F.Column]:
     }
 
 
-def clean_orders(lines: DataFrame, lookup: DataFrame, rules: OrderRules = OrderRules(),
-                 lookup_bound: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
-    """(silver lines, quarantine) from deduplicated order lines.
+def check_orders(lines: DataFrame, lookup: DataFrame, rules: OrderRules = OrderRules(),
+                 lookup_bound: DataFrame | None = None) -> DataFrame:
+    """Every deduplicated order line with its trimmed fields, parsed date, product
+    code and ``reasons`` (the failed checks, in the order ``order_id``,
+    ``product_id``, ``customer_id``, ``order_qty``, ``order_date``,
+    ``product_unknown``; empty for a valid line).
 
     ``lookup`` holds the valid catalogue products (``product_id``, ``product_code``);
     it is a fixed-size catalogue, broadcast after a size check on ``lookup_bound``
-    (the catalogue it derives from) or on the lookup itself. Quarantine rows keep
-    the original five fields and ``file_name`` with ``reasons`` in the order
-    ``order_id``, ``product_id``, ``customer_id``, ``order_qty``, ``order_date``,
-    ``product_unknown``.
+    (the catalogue it derives from) or on the lookup itself.
     """
     codes = broadcast_if_small(lookup.select(F.col("product_id").alias("_pid"), "product_code"), bound_by=lookup_bound)
     t = _trimmed(lines).withColumn("_date", parse_date(order_date_text(F.col("order_placement_date")), ORDER_DATE_FORMATS))
@@ -93,7 +95,14 @@ def clean_orders(lines: DataFrame, lookup: DataFrame, rules: OrderRules = OrderR
         ("order_date", F.col("_date").isNotNull()),
         ("product_unknown", ~fc["product_id"] | F.col("product_code").isNotNull()),
     ]
-    valid, rejected = split_valid(t, checks)
+    return t.withColumn("reasons", failed_checks(checks))
+
+
+def split_checked(checked: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(silver lines, quarantine) from :func:`check_orders` output; every line lands
+    on exactly one side. Quarantine rows keep the original five fields and
+    ``file_name`` with their ``reasons``."""
+    valid = checked.filter(F.size("reasons") == 0)
     silver = valid.select(
         F.col("_t_order_id").alias("order_id"),
         F.col("_date").alias("order_date"),
@@ -103,10 +112,17 @@ def clean_orders(lines: DataFrame, lookup: DataFrame, rules: OrderRules = OrderR
         to_whole_number(F.col("_t_order_qty")).alias("quantity"),
         "file_name",
     )
-    quarantine = rejected.select(*TEXT_FIELDS, "file_name", "reasons")
+    quarantine = checked.filter(F.size("reasons") > 0).select(*TEXT_FIELDS, "file_name", "reasons")
     return silver, quarantine
 
 
+def clean_orders(lines: DataFrame, lookup: DataFrame, rules: OrderRules = OrderRules(),
+                 lookup_bound: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
+    """(silver lines, quarantine) from deduplicated order lines; see
+    :func:`check_orders` and :func:`split_checked`."""
+    return split_checked(check_orders(lines, lookup, rules, lookup_bound))
+
+
 def marked_lines(lines: DataFrame, rules: OrderRules = OrderRules(), sentinel: str = "INVALID") -> DataFrame:
     """Lines with each failing id or quantity (trimmed) replaced by ``sentinel``."""
     t = _trimmed(lines)

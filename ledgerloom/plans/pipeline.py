@@ -11,6 +11,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, IntegerType, LongType, StringType, StructField, StructType
@@ -49,6 +50,18 @@ def write_silver(wh: Warehouse, silver: DataFrame, rejects: DataFrame, batch_id:
     wh.overwrite_partitions(rejects.withColumn("batch_id", b), "quarantine", "orders", ["batch_id"])
 
 
+def write_checked(wh: Warehouse, checked: DataFrame, batch_id: int) -> None:
+    """Write checked order lines to silver and quarantine. The checked lines are
+    persisted for the two writes, so the dedup, parsing and lookup run once; a lost
+    cached block is recomputed from the stored bronze rows."""
+    checked = checked.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        silver, rejects = ords.split_checked(checked)
+        write_silver(wh, silver, rejects, batch_id)
+    finally:
+        checked.unpersist()
+
+
 def batch_months(wh: Warehouse, batch_id: int) -> list:
     """Order months a batch's silver lines fall in (bounded by the calendar)."""
     s = wh.read("silver", "orders", SILVER_TABLE_SCHEMA).filter(F.col("batch_id") == batch_id)
@@ -81,8 +94,7 @@ def run_backfill(wh: Warehouse, order_lines: DataFrame, lookup: DataFrame, looku
     Returns the backfill's monthly rows. A rerun rewrites the same partitions.
     """
     bronze = wh.overwrite(order_lines, "bronze", "order_lines")
-    silver, rejects = ords.clean_orders(ords.deduplicated_lines(bronze), lookup, rules, lookup_bound)
-    write_silver(wh, silver, rejects, BACKFILL_BATCH)
+    write_checked(wh, ords.check_orders(ords.deduplicated_lines(bronze), lookup, rules, lookup_bound), BACKFILL_BATCH)
     backfill = wh.read("silver", "orders", SILVER_TABLE_SCHEMA).filter(F.col("batch_id") == BACKFILL_BATCH)
     monthly = wh.overwrite(ords.monthly_fact(backfill), "gold", "child_monthly_backfill")
     refresh_months(wh, batch_months(wh, BACKFILL_BATCH))

@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerloom.operators.sizing import broadcast_if_small
+from ledgerloom.operators.ranking import rank_desc_within
+from ledgerloom.operators.sizing import broadcast_if_small, materialize
 
 
 def _revenue(col: str = "total_amount_inr") -> F.Column:
@@ -84,14 +85,21 @@ def top_products_per_division(view: DataFrame, k: int = 5) -> DataFrame:
 
 
 def customer_revenue_rank(view: DataFrame) -> DataFrame:
-    """Customers ranked by revenue within their market; ties share a rank."""
+    """Customers ranked by revenue within their market; ties share a rank.
+
+    One market holds every acquired customer, so the rank is computed by
+    :func:`ledgerloom.operators.ranking.rank_desc_within`, which never sorts a
+    whole market in one task.
+    """
     rev = (
         view.groupBy("customer_code", "market", "customer")
         .agg(_revenue().alias("revenue"))
         .filter(F.col("revenue").isNotNull())
     )
-    w = Window.partitionBy("market").orderBy(F.desc("revenue"))
-    return rev.select("customer_code", "market", "customer", "revenue", F.rank().over(w).cast("int").alias("rank"))
+    # The ranking reads its input three times: store the per-customer revenue (one
+    # row per customer) once in the checkpoint folder instead of re-deriving the view.
+    ranked = rank_desc_within(materialize(rev), ["market"], "revenue")
+    return ranked.select("customer_code", "market", "customer", "revenue", F.col("rank").cast("int"))
 
 
 def product_revenue_share(view: DataFrame) -> DataFrame:

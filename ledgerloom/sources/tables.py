@@ -13,9 +13,33 @@ def read_table(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+# Declared schemas of the extract tables: raw text columns stay strings, lineage
+# and the parent's gold tables carry their types.
+SOURCE_SCHEMAS = {
+    "order_lines": "order_id string, order_placement_date string, customer_id string, product_id string, "
+                   "order_qty string, file_name string, file_size bigint, file_modified timestamp",
+    "landing_text": "file_name string, file_modified timestamp, line_no int, line string",
+    "child_customers": "customer_id string, customer_name string, city string",
+    "city_overrides": "customer_id string, city string",
+    "city_spellings": "spelling string, city string",
+    "category_divisions": "category string, division string",
+    "child_products": "product_name string, product_id string, category string",
+    "child_prices": "product_id string, month string, gross_price string",
+    "parent_customers": "customer_code bigint, customer string, market string, platform string, channel string",
+    "parent_products": "product_code string, division string, category string, product string, variant string",
+    "parent_prices": "product_code string, price_inr bigint, year int",
+    "parent_fact": "date string, product_code string, customer_code string, sold_quantity string, file_name string, "
+                   "file_modified timestamp",
+}
+
+
 def read_source(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
-    """Scan ``<source_dir>/<name>.parquet``."""
-    return spark.read.parquet(f"{source_dir.rstrip('/')}/{name}.parquet")
+    """Scan ``<source_dir>/<name>.parquet``; a known extract table is read with its
+    declared schema, so no pass over the files infers one."""
+    path = f"{source_dir.rstrip('/')}/{name}.parquet"
+    schema = SOURCE_SCHEMAS.get(name)
+    reader = spark.read if schema is None else spark.read.schema(schema)
+    return reader.parquet(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | str | None = None,

@@ -3,13 +3,16 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from ledgerloom.operators.merge import replace_groups, row_changes, upsert_actions, upsert_dimension
-from ledgerloom.operators.modeling import fill_by_subquery, fill_from_overrides, latest_per_period, latest_period_rows
+from ledgerloom.operators.merge import replace_groups, row_changes, upsert_actions, upsert_dimension, upsert_fact
+from ledgerloom.operators.modeling import (
+    fill_by_subquery, fill_from_overrides, latest_per_period, latest_period_rows, refresh_rollup, rollup_monthly,
+)
 from ledgerloom.operators.quality import (
     assert_unique, dedupe_by_key, dedupe_rows, groups_with_gaps, one_row_per_key, replace_values, row_counts,
     sorted_preview,
     split_by_pattern, split_valid,
 )
+from ledgerloom.operators.ranking import rank_desc_within
 from ledgerloom.operators.sizing import broadcast_if_small
 
 from tests.conftest import rows_of
@@ -116,3 +119,47 @@ def test_broadcast_only_when_bounded(spark):
     big = spark.range(1000)
     plan = big.join(broadcast_if_small(big, 100), "id")._jdf.queryExecution().analyzed().toString().lower()
     assert "broadcast" not in plan
+
+
+def test_row_changes_match_null_keys(spark):
+    before = spark.createDataFrame([("m1", None, 1), ("m1", "p", 2)], "m string, p string, n int")
+    after = spark.createDataFrame([("m1", None, 1), ("m1", "p", 3), ("m2", None, 4)], "m string, p string, n int")
+    assert rows_of(row_changes(before, after, ["m", "p"], "n")) == sorted(
+        [("m1", "p", "update", 2, 3), ("m2", None, "insert", None, 4)], key=repr)
+
+
+def test_upsert_fact_touches_only_source_periods(spark):
+    target = spark.createDataFrame([("m1", "a", 1), ("m1", "b", 2), ("m2", "a", 5)], "m string, k string, n int")
+    source = spark.createDataFrame([("m1", "a", 7), ("m1", "c", 1)], "m string, k string, n int")
+    assert rows_of(upsert_fact(target, source, ["m", "k"], period="m")) == [("m1", "a", 7), ("m1", "b", 2), ("m1", "c", 1)]
+    assert rows_of(upsert_fact(target, source, ["m", "k"])) == sorted(
+        [("m1", "a", 7), ("m1", "b", 2), ("m1", "c", 1), ("m2", "a", 5)], key=repr)
+
+
+def test_refresh_rollup_equals_full_rollup_with_late_lines(spark):
+    d = dt.date
+    schema = "order_date date, product_code string, customer_code bigint, quantity bigint"
+    old = spark.createDataFrame([(d(2025, 10, 3), "p", 1, 5), (d(2025, 11, 2), "p", 1, 2), (d(2025, 9, 9), "q", 2, 4)],
+                                schema)
+    # A batch with a late line for October and a new December line.
+    batch = spark.createDataFrame([(d(2025, 10, 30), "p", 1, 3), (d(2025, 12, 1), "q", 2, 1)], schema)
+    gold = rollup_monthly(old, "order_date", ["product_code", "customer_code"], "quantity")
+    refreshed = refresh_rollup(gold, old.unionByName(batch), batch)
+    full = rollup_monthly(old.unionByName(batch), "order_date", ["product_code", "customer_code"], "quantity")
+    assert rows_of(refreshed) == rows_of(full)
+    assert (d(2025, 10, 1), "p", 1, 8) in rows_of(refreshed)
+
+
+def test_rank_within_groups_equals_window_rank(spark):
+    import random
+
+    from pyspark.sql import Window
+
+    rnd = random.Random(7)
+    # Made-up revenues: one hot group holding most rows, many ties, a null group and null values.
+    rows = [("hot", i, rnd.choice([None, 5, 5, 10, 100, rnd.randint(0, 50)])) for i in range(3000)]
+    rows += [("small", i, rnd.randint(0, 3)) for i in range(40)] + [(None, i, rnd.randint(0, 9)) for i in range(30)]
+    df = spark.createDataFrame(rows, "g string, id int, v int")
+    got = rank_desc_within(df, ["g"], "v", buckets=16)
+    want = df.withColumn("rank", F.when(F.col("v").isNotNull(), F.rank().over(Window.partitionBy("g").orderBy(F.desc("v")))))
+    assert rows_of(got.select("g", "id", "v", "rank")) == rows_of(want.select("g", "id", "v", F.col("rank").cast("int")))

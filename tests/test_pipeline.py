@@ -102,3 +102,29 @@ def test_landing_jobs_account_for_every_line(spark, sf001, model):
             assert r.loaded_rows == 0 and r.malformed_lines == 0
     assert jobs.ingest_landing_files(spark, sf001).count() == sum(r.loaded_rows for r in log)
     assert jobs.malformed_landing_lines(spark, sf001).count() == sum(r.malformed_lines for r in log)
+
+
+def test_batch_failing_before_the_fact_recovers_on_restart(spark, sf001, model, scratch, monkeypatch):
+    landing = f"{scratch}/landing"
+    split_landing(spark, sf001, landing)
+    wh = Warehouse(spark, f"{scratch}/wh")
+    lookup = stored_lookup(wh, model)
+    pipe.run_backfill(wh, model.t.order_lines, lookup)
+    real_refresh = lstream.refresh_months
+    calls = {"n": 0}
+
+    def failing_refresh(w, months):
+        calls["n"] += 1
+        if calls["n"] == 3:
+            # The third batch stops after its silver write and before the fact update.
+            raise RuntimeError("stopped between the silver and gold writes")
+        real_refresh(w, months)
+
+    monkeypatch.setattr(lstream, "refresh_months", failing_refresh)
+    with pytest.raises(Exception):
+        lstream.ingest_landing(spark, landing, wh, lookup, max_files_per_trigger=1)
+    monkeypatch.setattr(lstream, "refresh_months", real_refresh)
+    lstream.ingest_landing(spark, landing, wh, lookup, max_files_per_trigger=1)
+    assert rows_of(pipe.child_fact(wh)) == rows_of(model.child_fact)
+    silver = wh.read("silver", "orders", pipe.SILVER_TABLE_SCHEMA).select(*model.all_silver.columns)
+    assert rows_of(silver) == rows_of(model.all_silver)
