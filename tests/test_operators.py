@@ -163,3 +163,52 @@ def test_rank_within_groups_equals_window_rank(spark):
     got = rank_desc_within(df, ["g"], "v", buckets=16)
     want = df.withColumn("rank", F.when(F.col("v").isNotNull(), F.rank().over(Window.partitionBy("g").orderBy(F.desc("v")))))
     assert rows_of(got.select("g", "id", "v", "rank")) == rows_of(want.select("g", "id", "v", F.col("rank").cast("int")))
+
+
+def test_conform_constants_rules_and_keys(spark):
+    from ledgerloom.operators.modeling import conform, resolve_key, rule_table, with_constants
+    from ledgerloom.operators.quality import distinct_count_having, distinct_values, mark_invalid, rows_missing
+
+    raw = spark.createDataFrame([("30000001", "Nova", None), ("30000002", "Summit", "Vallon"), ("x", "Iron", "Vallon"),
+                                 ("30000004", None, "Vallon")],
+                                "id string, name string, city string")
+    shaped = conform(with_constants(raw, {"market": "India"}), [("customer_code", F.col("id").try_cast("bigint"), "bigint"),
+                                                                 ("customer", "name", "string"),
+                                                                 ("market", "market", "string")])
+    assert shaped.columns == ["customer_code", "customer", "market"]
+    assert rows_of(shaped) == sorted([(30000001, "Nova", "India"), (30000002, "Summit", "India"), (None, "Iron", "India"),
+                                      (30000004, None, "India")], key=repr)
+    assert rows_of(rows_missing(raw, ["city"])) == [("30000001", "Nova", None)]
+    assert rows_of(distinct_values(raw, "city")) == sorted([(None,), ("Vallon",)], key=repr)
+    assert rows_of(distinct_count_having(raw, "city", "name", 2)) == [("Vallon", 2)]
+    marked = mark_invalid(raw, {"id": F.col("id").rlike("^[0-9]+$")})
+    assert sorted(r.id for r in marked.collect()) == ["30000001", "30000002", "30000004", "INVALID"]
+    dim = rule_table(spark, [("Vallon", "West"), ("Amberfield", "East")], "city string, region string")
+    matched, orphans = resolve_key(raw, dim, "city", how_orphans=True)
+    assert rows_of(matched.select("id", "region")) == [("30000002", "West"), ("30000004", "West"), ("x", "West")]
+    assert rows_of(orphans.select("id")) == [("30000001",)]
+
+
+def test_star_join_keeps_every_fact_and_prices_by_year(spark):
+    from ledgerloom.functions.dates import month_start
+    from ledgerloom.functions.numbers import line_amount
+    from ledgerloom.operators.modeling import join_period_price, star_join
+
+    d = dt.date
+    fact = spark.createDataFrame([(d(2024, 3, 1), "p1", 1, 2), (d(2025, 3, 1), "p1", 9, 3), (d(2025, 4, 1), "p2", 1, 4)],
+                                 "date date, product_code string, customer_code bigint, sold_quantity bigint")
+    customers = spark.createDataFrame([(1, "Nova")], "customer_code bigint, customer string")
+    prices = spark.createDataFrame([("p1", 2024, 10), ("p1", 2025, 11)], "product_code string, year int, price_inr bigint")
+    joined = join_period_price(star_join(fact, [(customers, "customer_code")]), prices)
+    out = joined.select("date", "product_code", "customer", line_amount("sold_quantity", "price_inr").alias("amount"),
+                        month_start(F.lit("2025-03-17").cast("date")).alias("m"))
+    assert rows_of(out) == [(d(2024, 3, 1), "p1", "Nova", 20, d(2025, 3, 1)),
+                            (d(2025, 3, 1), "p1", None, 33, d(2025, 3, 1)),
+                            (d(2025, 4, 1), "p2", "Nova", None, d(2025, 3, 1))]
+
+
+def test_describe_columns_is_typed(spark):
+    from ledgerloom.operators.quality import describe_columns
+
+    df = spark.createDataFrame([(1,), (3,), (None,)], "v bigint")
+    assert rows_of(describe_columns(df, "v")) == [(2, 2.0, round(2 ** 0.5, 9), 1, 3)]
