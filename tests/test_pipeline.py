@@ -128,3 +128,43 @@ def test_batch_failing_before_the_fact_recovers_on_restart(spark, sf001, model,
     assert rows_of(pipe.child_fact(wh)) == rows_of(model.child_fact)
     silver = wh.read("silver", "orders", pipe.SILVER_TABLE_SCHEMA).select(*model.all_silver.columns)
     assert rows_of(silver) == rows_of(model.all_silver)
+
+
+def test_csv_files_land_once_and_are_archived(spark, sf001, model, scratch):
+    from ledgerloom.streaming.csv_files import ingest_csv_files
+
+    landing, archive = f"{scratch}/csv_landing", f"{scratch}/csv_archive"
+    os.makedirs(landing)
+    header = "order_id,order_placement_date,customer_id,product_id,order_qty"
+    pid = model.product_lookup.first()["product_id"]
+    # Made-up order files: a good file with a quoted date and an empty last line, a
+    # file with a drifted header, and later a third file and a re-delivery of the first.
+    files = {
+        "orders_2025_12_01_f000.csv": [header, f'T00000000001,"Monday, December 01, 2025",30000001,{pid},47',
+                                       f"T00000000002,2025/11/30,30000002,{pid},3", "bad,line", ""],
+        "orders_2025_12_02_f000.csv": [header + ",promo_code", f"T00000000003,2025/12/02,30000003,{pid},5,X"],
+    }
+    for i, (name, lines) in enumerate(files.items()):
+        with open(f"{landing}/{name}", "w") as f:
+            f.write("\n".join(lines))
+        os.utime(f"{landing}/{name}", (1_700_000_000 + i, 1_700_000_000 + i))
+    wh = Warehouse(spark, f"{scratch}/wh")
+    lookup = stored_lookup(wh, model)
+    ingest_csv_files(spark, landing, wh, lookup, max_files_per_trigger=1, archive_dir=archive)
+    log = {r.file_name: (r.status, r.data_lines, r.loaded_rows, r.malformed_lines) for r in lstream.landing_log(wh).collect()}
+    assert log == {"orders_2025_12_01_f000.csv": ("loaded", 3, 2, 1),
+                   "orders_2025_12_02_f000.csv": ("refused_header", 1, 0, 0)}
+    fact = rows_of(pipe.child_fact(wh))
+    assert sorted(r[3] for r in fact) == [3, 47]
+    # A new file and a re-delivery of the first one (same name, in another folder).
+    os.makedirs(f"{landing}/again")
+    with open(f"{landing}/orders_2025_12_03_f000.csv", "w") as f:
+        f.write("\n".join([header, f"T00000000004,03/12/2025,30000001,{pid},2"]))
+    with open(f"{landing}/again/orders_2025_12_01_f000.csv", "w") as f:
+        f.write("\n".join(files["orders_2025_12_01_f000.csv"]))
+    ingest_csv_files(spark, landing, wh, lookup, max_files_per_trigger=1, archive_dir=archive)
+    statuses = sorted((r.file_name, r.status) for r in lstream.landing_log(wh).collect())
+    assert statuses == [("orders_2025_12_01_f000.csv", "loaded"), ("orders_2025_12_01_f000.csv", "skipped_repeat"),
+                        ("orders_2025_12_02_f000.csv", "refused_header"), ("orders_2025_12_03_f000.csv", "loaded")]
+    assert sum(r[3] for r in rows_of(pipe.child_fact(wh))) == 52
+    assert os.path.isdir(archive)
