@@ -360,10 +360,16 @@ def _stored(spark: SparkSession, source_dir: str) -> tuple[Warehouse, StarModel]
 
 
 def _stored_lookup(wh: Warehouse, m: StarModel) -> tuple[DataFrame, DataFrame]:
-    """Run the product pipeline and return the stored catalogue lookup and its bound."""
-    res = prod.run_products(wh, m.t.child_products, m.t.category_divisions, m.t.parent_products)
-    lookup = wh.overwrite(prod.product_lookup(res["silver"]), "silver", "product_lookup")
-    return lookup, lookup
+    """Store the valid catalogue products (trimmed ``product_id`` and its
+    ``product_code``) that the order and price loads resolve against, and return the
+    stored lookup and the table that bounds its size.
+
+    Validity depends on the id alone, so the loads need neither the product
+    dimension nor its key check.
+    """
+    silver, _ = prod.clean_products(m.t.child_products, m.t.category_divisions, m.product_rules)
+    lookup = wh.overwrite(prod.product_lookup(silver), "silver", "product_lookup")
+    return lookup, m.t.child_products
 
 
 def build_dim_products(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, IntegerType, LongType, StringType, StructField, StructType
+from pyspark.sql.types import DateType, IntegerType, LongType, StringType, StructField, StructType, TimestampType
 
 from ledgerloom.plans import orders as ords
 from ledgerloom.plans.parent_fact import cast_fact_rows
@@ -101,6 +101,11 @@ def run_backfill(wh: Warehouse, order_lines: DataFrame, lookup: DataFrame, looku
     return monthly
 
 
+PARENT_LOG_SCHEMA = StructType([
+    StructField("file_name", StringType()), StructField("file_modified", TimestampType()),
+    StructField("batch_id", IntegerType())])
+
+
 class ParentFactLoader:
     """Load parent fact deliveries; each file name once.
 
@@ -117,7 +122,7 @@ class ParentFactLoader:
         log_path = ("state", "parent_fact_log")
         seen = None
         if wh.exists(*log_path):
-            seen = wh.read(*log_path).filter(F.col("batch_id") < batch_id).select("file_name").distinct()
+            seen = wh.read(*log_path, PARENT_LOG_SCHEMA).filter(F.col("batch_id") < batch_id).select("file_name").distinct()
         first = first_deliveries(batch)
         if seen is not None:
             first = first.join(seen, "file_name", "left_anti")

@@ -134,9 +134,13 @@ def append_strict(df: DataFrame, path: str, declared: StructType, partition_by:
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:
-    """True when a Parquet table can be read at ``path``."""
+    """True when a table folder exists at ``path``.
+
+    Only the path is resolved (a declared schema means no file is opened and no
+    Spark job runs); a folder left without data files reads as an empty table.
+    """
     try:
-        spark.read.parquet(path).schema
+        spark.read.schema("_probe int").parquet(path)
         return True
     except AnalysisException:
         return False

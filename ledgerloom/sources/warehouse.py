@@ -74,7 +74,8 @@ class Warehouse:
         p = self._pointer(layer, table)
         if not table_exists(self.spark, p):
             return None
-        return self.spark.read.parquet(p).first()["version"]
+        row = self.spark.read.schema("version int").parquet(p).first()
+        return None if row is None else row["version"]
 
     def read_current(self, layer: str, table: str) -> DataFrame | None:
         v = self.current_version(layer, table)
