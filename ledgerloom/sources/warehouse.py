@@ -56,8 +56,13 @@ class Warehouse:
         return self.spark.read.schema(schema).parquet(self.path(layer, table))
 
     def overwrite(self, df: DataFrame, layer: str, table: str, partition_by: list[str] | None = None) -> DataFrame:
+        """Replace a table and return a scan of what was stored. An unpartitioned
+        table is read back with the schema it was written with, so no pass over its
+        files infers one."""
         overwrite_table(df, self.path(layer, table), partition_by)
-        return self.read(layer, table)
+        if partition_by:
+            return self.read(layer, table)
+        return self.spark.read.schema(df.schema).parquet(self.path(layer, table))
 
     def overwrite_partitions(self, df: DataFrame, layer: str, table: str, partition_by: list[str]) -> None:
         overwrite_partitions(df, self.path(layer, table), partition_by)
@@ -92,4 +97,4 @@ class Warehouse:
         target = f"{self.path(layer, table)}/v{v:06d}"
         overwrite_table(df, target)
         overwrite_table(self.spark.range(1).select(F.lit(v).alias("version")), self._pointer(layer, table))
-        return self.spark.read.parquet(target)
+        return self.spark.read.schema(df.schema).parquet(target)
