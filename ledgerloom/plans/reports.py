@@ -19,16 +19,22 @@ def _revenue(col: str = "total_amount_inr") -> F.Column:
 
 
 def quarterly_sales(view: DataFrame) -> DataFrame:
+    """Quantity and revenue per calendar quarter (rows without a calendar month form
+    one group with a null quarter)."""
     return view.groupBy("year_quarter").agg(
         F.sum("sold_quantity").cast("bigint").alias("sold_quantity"), _revenue().alias("total_amount_inr"))
 
 
 def category_performance(view: DataFrame) -> DataFrame:
+    """Quantity and revenue per category and product name (two codes sharing a name
+    share a row)."""
     return view.groupBy("category", "product").agg(
         F.sum("sold_quantity").cast("bigint").alias("sold_quantity"), _revenue().alias("total_amount_inr"))
 
 
 def customer_orders(view: DataFrame) -> DataFrame:
+    """Quantity, revenue and active months per customer. The fact has no order id,
+    so orders are not counted."""
     return view.groupBy("customer_code", "customer").agg(
         F.sum("sold_quantity").cast("bigint").alias("sold_quantity"),
         _revenue().alias("total_amount_inr"),
@@ -37,6 +43,7 @@ def customer_orders(view: DataFrame) -> DataFrame:
 
 
 def division_revenue(view: DataFrame) -> DataFrame:
+    """Revenue and quantity per product division (a null division is one group)."""
     return view.groupBy("division").agg(
         _revenue().alias("total_amount_inr"), F.sum("sold_quantity").cast("bigint").alias("sold_quantity"))
 
@@ -139,6 +146,8 @@ def running_customer_revenue(view: DataFrame) -> DataFrame:
 
 
 def unpriced_facts(view: DataFrame) -> DataFrame:
+    """View rows without a price for their product and year, counted and summed per
+    product and year, so revenue gaps are known."""
     return (
         view.filter(F.col("price_inr").isNull())
         .groupBy("product_code", F.year("date").cast("int").alias("year"))
@@ -161,6 +170,8 @@ def customer_cohorts(fact: DataFrame) -> DataFrame:
 
 
 def product_month_quantity(fact: DataFrame) -> DataFrame:
+    """Monthly quantity and distinct buying customers per product, parent and child
+    rows together."""
     return fact.groupBy("product_code", "date").agg(
         F.sum("sold_quantity").cast("bigint").alias("sold_quantity"),
         F.count_distinct("customer_code").alias("customers"))
