@@ -81,3 +81,57 @@ def test_month_spine_and_calendar(spark):
         202507, 2025, "July", "Jul", "Q3", "2025-Q3")
     df = calendar_attributes(spark.createDataFrame([(dt.date(2024, 12, 1),)], "d date"), "d")
     assert df.collect()[0].year_quarter == "2024-Q4"
+
+
+def _whole_number_by_hand(text):
+    """Plain-Python statement of the quantity rule: optional sign, digits, optional
+    fraction; the whole part, truncated toward zero."""
+    import re
+
+    if text is None or not re.fullmatch(r"[+-]?[0-9]+(\.[0-9]+)?", text):
+        return None
+    whole = int(text.split(".")[0])
+    return whole if -(2 ** 63) <= whole < 2 ** 63 else None
+
+
+def _date_by_hand(text, formats):
+    """Plain-Python statement of the date rule: the first format whose exact shape
+    matches and which gives a real date wins."""
+    import re
+
+    shapes = {"MMMM dd, yyyy": (r"[A-Za-z]+ [0-9]{2}, [0-9]{4}", "%B %d, %Y"),
+              "yyyy/MM/dd": (r"[0-9]{4}/[0-9]{2}/[0-9]{2}", "%Y/%m/%d"),
+              "dd-MM-yyyy": (r"[0-9]{2}-[0-9]{2}-[0-9]{4}", "%d-%m-%Y"),
+              "dd/MM/yyyy": (r"[0-9]{2}/[0-9]{2}/[0-9]{4}", "%d/%m/%Y"),
+              "yyyy-MM-dd": (r"[0-9]{4}-[0-9]{2}-[0-9]{2}", "%Y-%m-%d"),
+              "MM/dd/yyyy": (r"[0-9]{2}/[0-9]{2}/[0-9]{4}", "%m/%d/%Y")}
+    if text is None:
+        return None
+    for f in formats:
+        shape, py = shapes[f]
+        if re.fullmatch(shape, text):
+            try:
+                return dt.datetime.strptime(text, py).date()
+            except ValueError:
+                continue
+    return None
+
+
+def test_quantities_and_dates_agree_with_a_by_hand_statement(spark):
+    import random
+
+    rnd = random.Random(11)
+    # Made-up dirty quantity texts and date texts, including impossible dates.
+    qty = [None, "", "38.0", "-3.7", "+12", "12x", "1,5", " 7", "99999999999999999999", "0.", ".5"]
+    qty += ["".join(rnd.choice("0123456789.-+x ") for _ in range(rnd.randint(1, 6))) for _ in range(400)]
+    dates = [None, "December 01, 2025", "31/02/2025", "3/4/2025", "2025/12/01", "13/01/2025", "01/13/2025",
+             "2025-1-01", "december 01, 2025", "Smarch 01, 2025"]
+    for _ in range(400):
+        y, m, d = rnd.randint(2024, 2025), rnd.randint(1, 13), rnd.randint(1, 32)
+        f = rnd.choice(["%04d/%02d/%02d" % (y, m, d), "%02d-%02d-%04d" % (d, m, y), "%02d/%02d/%04d" % (d, m, y),
+                        "%04d-%02d-%02d" % (y, m, d), "%02d/%02d/%04d" % (m, d, y)])
+        dates.append(f)
+    got_q = one_col(spark, qty, to_whole_number)
+    assert got_q == [_whole_number_by_hand(q) for q in qty]
+    got_d = one_col(spark, dates, lambda c: parse_date(c, ORDER_DATE_FORMATS))
+    assert got_d == [_date_by_hand(x, ORDER_DATE_FORMATS) for x in dates]
