@@ -135,3 +135,20 @@ def test_quantities_and_dates_agree_with_a_by_hand_statement(spark):
     assert got_q == [_whole_number_by_hand(q) for q in qty]
     got_d = one_col(spark, dates, lambda c: parse_date(c, ORDER_DATE_FORMATS))
     assert got_d == [_date_by_hand(x, ORDER_DATE_FORMATS) for x in dates]
+
+
+def test_price_amounts_agree_with_a_by_hand_statement(spark):
+    import random
+
+    rnd = random.Random(5)
+    # Made-up dirty price texts: negatives, words, decimals, suffixes, padding.
+    prices = [None, "unknown", "n/a", "TBD", "-120", "120.9", "123x", " 45", "--7", "1-2"]
+    prices += ["".join(rnd.choice("0123456789.-x ") for _ in range(rnd.randint(1, 6))) for _ in range(400)]
+
+    def by_hand(text):
+        if text is None:
+            return 0
+        whole = _whole_number_by_hand(text.replace("-", ""))
+        return 0 if whole is None else whole
+
+    assert one_col(spark, prices, clean_amount) == [by_hand(p) for p in prices]
