@@ -57,3 +57,32 @@ def test_seen_files_are_repeats(spark):
     seen = spark.createDataFrame([("f1.csv",)], "file_name string")
     st = {r.file_name: r.status for r in delivery_log(lines, seen=seen).filter(F.col("file_name") == "f1.csv").collect()}
     assert st == {"f1.csv": "skipped_repeat"}
+
+
+def test_generated_lines_split_like_python_csv(spark):
+    import random
+
+    from ledgerloom.sources.landing import split_fields
+
+    rnd = random.Random(3)
+
+    def field():
+        kind = rnd.random()
+        if kind < 0.2:
+            return ""
+        text = "".join(rnd.choice("ab 1,\"") for _ in range(rnd.randint(1, 5)))
+        if "," in text or '"' in text:
+            return '"' + text.replace('"', '""') + '"'
+        return text
+
+    # Made-up CSV lines with quoted commas, doubled quotes, empty fields and 3 to 7 fields.
+    lines = [",".join(field() for _ in range(rnd.randint(3, 7))) for _ in range(300)]
+    df = spark.createDataFrame([(x,) for x in lines], "line string")
+    counts = [r[0] for r in df.select(field_count("line")).collect()]
+    parsed = [next(csv.reader([x])) for x in lines]
+    assert counts == [len(p) for p in parsed]
+    cols = ["a", "b", "c", "d", "e"]
+    five = [(x, p) for x, p in zip(lines, parsed) if len(p) == 5]
+    got = spark.createDataFrame([(x,) for x, _ in five], "line string").select(split_fields("line", cols).alias("r"))
+    want = [tuple(v if v != "" else None for v in p) for _, p in five]
+    assert [tuple(r.r) for r in got.collect()] == want
