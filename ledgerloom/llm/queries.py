@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerloom.llm.decontamination import find_benchmark_text
 from ledgerloom.llm.quality import rate_quality
 
 
@@ -27,3 +28,13 @@ def quality_rules(spark: SparkSession, folder: str) -> DataFrame:
         "document.doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
         "kept", "score",
     )
+
+
+def benchmark_decontamination(spark: SparkSession, folder: str) -> DataFrame:
+    """Benchmark passages found in every document."""
+    found = find_benchmark_text(read(spark, folder, "documents"), read(spark, folder, "benchmark"))
+    return found.select(
+        "document.doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("items", ",").cast("binary"), 256).alias("items_sha256"),
+        (F.col("n_hit") > 0).alias("contaminated"),
+    )
