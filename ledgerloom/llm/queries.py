@@ -6,10 +6,13 @@ quality, toxic) and ``benchmark`` (item_id, text) as Parquet tables.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.llm.decontamination import find_benchmark_text
+from ledgerloom.llm.packing import pack_documents
 from ledgerloom.llm.quality import rate_quality
 
 
@@ -38,3 +41,11 @@ def benchmark_decontamination(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2(F.array_join("items", ",").cast("binary"), 256).alias("items_sha256"),
         (F.col("n_hit") > 0).alias("contaminated"),
     )
+
+
+def sequence_packing(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents packed into sequences of at most 1,024 tokens, one row per piece."""
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    return pack_documents(read(spark, folder, "documents"), tokenizer).select(
+        "document.doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset"
+    )
