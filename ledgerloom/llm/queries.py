@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from ledgerloom.llm.decontamination import find_benchmark_text
 from ledgerloom.llm.packing import pack_documents
 from ledgerloom.llm.quality import rate_quality
+from ledgerloom.llm.simhash import group_near_copies
 
 
 def read(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -49,3 +50,10 @@ def sequence_packing(spark: SparkSession, folder: str) -> DataFrame:
     return pack_documents(read(spark, folder, "documents"), tokenizer).select(
         "document.doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset"
     )
+
+
+def simhash_near_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """Fingerprint and near-duplicate group of every document."""
+    return group_near_copies(read(spark, folder, "documents")).select(
+        "document.doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id"
+    )

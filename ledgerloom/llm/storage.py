@@ -31,11 +31,13 @@ def store(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def map_texts(documents: DataFrame, function, fields: str, carry: list[str], text: str = "text") -> DataFrame:
+def map_texts(documents: DataFrame, function, fields: str, carry: list[str], text: str = "text",
+              **more: str) -> DataFrame:
     """Run ``function`` over Arrow batches of ``document`` (a struct of the columns in
-    ``carry``), ``text`` and whatever it returns; names in ``carry`` can't clash with
-    the new columns in ``fields``."""
+    ``carry``), ``text`` and the columns named in ``more``. It returns ``document`` and
+    the columns in ``fields``, whose names can't clash with those in ``carry``."""
     document = F.struct(*[F.col(f"`{c}`") for c in carry]).alias("document")
-    rows = documents.select(document, F.col(f"`{text}`").cast("string").alias("text"))
+    rows = documents.select(document, F.col(f"`{text}`").cast("string").alias("text"),
+                            *(F.col(f"`{c}`").alias(name) for name, c in more.items()))
     schema = StructType([rows.schema["document"], *StructType.fromDDL(fields).fields])
     return rows.mapInArrow(function, schema)
