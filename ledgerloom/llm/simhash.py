@@ -175,7 +175,9 @@ def group_near_copies(documents: DataFrame, carry: list[str] | None = None, id_c
     member = linked.union(linked.select("root", "root").distinct())
     heads = groups.join(member, groups.fingerprint == member.node).groupBy("root").agg(F.min("head").alias("lowest"))
     shared = member.join(heads, "root").select(F.col("node").alias("fingerprint"), "lowest")
-    final = groups.join(shared, "fingerprint", "left").select("fingerprint", F.coalesce("lowest", "head").alias("head"))
+    # Stored, so that the join below has a plain shuffle on either side and Spark can
+    # split the many copies of one text.
+    final = store(groups.join(shared, "fingerprint", "left").select("fingerprint", F.coalesce("lowest", "head").alias("head")))
     return rows.join(final, "fingerprint").select(
         "document", "fingerprint", F.col("head.id").alias("component_id"), (F.col("row") == F.col("head.row")).alias("first")
     )
