@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.llm.decontamination import find_benchmark_text
+from ledgerloom.llm.line_dedup import repeated_lines
 from ledgerloom.llm.packing import pack_documents
 from ledgerloom.llm.quality import rate_quality
 from ledgerloom.llm.simhash import group_near_copies
@@ -57,3 +58,10 @@ def simhash_near_copies(spark: SparkSession, folder: str) -> DataFrame:
     return group_near_copies(read(spark, folder, "documents")).select(
         "document.doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id"
     )
+
+
+def repeated_line_removal(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines of every document that repeat an earlier line of the corpus, copies and near copies."""
+    return repeated_lines(read(spark, folder, "documents")).select(
+        "document.doc_id", "n_lines", F.size("removed").cast("long").alias("n_removed"), "removed"
+    )
