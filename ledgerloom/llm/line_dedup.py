@@ -15,8 +15,6 @@ tables of fixed size.
 
 from __future__ import annotations
 
-from bisect import bisect_left
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
@@ -26,7 +24,7 @@ from ledgerloom.llm.storage import map_texts, store
 from ledgerloom.llm.text import SPACED, buffers, mix, ngram_hashes, slices, word_spans
 
 SHINGLE = 5
-_COUNT_BITS = 20
+_COUNT_BITS = 18
 _SET_BITS = 22
 _RANK = np.uint64(40)
 _HASH = np.uint64((1 << 40) - 1)
@@ -116,25 +114,35 @@ def _word_counts(documents: DataFrame, text_col: str) -> np.ndarray:
     return counts
 
 
-def later_matches(sets: list[list[int]], shared: int, similarity: float) -> list[int]:
-    """Places of the sets that match an earlier one that stands. All hold ``shared``;
-    each is sorted, and they come in line order."""
+def packed_hashes(shingles: np.ndarray) -> bytes:
+    """The 40 hash bits of each shingle."""
+    return np.ascontiguousarray(shingles.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :5]).tobytes()
+
+
+def unpacked_hashes(packed: bytes) -> set[int]:
+    wide = np.zeros((len(packed) // 5, 8), np.uint8)
+    wide[:, :5] = np.frombuffer(packed, np.uint8).reshape(-1, 5)
+    return set(wide.view("<u8").ravel().tolist())
+
+
+def later_matches(sets: list[tuple[int, set[int]]], similarity: float) -> list[int]:
+    """Places of the sets that match an earlier one that stands. All hold one shingle,
+    each after the given number of rarer ones; they come in line order."""
     standing: list[tuple[int, int, set[int]]] = []
     gone = []
-    for i, own in enumerate(sets):
-        before = bisect_left(own, shared)
-        after, held = len(own) - before, set(own)
+    for i, (before, own) in enumerate(sets):
+        after = len(own) - before
         for other_before, other_after, other in standing:
             total = len(own) + len(other)
             if min(len(own), len(other)) < similarity * max(len(own), len(other)) - 1e-9:
                 continue
             least = similarity / (1 + similarity) * total - 1e-9
             # All that can be shared: what comes before the common shingle, it, and what comes after.
-            if min(before, other_before) + min(after, other_after) >= least and len(held & other) >= least:
+            if min(before, other_before) + min(after, other_after) >= least and len(own & other) >= least:
                 gone.append(i)
                 break
         else:
-            standing.append((before, after, held))
+            standing.append((before, after, own))
     return gone
 
 
@@ -167,22 +175,28 @@ def repeated_lines(documents: DataFrame, carry: list[str] | None = None, id_col:
                 keys = shingles[np.repeat(at[:-1] - ends[:-1], length) + np.arange(ends[-1])]
                 yield pa.RecordBatch.from_arrays(
                     [part.column("document").take(pa.array(row)), pa.array(line.astype(np.int32)),
-                     pa.array(sets.view(np.int64)),
+                     pa.array(sets.view(np.int64)), pa.array(size.astype(np.int32)),
                      pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.array(keys.view(np.int64)))],
-                    ["document", "line", "set", "keys"],
+                    ["document", "line", "set", "size", "keys"],
                 )
 
     lines = store(
-        map_texts(numbered, describe, "line int, set long, keys array<long>", ["id", "row"])
-        .select("document.*", "line", "set", "keys")
+        map_texts(numbered, describe, "line int, set long, size int, keys array<long>", ["id", "row"])
+        .select("document.*", "line", "set", "size", "keys")
     )
     heads = store(
-        lines.groupBy("set").agg(F.min(F.struct("id", "row", "line")).alias("head"), F.first("keys").alias("keys"))
+        lines.groupBy("set").agg(
+            F.min(F.struct("id", "row", "line")).alias("head"), F.first("size").alias("size"), F.first("keys").alias("keys")
+        )
+    )
+    # Length filter: a set whose neighbours by size are too small and too large has no match.
+    by_size = Window.partitionBy("key").orderBy("size")
+    near = (F.lag("size").over(by_size) >= F.col("size") * similarity - 1e-9) | (
+        F.col("size") >= F.lead("size").over(by_size) * similarity - 1e-9
     )
-    shared = Window.partitionBy("key")
     groups = store(
-        heads.select("set", F.explode("keys").alias("key"))
-        .withColumn("n", F.count("*").over(shared)).where("n > 1").drop("n")
+        heads.select("set", "size", F.posexplode("keys").alias("before", "key")).withColumn("near", near)
+        .where("near").select("set", "key", "before")
     )
     slots = groups.select(F.shiftrightunsigned("set", 64 - _SET_BITS).alias("slot")).distinct().toArrow()
     wanted = np.zeros(1 << _SET_BITS, bool)
@@ -200,37 +214,33 @@ def repeated_lines(documents: DataFrame, carry: list[str] | None = None, id_col:
                 told.update(sets[places].tolist())
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(sets[places].view(np.int64)),
-                     pa.array([shingles[at[i] : at[i + 1]].view(np.int64) for i in places], pa.list_(pa.int64()))],
+                     pa.array([packed_hashes(shingles[at[i] : at[i + 1]]) for i in places], pa.binary())],
                     ["set", "shingles"],
                 )
 
     spelled = (
-        numbered.select("text").mapInArrow(spell_out, "set long, shingles array<long>")
+        numbered.select("text").mapInArrow(spell_out, "set long, shingles binary")
         .groupBy("set").agg(F.first("shingles").alias("shingles"))
     )
     compared = (
         groups.join(heads.select("set", "head"), "set").join(spelled, "set")
-        .repartition("key").sortWithinPartitions("key", "head", "set").select("key", "set", "shingles")
+        .repartition("key").sortWithinPartitions("key", "head", "set").select("key", "set", "before", "shingles")
     )
 
     def match(batches):
+        """Streams through the sets of each shingle; a group may span batches."""
         key, names, sets = None, [], []
-
-        def found():
-            return [names[i] for i in later_matches(sets, key, similarity)]
-
         for batch in batches:
             gone = []
-            for k, name, shingles in zip(batch.column("key").to_pylist(), batch.column("set").to_pylist(), batch.column("shingles").to_pylist()):
+            for k, name, before, shingles in zip(*(c.to_pylist() for c in batch.columns)):
                 if k != key:
-                    if len(sets) > 1:
-                        gone += found()
+                    gone += [names[i] for i in later_matches(sets, similarity)]
                     key, names, sets = k, [], []
                 names.append(name)
-                sets.append(shingles)
+                sets.append((before, unpacked_hashes(shingles)))
             yield pa.RecordBatch.from_arrays([pa.array(gone, pa.int64())], ["set"])
-        if len(sets) > 1:
-            yield pa.RecordBatch.from_arrays([pa.array(found(), pa.int64())], ["set"])
+        gone = [names[i] for i in later_matches(sets, similarity)]
+        yield pa.RecordBatch.from_arrays([pa.array(gone, pa.int64())], ["set"])
 
     matched = compared.mapInArrow(match, "set long").distinct().withColumn("matched", F.lit(True))
     verdicts = store(heads.join(matched, "set", "left").select("set", "head", F.col("matched").isNotNull().alias("matched")))
