@@ -15,6 +15,7 @@ from ledgerloom.llm.decontamination import find_benchmark_text
 from ledgerloom.llm.line_dedup import repeated_lines
 from ledgerloom.llm.packing import pack_documents
 from ledgerloom.llm.quality import rate_quality
+from ledgerloom.llm.secrets import find_secrets
 from ledgerloom.llm.simhash import group_near_copies
 
 
@@ -65,3 +66,18 @@ def repeated_line_removal(spark: SparkSession, folder: str) -> DataFrame:
     return repeated_lines(read(spark, folder, "documents")).select(
         "document.doc_id", "n_lines", F.size("removed").cast("long").alias("n_removed"), "removed"
     )
+
+
+def secret_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """Secrets in every document: counts of the known shapes and the places of all."""
+    def count(kind: str):
+        return F.size(F.filter("spans", lambda s: s.kind == kind)).cast("long").alias(f"n_{kind}")
+
+    def places(spans):
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.stop)), ",")
+
+    base = F.filter("spans", lambda s: s.kind.isin("assign", "access", "hex"))
+    return find_secrets(read(spark, folder, "documents")).select(
+        "document.doc_id", count("assign"), count("access"), count("hex"),
+        F.sha2(places(base).cast("binary"), 256).alias("base_sha256"), places("spans").alias("spans"),
+    )
