@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.llm.decontamination import find_benchmark_text
+from ledgerloom.llm.language_id import identify_language
 from ledgerloom.llm.line_dedup import repeated_lines
 from ledgerloom.llm.packing import pack_documents
 from ledgerloom.llm.quality import rate_quality
@@ -81,3 +82,12 @@ def secret_scan(spark: SparkSession, folder: str) -> DataFrame:
         "document.doc_id", count("assign"), count("access"), count("hex"),
         F.sha2(places(base).cast("binary"), 256).alias("base_sha256"), places("spans").alias("spans"),
     )
+
+
+def language_identification(spark: SparkSession, folder: str) -> DataFrame:
+    """Language of every document, learned from two thirds of the labelled ones."""
+    documents = read(spark, folder, "documents")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1, F.lit(False))
+    return identify_language(documents, documents.where(~held_out)).select(
+        "document.doc_id", held_out.alias("held_out"), F.col("language").alias("lang_pred"), "score"
+    )
