@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerloom.llm.storage import map_texts, store
-from ledgerloom.llm.text import SPACED, buffers, mix, ngram_hashes, slices, word_spans
+from ledgerloom.llm.text import SPACED, buffers, line_starts, mix, ngram_hashes, slices, word_spans
 
 SHINGLE = 5
 _COUNT_BITS = 18
@@ -37,16 +37,10 @@ def line_sets(data: np.ndarray, offsets: np.ndarray, counts: np.ndarray):
     A shingle is its rank by rarity and 40 bits of its hash. A line of fewer words than
     a shingle is one shingle.
     """
-    newlines = np.flatnonzero(data == 10) + 1
-    begins = np.concatenate([newlines, offsets[:-1]])
-    order = np.argsort(begins, kind="stable")
-    begins = begins[order]
-    row = np.cumsum(order >= len(newlines)) - 1
-    number = np.arange(len(begins)) - np.flatnonzero(order >= len(newlines))[row] if len(row) else row
+    begins, row, number = line_starts(data, offsets)
     starts, _, words, _ = word_spans(data, offsets, SPACED)
     edges = np.searchsorted(starts, np.append(begins, len(data)))
     size = np.diff(edges)
-    # Equal starts: the words belong to the last line that begins there.
     used = np.flatnonzero(size)
     row, number, first, size = row[used], number[used], edges[:-1][used], size[used]
 
@@ -165,12 +159,18 @@ def repeated_lines(documents: DataFrame, carry: list[str] | None = None, id_col:
     kind = documents.schema[id_col].dataType.simpleString()
 
     def describe(batches):
+        """Every line with its set; a set's prefix goes with the first line of the task that has it."""
+        told = np.zeros(0, np.uint64)
         for batch in batches:
             for part in slices(batch, "text"):
                 row, line, sets, shingles, at = line_sets(*buffers(part.column("text")), counts.value)
                 size = np.diff(at)
                 # Sets of three or fewer match equal sets only and need no prefix.
-                length = np.where(size > 3, size - needed(size, similarity) + 1, 0)
+                fresh = np.zeros(len(sets), bool)
+                fresh[np.unique(sets, return_index=True)[1]] = True
+                fresh &= ~np.isin(sets, told)
+                told = np.append(told, sets[fresh])
+                length = np.where(fresh & (size > 3), size - needed(size, similarity) + 1, 0)
                 ends = np.append(0, np.cumsum(length))
                 keys = shingles[np.repeat(at[:-1] - ends[:-1], length) + np.arange(ends[-1])]
                 yield pa.RecordBatch.from_arrays(
@@ -184,20 +184,20 @@ def repeated_lines(documents: DataFrame, carry: list[str] | None = None, id_col:
         map_texts(numbered, describe, "line int, set long, size int, keys array<long>", ["id", "row"])
         .select("document.*", "line", "set", "size", "keys")
     )
-    heads = store(
-        lines.groupBy("set").agg(
-            F.min(F.struct("id", "row", "line")).alias("head"), F.first("size").alias("size"), F.first("keys").alias("keys")
-        )
-    )
+    heads = store(lines.groupBy("set").agg(F.min(F.struct("id", "row", "line")).alias("head")))
     # Length filter: a set whose neighbours by size are too small and too large has no match.
-    by_size = Window.partitionBy("key").orderBy("size")
+    by_key = Window.partitionBy("key")
+    by_size = by_key.orderBy("size", "set")
     near = (F.lag("size").over(by_size) >= F.col("size") * similarity - 1e-9) | (
         F.col("size") >= F.lead("size").over(by_size) * similarity - 1e-9
     )
-    groups = store(
-        heads.select("set", "size", F.posexplode("keys").alias("before", "key")).withColumn("near", near)
-        .where("near").select("set", "key", "before")
+    shared = store(
+        lines.where(F.size("keys") > 0).select("set", "size", F.posexplode("keys").alias("before", "key"))
+        .repartition("key").dropDuplicates(["key", "set"]).withColumn("near", near).where("near")
+        .select("set", "key", "before", F.bit_xor(F.xxhash64("set")).over(by_key).alias("members"))
     )
+    # Lines that share a passage share all its shingles; one of them is enough.
+    groups = store(shared.join(shared.groupBy("members").agg(F.min("key").alias("key")), ["members", "key"]).drop("members"))
     slots = groups.select(F.shiftrightunsigned("set", 64 - _SET_BITS).alias("slot")).distinct().toArrow()
     wanted = np.zeros(1 << _SET_BITS, bool)
     wanted[slots.column("slot").to_numpy()] = True

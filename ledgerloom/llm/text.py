@@ -130,3 +130,14 @@ def inside_row(offsets: np.ndarray, n: int) -> np.ndarray:
     total = int(offsets[-1])
     room = np.repeat(offsets[1:], np.diff(offsets)) - np.arange(total)
     return room[: max(total - n + 1, 0)] >= n
+
+
+def line_starts(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """First byte of every line, its row, and its number in the row from 0. Lines with
+    the same first byte are empty but for the last of them."""
+    newlines = np.flatnonzero(data == 10) + 1
+    begins = np.concatenate([newlines, offsets[:-1]])
+    order = np.argsort(begins, kind="stable")
+    opens = order >= len(newlines)
+    row = np.cumsum(opens) - 1
+    return begins[order], row, np.arange(len(row)) - np.flatnonzero(opens)[row]
