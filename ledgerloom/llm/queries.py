@@ -12,12 +12,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.llm.decontamination import find_benchmark_text
+from ledgerloom.llm.domain_scores import score_documents
 from ledgerloom.llm.language_id import identify_language
+from ledgerloom.llm.licenses import find_licenses
 from ledgerloom.llm.line_dedup import repeated_lines
 from ledgerloom.llm.packing import pack_documents
 from ledgerloom.llm.quality import rate_quality
 from ledgerloom.llm.secrets import find_secrets
 from ledgerloom.llm.simhash import group_near_copies
+from ledgerloom.llm.token_counts import count_tokens
 
 
 def read(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -91,3 +94,21 @@ def language_identification(spark: SparkSession, folder: str) -> DataFrame:
     return identify_language(documents, documents.where(~held_out)).select(
         "document.doc_id", held_out.alias("held_out"), F.col("language").alias("lang_pred"), "score"
     )
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Cross-entropy difference of every document between trusted text and the corpus."""
+    return score_documents(read(spark, folder, "documents"), trusted_ids(spark, folder)).select(
+        "document.doc_id", "n_words", "target_loss", "background_loss", "score"
+    )
+
+
+def license_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """License notices in every document."""
+    return find_licenses(read(spark, folder, "documents")).select("document.doc_id", "license", "dice", "matches")
+
+
+def token_count(spark: SparkSession, folder: str) -> DataFrame:
+    """Tokens of every document under a unigram model."""
+    vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    return count_tokens(read(spark, folder, "documents"), vocabulary).select("document.doc_id", "n_tokens")
