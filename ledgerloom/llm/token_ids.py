@@ -38,7 +38,7 @@ class TextEncoder:
     Ids of parts seen before are kept, up to ``max_known`` parts.
     """
 
-    def __init__(self, definition: str, end_id: int = 0, max_known: int = 1_000_000):
+    def __init__(self, definition: str, end_id: int = 0, max_known: int = 500_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
