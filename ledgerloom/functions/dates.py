@@ -50,12 +50,11 @@ def _shape_regex(fmt: str) -> str:
             ch = fmt[i]
             out += "\\" + ch if ch in r".^$*+?()[]{}|\/" else ch
             i += 1
-    return "^" + out + "$"
+    return "^" + out + r"\z"
 
 
 def _try_format(c: Column, fmt: str) -> Column:
-    guard = c.rlike(_shape_regex(fmt)) & ~c.contains("\n")
-    return F.when(guard, F.try_to_date(c, fmt))
+    return F.when(c.rlike(_shape_regex(fmt)), F.try_to_date(c, fmt))
 
 
 def parse_date(c: Column | str, formats: Sequence[str]) -> Column:

@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A decimal number written as text: optional sign, digits, optional fraction.
-DECIMAL_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?$"
+DECIMAL_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?\z"
 
 
 def _col(c: Column | str) -> Column:
@@ -14,12 +14,9 @@ def _col(c: Column | str) -> Column:
 
 
 def is_decimal_text(c: Column | str) -> Column:
-    """True when the text is a decimal number; false for null or anything else.
-
-    The newline check guards against a trailing line break, which ``$`` accepts.
-    """
+    """True when the text is a decimal number; false for null or anything else."""
     c = _col(c)
-    return F.coalesce(c.rlike(DECIMAL_PATTERN) & ~c.contains("\n"), F.lit(False))
+    return F.coalesce(c.rlike(DECIMAL_PATTERN), F.lit(False))
 
 
 def to_whole_number(c: Column | str) -> Column:

@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from ledgerloom.operators.deliveries import deliveries
 from ledgerloom.operators.merge import row_changes, upsert_actions
 from ledgerloom.operators.quality import describe_columns, row_counts, sorted_preview
-from ledgerloom.operators.sizing import broadcast_if_small
 from ledgerloom.plans import customers as cust
 from ledgerloom.plans import orders as ords
 from ledgerloom.plans import pipeline as pipe
@@ -247,7 +246,7 @@ def hot_customer_share(spark: SparkSession, source_dir: str) -> DataFrame:
 def late_order_lines(spark: SparkSession, source_dir: str) -> DataFrame:
     """Lines that arrive in a later month's file than their order month."""
     s = _model(spark, source_dir).all_silver
-    fm = F.to_date(F.regexp_extract("file_name", r"^orders_([0-9]{4}_[0-9]{2})_[0-9]{2}", 1), "yyyy_MM")
+    fm = F.try_to_date(F.regexp_extract("file_name", r"^orders_([0-9]{4}_[0-9]{2})_[0-9]{2}", 1), "yyyy_MM")
     t = s.select(fm.alias("file_month"), F.trunc("order_date", "month").alias("order_month"), "quantity")
     return t.filter(F.col("order_month") < F.col("file_month")).groupBy("file_month", "order_month").agg(
         F.count(F.lit(1)).alias("lines"), F.sum("quantity").cast("bigint").alias("quantity"))
@@ -340,8 +339,8 @@ def entry_division_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
     fact = m.backfill_fact
     div = m.child_products.select("product_code", "division")
     price = m.child_prices.select(F.col("product_code").alias("_pc"), F.col("year").alias("_y"), "price_inr")
-    j = fact.join(broadcast_if_small(div, bound_by=m.t.child_products), "product_code", "left").join(
-        broadcast_if_small(price, bound_by=m.t.child_prices), (F.col("product_code") == F.col("_pc")) & (F.year("date") == F.col("_y")), "left")
+    j = fact.join(div, "product_code", "left").join(
+        price, (F.col("product_code") == F.col("_pc")) & (F.year("date") == F.col("_y")), "left")
     return j.groupBy("division").agg(
         F.sum("sold_quantity").cast("bigint").alias("sold_quantity"),
         F.sum(F.col("sold_quantity") * F.col("price_inr")).cast("bigint").alias("total_amount_inr"))
@@ -398,7 +397,7 @@ def build_dim_customers(spark: SparkSession, source_dir: str) -> DataFrame:
 def load_parent_fact(spark: SparkSession, source_dir: str) -> DataFrame:
     """Load the parent's fact files (each file name once) into the parent fact table."""
     wh, m = _stored(spark, source_dir)
-    pipe.ParentFactLoader(wh)(m.t.parent_fact, 0)
+    pipe.ParentFactLoader(wh).load(m.t.parent_fact)
     return pipe.parent_fact(wh)
 
 
@@ -443,7 +442,7 @@ def increment_orders(spark: SparkSession, source_dir: str) -> DataFrame:
 def gold_fact_orders(spark: SparkSession, source_dir: str) -> DataFrame:
     """Parent fact load, child backfill and increments; the whole gold fact with origin."""
     wh = _run_increments(spark, source_dir)
-    pipe.ParentFactLoader(wh)(SourceTables(spark, source_dir).parent_fact, 0)
+    pipe.ParentFactLoader(wh).load(SourceTables(spark, source_dir).parent_fact)
     return pipe.gold_fact(wh)
 
 

@@ -10,7 +10,6 @@ from ledgerloom.functions.text import compose_label, normalize_space, title_case
 from ledgerloom.operators.merge import upsert_dimension
 from ledgerloom.operators.modeling import fill_from_overrides, with_constants
 from ledgerloom.operators.quality import dedupe_rows, distinct_count_having, groups_with_gaps, one_row_per_key
-from ledgerloom.operators.sizing import broadcast_if_small
 from ledgerloom.plans.products import id_is_valid
 from ledgerloom.plans.rules import CustomerRules
 
@@ -38,7 +37,7 @@ def clean_cities(df: DataFrame, spellings: DataFrame, city_col: str = "city") ->
     The fix-up table is a rule table and is broadcast only after a size check.
     """
     rules, mapped = map_city(spellings)
-    rules = broadcast_if_small(rules, bound_by=[spellings, spellings])
+    rules = rules
     t = df.withColumn(city_col, normalize_space(city_col))
     return t.join(rules, F.col(city_col) == F.col("_spelling"), "left").withColumn(city_col, mapped).drop(
         "_spelling", "_fixed", "_allowed"
@@ -66,9 +65,7 @@ def filled_customers(raw: DataFrame, spellings: DataFrame, overrides: DataFrame,
     """Cleaned customers with null cities filled from the business overrides, before
     identical rows collapse. Columns: ``customer_id``, ``customer_name``, ``city``."""
     base = base_customers(raw, spellings, rules)
-    ov = broadcast_if_small(
-        overrides.select(F.trim("customer_id").alias("customer_id"), "city").dropDuplicates(["customer_id"]),
-        bound_by=overrides)
+    ov = overrides.select(F.trim("customer_id").alias("customer_id"), "city").dropDuplicates(["customer_id"])
     return fill_from_overrides(base, ov, "customer_id", "city")
 
 
@@ -103,7 +100,8 @@ def child_dimension(cleaned: DataFrame, rules: CustomerRules = CustomerRules())
         F.col("customer_id").try_cast("bigint").alias("customer_code"),
         compose_label(["customer_name", "city"], rules.label_separator).alias("customer"),
     )
-    return with_constants(t, rules.constants).select(*DIM_COLUMNS)
+    # Two ids can be one number (a leading zero), so the code itself must be unique.
+    return one_row_per_key(with_constants(t, rules.constants).select(*DIM_COLUMNS), ["customer_code"], "child customers")
 
 
 def build_dim_customers(child: DataFrame, parent: DataFrame) -> DataFrame:

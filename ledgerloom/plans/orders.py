@@ -13,7 +13,7 @@ from ledgerloom.functions.text import strip_weekday
 from ledgerloom.operators.deliveries import first_deliveries
 from ledgerloom.operators.modeling import rollup_monthly
 from ledgerloom.operators.quality import dedupe_rows, failed_checks, mark_invalid
-from ledgerloom.operators.sizing import broadcast_if_small, materialize
+from ledgerloom.sources.warehouse import materialize
 from ledgerloom.plans.products import id_is_valid
 from ledgerloom.plans.rules import OrderRules
 from ledgerloom.sources.landing import ORDER_FILE_COLUMNS
@@ -43,7 +43,7 @@ def first_delivery_lines(bronze: DataFrame) -> DataFrame:
     the order lines are filtered where they are read, without a shuffle; past the
     size bound Spark picks a shuffle join.
     """
-    first = broadcast_if_small(materialize(first_deliveries(bronze)))
+    first = materialize(first_deliveries(bronze))
     return bronze.join(first, ["file_name", "file_modified"], "left_semi")
 
 
@@ -83,7 +83,7 @@ def check_orders(lines: DataFrame, lookup: DataFrame, rules: OrderRules = OrderR
     it is a fixed-size catalogue, broadcast after a size check on ``lookup_bound``
     (the catalogue it derives from) or on the lookup itself.
     """
-    codes = broadcast_if_small(lookup.select(F.col("product_id").alias("_pid"), "product_code"), bound_by=lookup_bound)
+    codes = lookup.select(F.col("product_id").alias("_pid"), "product_code")
     t = _trimmed(lines).withColumn("_date", parse_date(order_date_text(F.col("order_placement_date")), ORDER_DATE_FORMATS))
     t = t.join(codes, F.col("_t_product_id") == F.col("_pid"), "left")
     fc = field_checks(rules)
@@ -144,7 +144,7 @@ def orphan_products(lines: DataFrame, lookup: DataFrame, rules: OrderRules = Ord
                     lookup_bound: DataFrame | None = None) -> DataFrame:
     """Well-formed product ids with no catalogue product, with their lines and files."""
     pid = F.trim(F.col("product_id"))
-    codes = broadcast_if_small(lookup.select(F.col("product_id").alias("_pid")), bound_by=lookup_bound)
+    codes = lookup.select(F.col("product_id").alias("_pid"))
     t = lines.filter(id_is_valid(pid, rules.product_id_pattern)).withColumn("_id", pid)
     orphans = t.join(codes, F.col("_id") == F.col("_pid"), "left_anti")
     return orphans.groupBy(F.col("_id").alias("product_id")).agg(

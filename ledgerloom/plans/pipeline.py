@@ -19,7 +19,6 @@ from pyspark.sql.types import DateType, IntegerType, LongType, StringType, Struc
 from ledgerloom.plans import orders as ords
 from ledgerloom.plans.parent_fact import cast_fact_rows
 from ledgerloom.operators.deliveries import first_deliveries
-from ledgerloom.operators.sizing import broadcast_if_small
 from ledgerloom.plans.rules import OrderRules
 from ledgerloom.sources.tables import schema_drift
 from ledgerloom.sources.warehouse import Warehouse
@@ -117,6 +116,12 @@ class ParentFactLoader:
     def __init__(self, wh: Warehouse):
         self.wh = wh
 
+    def load(self, batch: DataFrame) -> None:
+        """Load a batch that no stream numbers, as the one after the last recorded."""
+        log = self.wh.read("state", "parent_fact_log", PARENT_LOG_SCHEMA)
+        last = log.agg(F.max("batch_id")).first()[0]
+        self(batch, 0 if last is None else last + 1)
+
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         wh = self.wh
         log_path = ("state", "parent_fact_log")
@@ -126,7 +131,6 @@ class ParentFactLoader:
         first = first_deliveries(batch)
         if seen is not None:
             first = first.join(seen, "file_name", "left_anti")
-        first = broadcast_if_small(first)
         rows = batch.join(first, ["file_name", "file_modified"], "left_semi")
         out = cast_fact_rows(rows, keep=("file_name",))
         wh.overwrite_partitions(out, "gold", "fact_orders_parent", ["file_name"])

@@ -11,7 +11,6 @@ from ledgerloom.functions.numbers import clean_amount
 from ledgerloom.operators.merge import upsert_dimension
 from ledgerloom.operators.modeling import latest_per_period, latest_period_rows
 from ledgerloom.operators.quality import dedupe_rows, split_valid
-from ledgerloom.operators.sizing import broadcast_if_small
 from ledgerloom.plans.products import id_is_valid
 from ledgerloom.plans.rules import PRODUCT_ID_PATTERN
 
@@ -30,7 +29,7 @@ def clean_prices(raw: DataFrame, lookup: DataFrame, id_pattern: str = PRODUCT_ID
     deduped = dedupe_rows(raw)
     pid = F.trim(F.col("product_id"))
     month_text = F.replace(F.trim(F.col("month")), F.lit(" "), F.lit(""))
-    codes = broadcast_if_small(lookup.select(F.col("product_id").alias("_pid"), "product_code"), bound_by=lookup_bound)
+    codes = lookup.select(F.col("product_id").alias("_pid"), "product_code")
     t = deduped.select(
         "*",
         pid.alias("_id"),

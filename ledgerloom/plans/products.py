@@ -10,7 +10,6 @@ from ledgerloom.functions.text import normalize_space, split_variant, substitute
 from ledgerloom.functions.numbers import surrogate_key
 from ledgerloom.operators.merge import upsert_dimension
 from ledgerloom.operators.quality import dedupe_rows, one_row_per_key
-from ledgerloom.operators.sizing import broadcast_if_small
 from ledgerloom.plans.rules import ProductRules
 from ledgerloom.sources.warehouse import Warehouse
 
@@ -19,7 +18,7 @@ DIM_COLUMNS = ["product_code", "division", "category", "product", "variant"]
 
 def id_is_valid(c, pattern: str) -> F.Column:
     """True for a trimmed id matching the anchored pattern (null is not valid)."""
-    return F.coalesce(c.rlike(pattern) & ~c.contains("\n"), F.lit(False))
+    return F.coalesce(c.rlike(pattern), F.lit(False))
 
 
 def clean_products(raw: DataFrame, category_divisions: DataFrame,
@@ -50,7 +49,7 @@ def clean_products(raw: DataFrame, category_divisions: DataFrame,
         substitute(title_case("product_name"), rules.spelling_fixes).alias("product"),
         substitute(title_case("raw_category"), rules.spelling_fixes).alias("category"),
     ).drop("raw_category")
-    divisions = broadcast_if_small(category_divisions.select("category", "division"), bound_by=category_divisions)
+    divisions = category_divisions.select("category", "division")
     silver = valid.join(divisions, "category", "left")
     return silver.select("product_name", "product_id", "category", "variant", "product_code", "division", "product"), quarantine
 

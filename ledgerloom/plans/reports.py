@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerloom.operators.ranking import rank_desc_within
-from ledgerloom.operators.sizing import broadcast_if_small, materialize
+from ledgerloom.sources.warehouse import materialize
 
 
 def _revenue(col: str = "total_amount_inr") -> F.Column:
@@ -179,8 +179,7 @@ def product_month_quantity(fact: DataFrame) -> DataFrame:
 
 def revenue_by_origin(fact: DataFrame, prices: DataFrame, bound: list[DataFrame] | None = None) -> DataFrame:
     """Quantity and revenue per month and origin, each row priced by product and year."""
-    p = broadcast_if_small(prices.select(F.col("product_code").alias("_pc"), F.col("year").alias("_y"), "price_inr"),
-                           bound_by=bound)
+    p = prices.select(F.col("product_code").alias("_pc"), F.col("year").alias("_y"), "price_inr")
     j = fact.join(p, (F.col("product_code") == F.col("_pc")) & (F.year("date") == F.col("_y")), "left")
     return j.groupBy("date", "origin").agg(
         F.sum("sold_quantity").cast("bigint").alias("sold_quantity"),
@@ -189,7 +188,7 @@ def revenue_by_origin(fact: DataFrame, prices: DataFrame, bound: list[DataFrame]
 
 def unknown_customer_facts(fact: DataFrame, customers: DataFrame, bound: list[DataFrame] | None = None) -> DataFrame:
     """Fact rows whose customer has no dimension row (a null code never matches)."""
-    dims = broadcast_if_small(customers.select("customer_code"), bound_by=bound)
+    dims = customers.select("customer_code")
     return fact.join(dims, "customer_code", "left_anti").groupBy("origin", "customer_code").agg(
         F.count(F.lit(1)).alias("rows"), F.sum("sold_quantity").cast("bigint").alias("sold_quantity"))
 

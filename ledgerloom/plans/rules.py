@@ -8,11 +8,11 @@ from __future__ import annotations
 from dataclasses import dataclass, field
 
 # An id of exactly eight ASCII digits (a well-formed product id).
-PRODUCT_ID_PATTERN = r"^[0-9]{8}$"
+PRODUCT_ID_PATTERN = r"^[0-9]{8}\z"
 # One or more ASCII digits (a well-formed customer id).
-DIGITS_PATTERN = r"^[0-9]+$"
+DIGITS_PATTERN = r"^[0-9]+\z"
 # Exactly twelve characters, none of them whitespace (a well-formed order id).
-ORDER_ID_PATTERN = r"^\S{12}$"
+ORDER_ID_PATTERN = r"^\S{12}\z"
 
 
 @dataclass(frozen=True)

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from ledgerloom.functions.numbers import line_amount
 from ledgerloom.operators.modeling import join_period_price, star_join
-from ledgerloom.operators.sizing import broadcast_if_small
 
 VIEW_COLUMNS = [
     "date", "product_code", "customer_code", "date_key", "year", "month_name", "month_short_name", "quarter",
@@ -26,11 +25,9 @@ def sales_view(fact: DataFrame, calendar: DataFrame, customers: DataFrame, produ
     parameters."""
     bounds = bounds or {}
     cal = F.broadcast(calendar.withColumnRenamed("month_start_date", "_month"))
-    cust = broadcast_if_small(customers.select("customer_code", "customer", "market", "platform", "channel"),
-                              bound_by=bounds.get("customers"))
-    prod = broadcast_if_small(products.select("product_code", "division", "category", "product", "variant"),
-                              bound_by=bounds.get("products"))
-    price = broadcast_if_small(prices.select("product_code", "year", "price_inr"), bound_by=bounds.get("prices"))
+    cust = customers.select("customer_code", "customer", "market", "platform", "channel")
+    prod = products.select("product_code", "division", "category", "product", "variant")
+    price = prices.select("product_code", "year", "price_inr")
     joined = star_join(fact, [(cal, F.col("date") == F.col("_month"))]).drop("_month")
     joined = star_join(joined, [(cust, "customer_code"), (prod, "product_code")])
     joined = join_period_price(joined.withColumnRenamed("year", "_cal_year"), price).withColumnRenamed("_cal_year", "year")

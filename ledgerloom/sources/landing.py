@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 # Declared columns of a child order file, in file order.
 ORDER_FILE_COLUMNS = ("order_id", "order_placement_date", "customer_id", "product_id", "order_qty")
 
-# A quoted CSV field: a double quote, then non-quotes or doubled quotes, then a quote.
-_QUOTED_FIELD = r'"([^"]|"")*"'
+# A quoted CSV field once its doubled quotes are gone; a quote inside an unquoted field is text.
+_QUOTED_FIELD = r'(^|,)"[^"]*"'
 
 DELIVERY = ["file_name", "file_modified"]
 
@@ -25,7 +25,7 @@ DELIVERY = ["file_name", "file_modified"]
 def field_count(line: Column | str) -> Column:
     """Number of CSV fields in a line: commas outside quoted fields, plus one."""
     line = F.col(line) if isinstance(line, str) else line
-    return F.size(F.split(F.regexp_replace(line, _QUOTED_FIELD, ""), ",", -1))
+    return F.size(F.split(F.regexp_replace(F.replace(line, F.lit('""'), F.lit("")), _QUOTED_FIELD, "$1"), ",", -1))
 
 
 def split_fields(line: Column | str, columns: Sequence[str]) -> Column:

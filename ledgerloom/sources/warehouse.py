@@ -27,6 +27,17 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Store a derived table once and return a scan of it.
+
+    Later plans read the stored rows, whose true size Spark knows when it picks a join,
+    and a lost executor does not force a recomputation.
+    """
+    path = f"{checkpoint_root(df.sparkSession)}/derived-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 class Warehouse:
     """Layer tables under ``root``: ``<root>/<layer>/<table>``."""
 

@@ -13,7 +13,6 @@ from ledgerloom.operators.quality import (
     split_by_pattern, split_valid,
 )
 from ledgerloom.operators.ranking import rank_desc_within
-from ledgerloom.operators.sizing import broadcast_if_small
 
 from tests.conftest import rows_of
 
@@ -113,14 +112,6 @@ def test_sorted_preview_nulls_first(spark):
     assert got == [(None, 1, 1), ("a", 3, 2)]
 
 
-def test_broadcast_only_when_bounded(spark):
-    small = spark.range(10)
-    assert "broadcast" in small.join(broadcast_if_small(small, 100), "id")._jdf.queryExecution().analyzed().toString().lower()
-    big = spark.range(1000)
-    plan = big.join(broadcast_if_small(big, 100), "id")._jdf.queryExecution().analyzed().toString().lower()
-    assert "broadcast" not in plan
-
-
 def test_row_changes_match_null_keys(spark):
     before = spark.createDataFrame([("m1", None, 1), ("m1", "p", 2)], "m string, p string, n int")
     after = spark.createDataFrame([("m1", None, 1), ("m1", "p", 3), ("m2", None, 4)], "m string, p string, n int")
