@@ -14,9 +14,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.operators.deliveries import deliveries
-from ledgerloom.operators.merge import row_changes, upsert_actions
+from ledgerloom.operators.merge import upsert_actions
 from ledgerloom.operators.quality import describe_columns, row_counts, sorted_preview
 from ledgerloom.plans import customers as cust
+from ledgerloom.plans import order_reports as orep
 from ledgerloom.plans import orders as ords
 from ledgerloom.plans import pipeline as pipe
 from ledgerloom.plans import prices as prc
@@ -137,11 +138,6 @@ def price_year_changes(spark: SparkSession, source_dir: str) -> DataFrame:
 
 # Order lines -------------------------------------------------------------------------
 
-def silver_orders_view(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Validated, typed backfill order lines (pure form)."""
-    return _model(spark, source_dir).silver_orders
-
-
 def order_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rejected backfill order lines with all their reasons."""
     return _model(spark, source_dir).order_quarantine
@@ -155,7 +151,7 @@ def marked_order_lines(spark: SparkSession, source_dir: str) -> DataFrame:
 def orphan_order_lines(spark: SparkSession, source_dir: str) -> DataFrame:
     """Well-formed product ids with no catalogue product."""
     m = _model(spark, source_dir)
-    return ords.orphan_products(m.order_lines_deduped, m.product_lookup, lookup_bound=m.t.child_products)
+    return ords.orphan_products(m.order_lines_deduped, m.product_lookup)
 
 
 def date_format_audit(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -200,16 +196,13 @@ def redelivered_files(spark: SparkSession, source_dir: str) -> DataFrame:
 def load_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per order file: deliveries, raw, duplicate, rejected and valid rows."""
     m = _model(spark, source_dir)
-    d = m.t.order_lines.groupBy("file_name").agg(F.count_distinct("file_modified").alias("deliveries"))
-    raw = m.order_lines_first.groupBy("file_name").agg(F.count(F.lit(1)).alias("raw_rows"))
-    dist = m.order_lines_deduped.groupBy("file_name").agg(F.count(F.lit(1)).alias("_distinct"))
-    rej = m.order_quarantine.groupBy("file_name").agg(F.count(F.lit(1)).alias("rejected_rows"))
-    val = m.silver_orders.groupBy("file_name").agg(F.count(F.lit(1)).alias("valid_rows"))
-    j = d.join(raw, "file_name", "left").join(dist, "file_name", "left").join(rej, "file_name", "left").join(val, "file_name", "left")
-    z = lambda c: F.coalesce(F.col(c), F.lit(0)).cast("bigint")
-    return j.select("file_name", "deliveries", z("raw_rows").alias("raw_rows"),
-                    (z("raw_rows") - z("_distinct")).alias("duplicate_rows"), z("rejected_rows").alias("rejected_rows"),
-                    z("valid_rows").alias("valid_rows"))
+    files = deliveries(m.t.order_lines).groupBy("file_name").agg(
+        F.count(F.lit(1)).alias("deliveries"), F.min_by("rows", "file_modified").alias("raw_rows"))
+    checked = m.order_lines_checked.groupBy("file_name").agg(
+        F.count_if(F.size("reasons") > 0).alias("rejected_rows"), F.count_if(F.size("reasons") == 0).alias("valid_rows"))
+    duplicates = F.col("raw_rows") - F.col("rejected_rows") - F.col("valid_rows")
+    return files.join(checked, "file_name").select(
+        "file_name", "deliveries", "raw_rows", duplicates.alias("duplicate_rows"), "rejected_rows", "valid_rows")
 
 
 def stage_row_counts(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -225,22 +218,13 @@ def stage_row_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     return out
 
 
-def backfill_fact_view(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Monthly child fact rows of the backfill (pure form)."""
-    return _model(spark, source_dir).backfill_fact
-
-
 # Increments (pure forms) -------------------------------------------------------------
 
 def hot_customer_share(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Lines, quantity and line share per customer over all silver lines.
-
-    The total is a scalar subquery, evaluated once as its own small job.
-    """
-    s = _model(spark, source_dir).all_silver
-    total = s.agg(F.count(F.lit(1)).alias("n")).scalar()
-    per = s.groupBy("customer_code").agg(F.count(F.lit(1)).alias("lines"), F.sum("quantity").cast("bigint").alias("quantity"))
-    return per.withColumn("line_share", (F.col("lines") / total).cast("double"))
+    """Lines, quantity and line share per customer over all silver lines."""
+    per = _model(spark, source_dir).all_silver.groupBy("customer_code").agg(
+        F.count(F.lit(1)).alias("lines"), F.sum("quantity").cast("bigint").alias("quantity"))
+    return per.withColumn("line_share", (F.col("lines") / per.agg(F.sum("lines")).scalar()).cast("double"))
 
 
 def late_order_lines(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -265,44 +249,60 @@ def order_basket_stats(spark: SparkSession, source_dir: str) -> DataFrame:
 def order_row_changes(spark: SparkSession, source_dir: str) -> DataFrame:
     """Monthly groups the increments inserted or updated."""
     m = _model(spark, source_dir)
-    keys = ["date", "product_code", "customer_code"]
-    ch = row_changes(m.backfill_fact, m.child_fact, keys, "sold_quantity")
-    return ch.select(*keys, "change_type", F.col("before_sold_quantity").alias("before_quantity"),
-                     F.col("after_sold_quantity").alias("after_quantity"))
+    return ords.increment_changes(m.silver_orders, m.increment_silver)
 
 
-# Gold fact and view reports ----------------------------------------------------------
+def inconsistent_orders(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Orders whose lines disagree on customer or order date."""
+    return orep.inconsistent_orders(_model(spark, source_dir).all_silver)
+
+
+def products_bought_together(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Product pairs that share orders, with their lift."""
+    return orep.products_bought_together(_model(spark, source_dir).all_silver)
+
+
+def fact_month_refresh_log(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Months that each landed delivery recomputes, and the fact rows it rewrites."""
+    m = _model(spark, source_dir)
+    return orep.month_refresh_log(m.silver_orders, m.increment_silver, m.landing_log)
 
-def gold_fact_view(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The gold fact with its origin (pure form)."""
-    return _model(spark, source_dir).gold_fact
 
+# Gold fact and view reports ----------------------------------------------------------
 
 def sales_view(spark: SparkSession, source_dir: str) -> DataFrame:
     """The wide reporting view, also published as the SQL view ``sales_view``."""
     return publish_view(_model(spark, source_dir).sales_view, "sales_view")
 
 
-def _view_report(fn):
+def _view_report(fn, *dimensions: str):
+    """A job that runs a report over the sales view with just the dimensions it reads."""
     def job(spark: SparkSession, source_dir: str) -> DataFrame:
-        return fn(_model(spark, source_dir).sales_view)
+        return fn(_model(spark, source_dir).sales_with(*dimensions))
     job.__name__ = fn.__name__
-    job.__doc__ = fn.__doc__ or f"{fn.__name__.replace('_', ' ').capitalize()} over the sales view."
+    job.__doc__ = fn.__doc__
     return job
 
 
-quarterly_sales = _view_report(rep.quarterly_sales)
-category_performance = _view_report(rep.category_performance)
-customer_orders = _view_report(rep.customer_orders)
-division_revenue = _view_report(rep.division_revenue)
-channel_revenue_rollup = _view_report(rep.channel_revenue_rollup)
-monthly_revenue_trend = _view_report(rep.monthly_revenue_trend)
-top_products_per_division = _view_report(rep.top_products_per_division)
-customer_revenue_rank = _view_report(rep.customer_revenue_rank)
-product_revenue_share = _view_report(rep.product_revenue_share)
-quarterly_division_pivot = _view_report(rep.quarterly_division_pivot)
-running_customer_revenue = _view_report(rep.running_customer_revenue)
-unpriced_facts = _view_report(rep.unpriced_facts)
+quarterly_sales = _view_report(rep.quarterly_sales, "calendar", "prices")
+category_performance = _view_report(rep.category_performance, "products", "prices")
+customer_orders = _view_report(rep.customer_orders, "customers", "prices")
+division_revenue = _view_report(rep.division_revenue, "products", "prices")
+channel_revenue_rollup = _view_report(rep.channel_revenue_rollup, "customers", "prices")
+monthly_revenue_trend = _view_report(rep.monthly_revenue_trend, "prices")
+top_products_per_division = _view_report(rep.top_products_per_division, "products", "prices")
+customer_revenue_rank = _view_report(rep.customer_revenue_rank, "customers", "prices")
+customer_revenue_rank_dense = _view_report(rep.customer_revenue_rank_dense, "customers", "prices")
+product_revenue_share = _view_report(rep.product_revenue_share, "products", "prices")
+quarterly_division_pivot = _view_report(rep.quarterly_division_pivot, "calendar", "products", "prices")
+running_customer_revenue = _view_report(rep.running_customer_revenue, "prices")
+unpriced_facts = _view_report(rep.unpriced_facts, "prices")
+
+
+def revenue_change_drivers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Volume and price part of each product's revenue change from 2024 to 2025."""
+    m = _model(spark, source_dir)
+    return rep.revenue_change_drivers(m.gold_fact, m.dim_prices, m.dim_products)
 
 
 def customer_cohorts(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -318,13 +318,13 @@ def product_month_quantity(spark: SparkSession, source_dir: str) -> DataFrame:
 def revenue_by_origin(spark: SparkSession, source_dir: str) -> DataFrame:
     """Monthly quantity and revenue of parent and child sales."""
     m = _model(spark, source_dir)
-    return rep.revenue_by_origin(m.gold_fact, m.dim_prices, m.dim_bounds["prices"])
+    return rep.revenue_by_origin(m.gold_fact, m.dim_prices)
 
 
 def unknown_customer_facts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Fact rows whose customer is missing from the dimension."""
     m = _model(spark, source_dir)
-    return rep.unknown_customer_facts(m.gold_fact, m.dim_customers, m.dim_bounds["customers"])
+    return rep.unknown_customer_facts(m.gold_fact, m.dim_customers)
 
 
 def customers_without_orders(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -358,17 +358,15 @@ def _stored(spark: SparkSession, source_dir: str) -> tuple[Warehouse, StarModel]
     return Warehouse.fresh(spark), _model(spark, source_dir)
 
 
-def _stored_lookup(wh: Warehouse, m: StarModel) -> tuple[DataFrame, DataFrame]:
+def _stored_lookup(wh: Warehouse, m: StarModel) -> DataFrame:
     """Store the valid catalogue products (trimmed ``product_id`` and its
-    ``product_code``) that the order and price loads resolve against, and return the
-    stored lookup and the table that bounds its size.
+    ``product_code``) that the order and price loads resolve against.
 
     Validity depends on the id alone, so the loads need neither the product
     dimension nor its key check.
     """
     silver, _ = prod.clean_products(m.t.child_products, m.t.category_divisions, m.product_rules)
-    lookup = wh.overwrite(prod.product_lookup(silver), "silver", "product_lookup")
-    return lookup, m.t.child_products
+    return wh.overwrite(prod.product_lookup(silver), "silver", "product_lookup")
 
 
 def build_dim_products(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -382,7 +380,7 @@ def build_dim_prices(spark: SparkSession, source_dir: str) -> DataFrame:
     """Clean monthly prices, keep the latest month per product and year, upsert the
     yearly prices; returns the merged price dimension."""
     wh, m = _stored(spark, source_dir)
-    lookup, _ = _stored_lookup(wh, m)
+    lookup = _stored_lookup(wh, m)
     return prc.run_prices(wh, m.t.child_prices, lookup, m.t.parent_prices)["dim"]
 
 
@@ -411,34 +409,49 @@ def stream_parent_fact(spark: SparkSession, source_dir: str) -> DataFrame:
 def silver_orders(spark: SparkSession, source_dir: str) -> DataFrame:
     """Backfill silver: validated, typed order lines stored partitioned by month."""
     wh, m = _stored(spark, source_dir)
-    lookup, bound = _stored_lookup(wh, m)
-    pipe.run_backfill(wh, m.t.order_lines, lookup, bound)
-    s = wh.read("silver", "orders", pipe.SILVER_TABLE_SCHEMA)
-    return s.filter(F.col("batch_id") == pipe.BACKFILL_BATCH).select(*ords.SILVER_COLUMNS)
+    lookup = _stored_lookup(wh, m)
+    pipe.run_backfill(wh, m.t.order_lines, lookup)
+    return pipe.silver_lines(wh).filter(F.col("batch_id") == pipe.BACKFILL_BATCH).select(*ords.SILVER_COLUMNS)
 
 
 def backfill_orders(spark: SparkSession, source_dir: str) -> DataFrame:
     """Backfill the child's monthly fact rows and merge them into the gold fact."""
     wh, m = _stored(spark, source_dir)
-    lookup, bound = _stored_lookup(wh, m)
-    return pipe.run_backfill(wh, m.t.order_lines, lookup, bound)
+    lookup = _stored_lookup(wh, m)
+    return pipe.run_backfill(wh, m.t.order_lines, lookup)
 
 
 def _run_increments(spark: SparkSession, source_dir: str, backfill: bool = True) -> Warehouse:
     wh, m = _stored(spark, source_dir)
-    lookup, bound = _stored_lookup(wh, m)
+    lookup = _stored_lookup(wh, m)
     if backfill:
-        pipe.run_backfill(wh, m.t.order_lines, lookup, bound)
-    lstream.ingest_landing(spark, _table_glob(source_dir, "landing_text"), wh, lookup, bound)
+        pipe.run_backfill(wh, m.t.order_lines, lookup)
+    lstream.ingest_landing(spark, _table_glob(source_dir, "landing_text"), wh, lookup)
     return wh
 
 
 def increment_orders(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Backfill, then apply the landed order files batch by batch; returns the child
-    fact after the last batch."""
+    """Backfill, then apply the landed order files; returns the child fact afterwards."""
     return pipe.child_fact(_run_increments(spark, source_dir))
 
 
+def release_quarantined_orders(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Release order lines quarantined only for a 13-character order id; the fact rows
+    that gain lines."""
+    wh = _run_increments(spark, source_dir)
+    lookup = wh.read("silver", "product_lookup", "product_id string, product_code string")
+    return pipe.release_order_ids(wh, lookup, r"^\S{13}\z")
+
+
+def withdraw_order_files(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Withdraw every order file that was delivered more than once; the fact rows that
+    change."""
+    wh, t = _run_increments(spark, source_dir), SourceTables(spark, source_dir)
+    disputed = [deliveries(lines).groupBy("file_name").count().filter("count > 1").select("file_name")
+                for lines in (t.order_lines, t.landing_text)]
+    return pipe.withdraw_files(wh, disputed[0].unionByName(disputed[1]))
+
+
 def gold_fact_orders(spark: SparkSession, source_dir: str) -> DataFrame:
     """Parent fact load, child backfill and increments; the whole gold fact with origin."""
     wh = _run_increments(spark, source_dir)
@@ -475,7 +488,7 @@ def stream_monthly_quantity(spark: SparkSession, source_dir: str) -> DataFrame:
 def stream_order_rejects(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rejected landed lines per file and reason (a line counts under each reason)."""
     wh = _run_increments(spark, source_dir, backfill=False)
-    r = lstream.order_rejects(wh)
+    r = pipe.order_rejects(wh)
     return r.select("file_name", F.explode("reasons").alias("reason")).groupBy("file_name", "reason").agg(
         F.count(F.lit(1)).alias("lines"))
 
@@ -501,11 +514,9 @@ def approx_quantity_quantiles(spark: SparkSession, source_dir: str) -> DataFrame
 def approx_heavy_customers(spark: SparkSession, source_dir: str, threshold: float = 0.01) -> DataFrame:
     """Customers holding at least ``threshold`` of the silver lines, with their share.
 
-    Per-customer line counts are one partially aggregated group-by (a counter per
-    customer, combined before the shuffle), so the shares are exact and the hot
-    account never gathers its rows in one task; the total is a scalar subquery.
+    Lines are counted per customer before the shuffle, so the shares are exact and the
+    hot account never gathers its rows in one task.
     """
-    s = _model(spark, source_dir).silver_orders
-    total = s.agg(F.count(F.lit(1))).scalar()
-    per = s.groupBy("customer_code").agg((F.count(F.lit(1)) / total).cast("double").alias("approx_share"))
-    return per.filter(F.col("approx_share") >= threshold)
+    per = _model(spark, source_dir).silver_orders.groupBy("customer_code").agg(F.count(F.lit(1)).alias("lines"))
+    share = (F.col("lines") / per.agg(F.sum("lines")).scalar()).cast("double")
+    return per.select("customer_code", share.alias("approx_share")).filter(F.col("approx_share") >= threshold)

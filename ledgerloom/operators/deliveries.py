@@ -17,14 +17,3 @@ def deliveries(df: DataFrame, name: str = "file_name", modified: str = "file_mod
 def first_deliveries(df: DataFrame, name: str = "file_name", modified: str = "file_modified") -> DataFrame:
     """One row per file name: its earliest delivery time."""
     return df.groupBy(name).agg(F.min(modified).alias(modified))
-
-
-def earliest_delivery_rows(df: DataFrame, name: str = "file_name", modified: str = "file_modified") -> DataFrame:
-    """Rows of each file name's earliest delivery; later re-deliveries are skipped.
-
-    The earliest time per name is computed by aggregation (one row per file) and
-    joined back with a semi join, which Spark broadcasts when the file list is small
-    and otherwise shuffles (skewed files are split by adaptive skew handling).
-    """
-    first = first_deliveries(df, name, modified)
-    return df.join(first, [name, modified], "left_semi")

@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerloom.operators.quality import one_row_per_key
+
 
 def _null_safe_equal(cols: Sequence[str], left: str, right: str) -> Column:
     cond = F.lit(True)
@@ -19,10 +21,16 @@ def upsert_dimension(target: DataFrame, source: DataFrame, keys: Sequence[str])
     """Type-1 upsert: source rows replace target rows of the same key, new keys are
     inserted, and target rows without a source row are kept. Nothing is deleted.
 
-    Both sides must hold one row per key (see
-    :func:`ledgerloom.operators.quality.one_row_per_key`). Applying the same source
-    twice gives the same result.
+    A source with a null key, or with two different rows for one key, fails the job
+    that runs the plan. Applying the same source twice gives the same result.
     """
+    source = one_row_per_key(source.select(*target.columns), keys, "upsert source")
+    no_key = F.greatest(*[F.col(k).isNull() for k in keys], F.lit(False))
+    source = source.filter(F.when(no_key, F.raise_error(F.lit("upsert source: a key is null"))).otherwise(F.lit(True)))
+    return _replace_keys(target, source, keys)
+
+
+def _replace_keys(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFrame:
     kept = target.join(source.select(*keys), list(keys), "left_anti").select(*target.columns)
     return kept.unionByName(source.select(*target.columns))
 
@@ -100,4 +108,4 @@ def upsert_fact(target: DataFrame, source: DataFrame, keys: Sequence[str], perio
     """
     if period is not None:
         target = target.join(source.select(period).distinct(), period, "left_semi")
-    return upsert_dimension(target, source, keys)
+    return _replace_keys(target, source, keys)

@@ -32,12 +32,8 @@ def map_city(spellings: DataFrame) -> tuple[DataFrame, F.Column]:
 
 
 def clean_cities(df: DataFrame, spellings: DataFrame, city_col: str = "city") -> DataFrame:
-    """``city`` trimmed and collapsed, then fixed and limited to the allowed cities.
-
-    The fix-up table is a rule table and is broadcast only after a size check.
-    """
+    """``city`` trimmed and collapsed, then fixed and limited to the allowed cities."""
     rules, mapped = map_city(spellings)
-    rules = rules
     t = df.withColumn(city_col, normalize_space(city_col))
     return t.join(rules, F.col(city_col) == F.col("_spelling"), "left").withColumn(city_col, mapped).drop(
         "_spelling", "_fixed", "_allowed"
@@ -65,8 +61,7 @@ def filled_customers(raw: DataFrame, spellings: DataFrame, overrides: DataFrame,
     """Cleaned customers with null cities filled from the business overrides, before
     identical rows collapse. Columns: ``customer_id``, ``customer_name``, ``city``."""
     base = base_customers(raw, spellings, rules)
-    ov = overrides.select(F.trim("customer_id").alias("customer_id"), "city").dropDuplicates(["customer_id"])
-    return fill_from_overrides(base, ov, "customer_id", "city")
+    return fill_from_overrides(base, overrides, "customer_id", "city")
 
 
 def clean_customers(raw: DataFrame, spellings: DataFrame, overrides: DataFrame,

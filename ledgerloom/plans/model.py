@@ -37,7 +37,7 @@ class SourceTables:
         if name.startswith("_"):
             raise AttributeError(name)
         df = read_source(self.spark, self.source_dir, name)
-        # One DataFrame per table: later reads reuse it (and its size check).
+        # One DataFrame per table: later reads reuse it.
         setattr(self, name, df)
         return df
 
@@ -88,8 +88,7 @@ class StarModel:
     # Prices ------------------------------------------------------------------------
     @cached_property
     def _prices(self) -> tuple[DataFrame, DataFrame]:
-        kept, quarantine = prc.clean_prices(self.t.child_prices, self.product_lookup,
-                                            lookup_bound=self.t.child_products)
+        kept, quarantine = prc.clean_prices(self.t.child_prices, self.product_lookup)
         return kept, quarantine
 
     @property
@@ -145,10 +144,13 @@ class StarModel:
     def order_lines_deduped(self) -> DataFrame:
         return dedupe_rows(self.order_lines_first)
 
+    @cached_property
+    def order_lines_checked(self) -> DataFrame:
+        return ords.check_orders(self.order_lines_deduped, self.product_lookup, self.order_rules)
+
     @cached_property
     def _orders(self) -> tuple[DataFrame, DataFrame]:
-        return ords.clean_orders(self.order_lines_deduped, self.product_lookup, self.order_rules,
-                                 lookup_bound=self.t.child_products)
+        return ords.split_checked(self.order_lines_checked)
 
     @property
     def silver_orders(self) -> DataFrame:
@@ -191,8 +193,7 @@ class StarModel:
 
     @cached_property
     def _increments(self) -> tuple[DataFrame, DataFrame]:
-        return ords.clean_orders(self.increment_lines, self.product_lookup, self.order_rules,
-                                 lookup_bound=self.t.child_products)
+        return ords.clean_orders(self.increment_lines, self.product_lookup, self.order_rules)
 
     @property
     def increment_silver(self) -> DataFrame:
@@ -223,16 +224,12 @@ class StarModel:
 
     @cached_property
     def sales_view(self) -> DataFrame:
-        return sales_view(self.gold_fact.drop("origin"), self.dim_date, self.dim_customers, self.dim_products,
-                          self.dim_prices, self.dim_bounds)
-
-    @property
-    def dim_bounds(self) -> dict[str, list[DataFrame]]:
-        """Source tables whose row counts bound each merged dimension (parent rows
-        plus at most one child row per raw extract row)."""
-        return {
-            "customers": [self.t.parent_customers, self.t.child_customers],
-            "products": [self.t.parent_products, self.t.child_products],
-            # One yearly price per product and year at most: bounded by the raw rows.
-            "prices": [self.t.parent_prices, self.t.child_prices],
-        }
+        return self.sales_with("calendar", "customers", "products", "prices")
+
+    def sales_with(self, *dimensions: str) -> DataFrame:
+        """The sales view with the columns of the named ``dimensions`` only
+        (``calendar``, ``customers``, ``products``, ``prices``). Spark keeps a left join
+        whose columns nobody reads, so a report names just the dimensions it uses."""
+        tables = {"calendar": "dim_date", "customers": "dim_customers", "products": "dim_products",
+                  "prices": "dim_prices"}
+        return sales_view(self.gold_fact.drop("origin"), **{d: getattr(self, tables[d]) for d in dimensions})

@@ -610,7 +610,93 @@ pv AS (SELECT DISTINCT v.product_id, v.product_code, d.division, v.category, v.p
 versions AS (SELECT product_id, count(*) AS versions FROM pv GROUP BY product_id HAVING count(*) > 1)
 SELECT pv.*, v.versions FROM pv JOIN versions v USING (product_id)"""
 
+CUSTOMER_REVENUE_RANK_DENSE = CUSTOMER_REVENUE_RANK.replace("rank() OVER", "dense_rank() OVER")
+
+REVENUE_CHANGE_DRIVERS = VIEW_CTE + """,
+units AS (
+  SELECT product_code,
+         CAST(coalesce(sum(sold_quantity) FILTER (year(date) = 2024), 0) AS BIGINT) AS quantity_2024,
+         CAST(coalesce(sum(sold_quantity) FILTER (year(date) = 2025), 0) AS BIGINT) AS quantity_2025
+  FROM gold WHERE year(date) IN (2024, 2025) GROUP BY product_code)
+SELECT u.product_code, d.division, d.product, quantity_2024, quantity_2025,
+       CASE WHEN b.price_inr IS NOT NULL THEN (quantity_2025 - quantity_2024) * a.price_inr END AS volume_effect,
+       (b.price_inr - a.price_inr) * quantity_2025 AS price_effect
+FROM units u LEFT JOIN dim_products d ON d.product_code = u.product_code
+LEFT JOIN dim_prices a ON a.product_code = u.product_code AND a.year = 2024
+LEFT JOIN dim_prices b ON b.product_code = u.product_code AND b.year = 2025"""
+
+INCONSISTENT_ORDERS = GOLD_CTE + """,
+order_dates AS (SELECT DISTINCT order_id, order_date FROM all_silver),
+mirrored AS (
+  SELECT DISTINCT a.order_id FROM order_dates a JOIN order_dates b
+    ON a.order_id = b.order_id AND a.order_date <> b.order_date AND year(a.order_date) = year(b.order_date)
+   AND month(a.order_date) = day(b.order_date) AND day(a.order_date) = month(b.order_date))
+SELECT order_id, count(*) AS lines, count(DISTINCT customer_code) AS customers, count(DISTINCT order_date) AS dates,
+       min(order_date) AS first_date, max(order_date) AS last_date,
+       order_id IN (SELECT order_id FROM mirrored) AS swapped
+FROM all_silver GROUP BY order_id HAVING count(DISTINCT customer_code) > 1 OR count(DISTINCT order_date) > 1"""
+
+PRODUCTS_BOUGHT_TOGETHER = GOLD_CTE + """,
+items AS (SELECT DISTINCT order_id, product_code FROM all_silver),
+item_orders AS (SELECT product_code, count(*) AS n FROM items GROUP BY product_code),
+pairs AS (
+  SELECT a.product_code AS product_a, b.product_code AS product_b, count(*) AS n
+  FROM items a JOIN items b ON a.order_id = b.order_id AND a.product_code < b.product_code GROUP BY ALL)
+SELECT product_a, product_b, p.n AS orders_together, a.n AS orders_a, b.n AS orders_b,
+       CAST(p.n AS DOUBLE) * (SELECT count(DISTINCT order_id) FROM items) / (CAST(a.n AS DOUBLE) * b.n) AS lift
+FROM pairs p JOIN item_orders a ON a.product_code = product_a JOIN item_orders b ON b.product_code = product_b"""
+
+FACT_MONTH_REFRESH_LOG = GOLD_CTE + """,
+steps AS (
+  SELECT file_name, file_modified, row_number() OVER (ORDER BY file_modified, file_name) AS step
+  FROM land_log WHERE status = 'loaded'),
+fact_lines AS (
+  SELECT 0 AS step, CAST(date_trunc('month', order_date) AS DATE) AS month, struct_pack(product_code, customer_code) AS g
+  FROM silver
+  UNION ALL
+  SELECT step, CAST(date_trunc('month', order_date) AS DATE), struct_pack(product_code, customer_code)
+  FROM inc_silver JOIN steps USING (file_name))
+SELECT s.file_name, s.file_modified, l.month, count(*) AS batch_lines, count(DISTINCT l.g) AS touched_rows,
+       (SELECT count(DISTINCT e.g) FROM fact_lines e WHERE e.month = l.month AND e.step <= s.step) AS rewritten_rows
+FROM steps s JOIN fact_lines l USING (step) GROUP BY s.step, s.file_name, s.file_modified, l.month"""
+
+RELEASE_QUARANTINED_ORDERS = GOLD_CTE + """,
+released AS (
+  SELECT CAST(date_trunc('month', odate) AS DATE) AS date, product_code, try_cast(cid AS BIGINT) AS customer_code,
+         try_cast(regexp_extract(qty, '^([+-]?[0-9]+)', 1) AS BIGINT) AS quantity
+  FROM (SELECT odate, product_code, cid, qty, oid, reasons FROM t3
+        UNION ALL SELECT odate, product_code, cid, qty, oid, reasons FROM inc_t3)
+  WHERE reasons = ['order_id'] AND length(oid) = 13 AND NOT regexp_matches(oid, '\\s')),
+gained AS (
+  SELECT date, product_code, customer_code, count(*) AS released_lines, CAST(sum(quantity) AS BIGINT) AS quantity
+  FROM released GROUP BY ALL)
+SELECT g.date, g.product_code, g.customer_code, released_lines, f.sold_quantity AS before_quantity,
+       coalesce(f.sold_quantity, 0) + g.quantity AS after_quantity
+FROM gained g LEFT JOIN child_fact f
+  ON f.date = g.date AND f.product_code = g.product_code AND f.customer_code IS NOT DISTINCT FROM g.customer_code"""
+
+WITHDRAW_ORDER_FILES = GOLD_CTE + """,
+disputed AS (
+  SELECT file_name FROM order_lines GROUP BY file_name HAVING count(DISTINCT file_modified) > 1
+  UNION SELECT file_name FROM landing_text GROUP BY file_name HAVING count(DISTINCT file_modified) > 1),
+corrected AS (
+  SELECT CAST(date_trunc('month', order_date) AS DATE) AS date, product_code, customer_code,
+         CAST(sum(quantity) AS BIGINT) AS sold_quantity
+  FROM all_silver WHERE file_name NOT IN (SELECT file_name FROM disputed) GROUP BY ALL)
+SELECT f.date, f.product_code, f.customer_code, CASE WHEN c.date IS NULL THEN 'delete' ELSE 'update' END AS change_type,
+       f.sold_quantity AS before_quantity, c.sold_quantity AS after_quantity
+FROM child_fact f LEFT JOIN corrected c
+  ON f.date = c.date AND f.product_code = c.product_code AND f.customer_code IS NOT DISTINCT FROM c.customer_code
+WHERE c.date IS NULL OR f.sold_quantity IS DISTINCT FROM c.sold_quantity"""
+
 ORACLE = {
+    "customer_revenue_rank_dense": CUSTOMER_REVENUE_RANK_DENSE,
+    "revenue_change_drivers": REVENUE_CHANGE_DRIVERS,
+    "inconsistent_orders": INCONSISTENT_ORDERS,
+    "products_bought_together": PRODUCTS_BOUGHT_TOGETHER,
+    "fact_month_refresh_log": FACT_MONTH_REFRESH_LOG,
+    "release_quarantined_orders": RELEASE_QUARANTINED_ORDERS,
+    "withdraw_order_files": WITHDRAW_ORDER_FILES,
     "silver_orders": SILVER_ORDERS,
     "order_quarantine": ORDER_QUARANTINE,
     "backfill_orders": BACKFILL_ORDERS,

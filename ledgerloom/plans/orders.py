@@ -39,9 +39,8 @@ def first_delivery_lines(bronze: DataFrame) -> DataFrame:
     """Rows of each file name's earliest delivery.
 
     The per-file earliest time is one row per file. It is computed once and stored
-    in the checkpoint folder (a small table), then broadcast after a size check, so
-    the order lines are filtered where they are read, without a shuffle; past the
-    size bound Spark picks a shuffle join.
+    in the checkpoint folder, so Spark knows its true size: while it is small the
+    order lines are filtered where they are read, without a shuffle.
     """
     first = materialize(first_deliveries(bronze))
     return bronze.join(first, ["file_name", "file_modified"], "left_semi")
@@ -72,16 +71,13 @@ def field_checks(rules: OrderRules = OrderRules()) -> dict[str, F.Column]:
     }
 
 
-def check_orders(lines: DataFrame, lookup: DataFrame, rules: OrderRules = OrderRules(),
-                 lookup_bound: DataFrame | None = None) -> DataFrame:
+def check_orders(lines: DataFrame, lookup: DataFrame, rules: OrderRules = OrderRules()) -> DataFrame:
     """Every deduplicated order line with its trimmed fields, parsed date, product
     code and ``reasons`` (the failed checks, in the order ``order_id``,
     ``product_id``, ``customer_id``, ``order_qty``, ``order_date``,
     ``product_unknown``; empty for a valid line).
 
-    ``lookup`` holds the valid catalogue products (``product_id``, ``product_code``);
-    it is a fixed-size catalogue, broadcast after a size check on ``lookup_bound``
-    (the catalogue it derives from) or on the lookup itself.
+    ``lookup`` holds the valid catalogue products (``product_id``, ``product_code``).
     """
     codes = lookup.select(F.col("product_id").alias("_pid"), "product_code")
     t = _trimmed(lines).withColumn("_date", parse_date(order_date_text(F.col("order_placement_date")), ORDER_DATE_FORMATS))
@@ -116,11 +112,11 @@ def split_checked(checked: DataFrame) -> tuple[DataFrame, DataFrame]:
     return silver, quarantine
 
 
-def clean_orders(lines: DataFrame, lookup: DataFrame, rules: OrderRules = OrderRules(),
-                 lookup_bound: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
+def clean_orders(lines: DataFrame, lookup: DataFrame,
+                 rules: OrderRules = OrderRules()) -> tuple[DataFrame, DataFrame]:
     """(silver lines, quarantine) from deduplicated order lines; see
     :func:`check_orders` and :func:`split_checked`."""
-    return split_checked(check_orders(lines, lookup, rules, lookup_bound))
+    return split_checked(check_orders(lines, lookup, rules))
 
 
 def marked_lines(lines: DataFrame, rules: OrderRules = OrderRules(), sentinel: str = "INVALID") -> DataFrame:
@@ -140,8 +136,7 @@ def date_formats(lines: DataFrame) -> DataFrame:
     return lines.groupBy(fmt.alias("format")).agg(F.count(F.lit(1)).alias("lines"))
 
 
-def orphan_products(lines: DataFrame, lookup: DataFrame, rules: OrderRules = OrderRules(),
-                    lookup_bound: DataFrame | None = None) -> DataFrame:
+def orphan_products(lines: DataFrame, lookup: DataFrame, rules: OrderRules = OrderRules()) -> DataFrame:
     """Well-formed product ids with no catalogue product, with their lines and files."""
     pid = F.trim(F.col("product_id"))
     codes = lookup.select(F.col("product_id").alias("_pid"))
@@ -157,5 +152,21 @@ def monthly_fact(silver: DataFrame) -> DataFrame:
     return rollup_monthly(silver, "order_date", ["product_code", "customer_code"], "quantity").select(*FACT_COLUMNS)
 
 
+def increment_changes(before: DataFrame, added: DataFrame) -> DataFrame:
+    """Monthly groups that the ``added`` silver lines insert or change, with the
+    quantity before and after. One pass over all lines: both quantities are
+    conditional sums of the same aggregate."""
+    new = F.col("_added")
+    lines = before.withColumn("_added", F.lit(False)).unionByName(added.withColumn("_added", F.lit(True)))
+    groups = lines.groupBy(month_start("order_date").alias("date"), "product_code", "customer_code").agg(
+        F.count_if(~new).alias("_lines_before"),
+        F.sum(F.when(~new, F.col("quantity"))).cast("bigint").alias("before_quantity"),
+        F.sum("quantity").cast("bigint").alias("after_quantity"))
+    change = F.when(F.col("_lines_before") == 0, F.lit("insert")).when(
+        ~F.col("before_quantity").eqNullSafe(F.col("after_quantity")), F.lit("update"))
+    return groups.select("date", "product_code", "customer_code", change.alias("change_type"), "before_quantity",
+                         "after_quantity").filter(F.col("change_type").isNotNull())
+
+
 def with_order_month(silver: DataFrame) -> DataFrame:
     return silver.withColumn("order_month", month_start("order_date"))

@@ -1,29 +1,32 @@
 """The stored pipeline: bronze, silver, quarantine and gold tables in a warehouse.
 
-* Order lines go to silver partitioned by ``order_month`` and ``batch_id`` (the
-  backfill is batch ``-1``); every write is a dynamic partition overwrite, so a
-  retried batch replaces exactly what it wrote.
+* Order lines go to silver partitioned by ``batch_id`` and ``order_month`` (the
+  backfill is batch ``-1``); a batch that runs again replaces all that it wrote.
 * The child fact is partitioned by month and recomputed from all silver lines of
   the months a batch touches, so late lines land in their own month and nothing is
-  double-counted. The parent's fact lives in its own table, partitioned by source
-  file, and is never rewritten by child loads.
+  double-counted. The parent's fact lives in its own table and is never rewritten by
+  child loads.
+* Lines are never taken out of stored batches. Withdrawn files and released order ids
+  are recorded as state, which every read of silver and quarantine applies, so a
+  correction that is cut off can simply run again.
 """
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, IntegerType, LongType, StringType, StructField, StructType, TimestampType
+from pyspark.sql.types import ArrayType, DateType, IntegerType, LongType, StringType, StructField, StructType, TimestampType
 
 from ledgerloom.plans import orders as ords
 from ledgerloom.plans.parent_fact import cast_fact_rows
 from ledgerloom.operators.deliveries import first_deliveries
 from ledgerloom.plans.rules import OrderRules
-from ledgerloom.sources.tables import schema_drift
-from ledgerloom.sources.warehouse import Warehouse
+from ledgerloom.operators.merge import row_changes
+from ledgerloom.sources.tables import overwrite_table, schema_drift
+from ledgerloom.sources.warehouse import Warehouse, materialize
 
 BACKFILL_BATCH = -1
+RELEASED_BATCH = -2
 
 SILVER_TABLE_SCHEMA = StructType(ords.SILVER_SCHEMA.fields + [
     StructField("order_month", DateType()), StructField("batch_id", IntegerType())])
@@ -36,29 +39,51 @@ PRODUCT_MONTH_SCHEMA = StructType([
     StructField("date", DateType()), StructField("product_code", StringType()),
     StructField("sold_quantity", LongType()), StructField("lines", LongType())])
 
+REJECT_SCHEMA = StructType(
+    [StructField(c, StringType()) for c in ords.TEXT_FIELDS]
+    + [StructField("file_name", StringType()), StructField("reasons", ArrayType(StringType())),
+       StructField("batch_id", IntegerType())])
 
 
 def write_silver(wh: Warehouse, silver: DataFrame, rejects: DataFrame, batch_id: int) -> None:
-    """Append a batch's silver lines and rejects (idempotent per batch id)."""
+    """Store a batch's silver lines and rejects, replacing what the batch stored before."""
     drift = schema_drift(silver.schema, ords.SILVER_SCHEMA)
     if drift:
         raise ValueError("refusing silver batch: " + "; ".join(drift))
-    b = F.lit(batch_id).cast("int")
-    wh.overwrite_partitions(ords.with_order_month(silver).withColumn("batch_id", b), "silver", "orders",
-                            ["order_month", "batch_id"])
-    wh.overwrite_partitions(rejects.withColumn("batch_id", b), "quarantine", "orders", ["batch_id"])
+    wh.overwrite_batch(ords.with_order_month(silver), "silver", "orders", batch_id, ["order_month"])
+    wh.overwrite_batch(rejects, "quarantine", "orders", batch_id)
 
 
 def write_checked(wh: Warehouse, checked: DataFrame, batch_id: int) -> None:
-    """Write checked order lines to silver and quarantine. The checked lines are
-    persisted for the two writes, so the dedup, parsing and lookup run once; a lost
-    cached block is recomputed from the stored bronze rows."""
-    checked = checked.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        silver, rejects = ords.split_checked(checked)
-        write_silver(wh, silver, rejects, batch_id)
-    finally:
-        checked.unpersist()
+    """Write checked order lines to silver and quarantine. They are staged once, so
+    the dedup, parsing and lookup do not run again for the second write."""
+    silver, rejects = ords.split_checked(wh.overwrite(checked, "staging", "checked_orders"))
+    write_silver(wh, silver, rejects, batch_id)
+
+
+def _without_withdrawn(wh: Warehouse, lines: DataFrame) -> DataFrame:
+    if not wh.exists("state", "withdrawn_files"):
+        return lines
+    return lines.join(wh.read("state", "withdrawn_files", "file_name string"), "file_name", "left_anti")
+
+
+def silver_lines(wh: Warehouse) -> DataFrame:
+    """Silver order lines of all batches, without those of withdrawn files."""
+    return _without_withdrawn(wh, wh.read("silver", "orders", SILVER_TABLE_SCHEMA))
+
+
+def order_rejects(wh: Warehouse) -> DataFrame:
+    """Quarantined order lines, without released lines and those of withdrawn files."""
+    rejects = _without_withdrawn(wh, wh.read("quarantine", "orders", REJECT_SCHEMA))
+    if not wh.exists("state", "released_order_ids"):
+        return rejects
+    pattern = wh.read("state", "released_order_ids", "pattern string").first()[0]
+    return rejects.filter(~_only_id_fails(pattern))
+
+
+def _only_id_fails(pattern: str) -> F.Column:
+    """The order id is all that a rejected line fails on, and it matches ``pattern``."""
+    return (F.col("reasons") == F.array(F.lit("order_id"))) & F.coalesce(F.trim("order_id").rlike(pattern), F.lit(False))
 
 
 def batch_months(wh: Warehouse, batch_id: int) -> list:
@@ -67,36 +92,83 @@ def batch_months(wh: Warehouse, batch_id: int) -> list:
     return [r[0] for r in s.select("order_month").distinct().collect()]
 
 
-def refresh_months(wh: Warehouse, months: list) -> None:
+def refresh_months(wh: Warehouse, months: list | None = None) -> None:
     """Recompute the child fact and the product-month quantities of ``months`` from
-    all silver lines of those months (partition-pruned reads), replacing those
-    months only."""
-    if not months:
-        return
-    silver = wh.read("silver", "orders", SILVER_TABLE_SCHEMA).filter(F.col("order_month").isin(months))
-    fact = ords.monthly_fact(silver)
-    wh.overwrite_partitions(fact, "gold", "fact_orders_child", ["date"])
-    pm = silver.groupBy(F.col("order_month").alias("date"), "product_code").agg(
+    all silver lines of those months (partition-pruned reads), replacing those months
+    only. Without ``months`` both tables are rewritten whole, so months left without
+    lines drop out."""
+    silver = silver_lines(wh)
+    if months is not None:
+        if not months:
+            return
+        silver = silver.filter(F.col("order_month").isin(months))
+    products = silver.groupBy(F.col("order_month").alias("date"), "product_code").agg(
         F.sum("quantity").cast("bigint").alias("sold_quantity"), F.count(F.lit(1)).alias("lines"))
-    wh.overwrite_partitions(pm, "gold", "product_month_child", ["date"])
+    for rows, table in ((ords.monthly_fact(silver), "fact_orders_child"), (products, "product_month_child")):
+        if months is None:
+            overwrite_table(rows, wh.path("gold", table), ["date"])
+        else:
+            wh.overwrite_partitions(rows, "gold", table, ["date"])
+
+
+def release_order_ids(wh: Warehouse, lookup: DataFrame, pattern: str) -> DataFrame:
+    """Accept quarantined lines whose only fault is an order id that matches
+    ``pattern``: they join the silver lines as one batch, and their months are
+    recomputed. Releasing again stores the same batch.
+
+    Returns the fact rows that gain a line: ``released_lines`` and the quantity before
+    and after.
+    """
+    before = materialize(child_fact(wh))
+    rejects = _without_withdrawn(wh, wh.read("quarantine", "orders", REJECT_SCHEMA))
+    accepted = rejects.filter(_only_id_fails(pattern)).drop("reasons", "batch_id")
+    silver, _ = ords.split_checked(ords.check_orders(accepted, lookup, OrderRules(order_id_pattern=pattern)))
+    wh.overwrite_batch(ords.with_order_month(silver), "silver", "orders", RELEASED_BATCH, ["order_month"])
+    refresh_months(wh, batch_months(wh, RELEASED_BATCH))
+    wh.overwrite(wh.spark.range(1).select(F.lit(pattern).alias("pattern")), "state", "released_order_ids")
+
+    row = F.struct("date", "product_code", "customer_code").alias("_row")
+    released = silver_lines(wh).filter(F.col("batch_id") == RELEASED_BATCH).withColumnRenamed("order_month", "date")
+    gained = released.groupBy(row).agg(F.count(F.lit(1)).alias("released_lines"))
+    old = before.select(row, F.col("sold_quantity").alias("before_quantity"))
+    new = child_fact(wh).select(row, F.col("sold_quantity").alias("after_quantity"))
+    return gained.join(old, "_row", "left").join(new, "_row", "left").select(
+        "_row.*", "released_lines", "before_quantity", "after_quantity")
+
+
+def withdraw_files(wh: Warehouse, files: DataFrame) -> DataFrame:
+    """Take the lines of the named files (``file_name``) out of silver and quarantine
+    and correct the child fact, as if the files had never arrived. Bronze stays.
+
+    Returns the fact rows that changed, with the quantity before and after.
+    """
+    before = materialize(child_fact(wh))
+    names = files.select("file_name")
+    if wh.exists("state", "withdrawn_files"):
+        names = names.unionByName(wh.read("state", "withdrawn_files", "file_name string"))
+    wh.overwrite(materialize(names.distinct()), "state", "withdrawn_files")
+    refresh_months(wh)
+    changes = row_changes(before, child_fact(wh), ["date", "product_code", "customer_code"], "sold_quantity")
+    return changes.withColumnsRenamed({"before_sold_quantity": "before_quantity", "after_sold_quantity": "after_quantity"})
 
 
 def child_fact(wh: Warehouse) -> DataFrame:
     return wh.read("gold", "fact_orders_child", FACT_SCHEMA).select(*ords.FACT_COLUMNS)
 
 
-def run_backfill(wh: Warehouse, order_lines: DataFrame, lookup: DataFrame, lookup_bound: DataFrame | None = None,
+def run_backfill(wh: Warehouse, order_lines: DataFrame, lookup: DataFrame,
                  rules: OrderRules = OrderRules()) -> DataFrame:
     """Backfill the child's order history: bronze with lineage, silver, quarantine,
-    the child monthly gold table, then the months merged into the child fact.
+    the child monthly gold table, then the child fact over all silver lines.
 
-    Returns the backfill's monthly rows. A rerun rewrites the same partitions.
+    Returns the backfill's monthly rows. A rerun replaces all that an earlier run
+    stored, so it gives the same tables as a first run on its input.
     """
     bronze = wh.overwrite(order_lines, "bronze", "order_lines")
-    write_checked(wh, ords.check_orders(ords.deduplicated_lines(bronze), lookup, rules, lookup_bound), BACKFILL_BATCH)
-    backfill = wh.read("silver", "orders", SILVER_TABLE_SCHEMA).filter(F.col("batch_id") == BACKFILL_BATCH)
+    write_checked(wh, ords.check_orders(ords.deduplicated_lines(bronze), lookup, rules), BACKFILL_BATCH)
+    backfill = silver_lines(wh).filter(F.col("batch_id") == BACKFILL_BATCH)
     monthly = wh.overwrite(ords.monthly_fact(backfill), "gold", "child_monthly_backfill")
-    refresh_months(wh, batch_months(wh, BACKFILL_BATCH))
+    refresh_months(wh)
     return monthly
 
 
@@ -109,8 +181,9 @@ class ParentFactLoader:
     """Load parent fact deliveries; each file name once.
 
     Usable as a ``foreachBatch`` handler: a batch's earliest delivery of each file
-    name not loaded before is cast and written to its own file partition (so a retry
-    rewrites the same partition), then recorded in the load log.
+    name that no other batch loaded is cast and stored as the batch's rows by month
+    (so a retry rewrites the same rows), then recorded in the load log. Streamed
+    batches are numbered from 0 up, others from -1 down.
     """
 
     def __init__(self, wh: Warehouse):
@@ -118,28 +191,21 @@ class ParentFactLoader:
 
     def load(self, batch: DataFrame) -> None:
         """Load a batch that no stream numbers, as the one after the last recorded."""
-        log = self.wh.read("state", "parent_fact_log", PARENT_LOG_SCHEMA)
-        last = log.agg(F.max("batch_id")).first()[0]
-        self(batch, 0 if last is None else last + 1)
+        lowest = self.wh.read("state", "parent_fact_log", PARENT_LOG_SCHEMA).agg(F.min("batch_id")).first()[0]
+        self(batch, min(lowest or 0, 0) - 1)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        wh = self.wh
-        log_path = ("state", "parent_fact_log")
-        seen = None
-        if wh.exists(*log_path):
-            seen = wh.read(*log_path, PARENT_LOG_SCHEMA).filter(F.col("batch_id") < batch_id).select("file_name").distinct()
-        first = first_deliveries(batch)
-        if seen is not None:
-            first = first.join(seen, "file_name", "left_anti")
+        log = self.wh.read("state", "parent_fact_log", PARENT_LOG_SCHEMA)
+        loaded = log.filter(F.col("batch_id") != batch_id).select("file_name")
+        first = materialize(first_deliveries(batch).join(loaded, "file_name", "left_anti"))
         rows = batch.join(first, ["file_name", "file_modified"], "left_semi")
-        out = cast_fact_rows(rows, keep=("file_name",))
-        wh.overwrite_partitions(out, "gold", "fact_orders_parent", ["file_name"])
-        wh.overwrite_partitions(first.withColumn("batch_id", F.lit(batch_id).cast("int")), *log_path, ["batch_id"])
+        self.wh.overwrite_batch(cast_fact_rows(rows), "gold", "fact_orders_parent", batch_id, ["date"])
+        self.wh.overwrite_batch(first, "state", "parent_fact_log", batch_id)
 
 
 def parent_fact(wh: Warehouse) -> DataFrame:
     return wh.read("gold", "fact_orders_parent", StructType(FACT_SCHEMA.fields + [
-        StructField("file_name", StringType())])).select(*ords.FACT_COLUMNS)
+        StructField("batch_id", IntegerType())])).select(*ords.FACT_COLUMNS)
 
 
 def gold_fact(wh: Warehouse) -> DataFrame:

@@ -18,13 +18,12 @@ DIM_COLUMNS = ["product_code", "price_inr", "year"]
 
 
 def clean_prices(raw: DataFrame, lookup: DataFrame, id_pattern: str = PRODUCT_ID_PATTERN,
-                 unknown_price: int | None = 0, lookup_bound: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
+                 unknown_price: int | None = 0) -> tuple[DataFrame, DataFrame]:
     """(kept monthly prices, quarantine).
 
     Kept columns: ``product_code``, ``product_id``, ``month`` (date), ``price_inr``.
     The quarantine keeps the original three fields and ``reasons`` in the order
-    ``product_id``, ``month``, ``product_unknown``. ``lookup_bound`` is the table the
-    lookup derives from (its row count bounds the lookup for the broadcast check).
+    ``product_id``, ``month``, ``product_unknown``.
     """
     deduped = dedupe_rows(raw)
     pid = F.trim(F.col("product_id"))

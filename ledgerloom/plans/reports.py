@@ -91,8 +91,9 @@ def top_products_per_division(view: DataFrame, k: int = 5) -> DataFrame:
     return ranked.filter(F.col("rank") <= k).select("division", F.col("rank").cast("int"), "product_code", "product", "revenue")
 
 
-def customer_revenue_rank(view: DataFrame) -> DataFrame:
-    """Customers ranked by revenue within their market; ties share a rank.
+def customer_revenue_rank(view: DataFrame, dense: bool = False) -> DataFrame:
+    """Customers ranked by revenue within their market; ties share a rank. With
+    ``dense`` the next lower revenue has the next number, without a gap.
 
     One market holds every acquired customer, so the rank is computed by
     :func:`ledgerloom.operators.ranking.rank_desc_within`, which never sorts a
@@ -105,16 +106,21 @@ def customer_revenue_rank(view: DataFrame) -> DataFrame:
     )
     # The ranking reads its input three times: store the per-customer revenue (one
     # row per customer) once in the checkpoint folder instead of re-deriving the view.
-    ranked = rank_desc_within(materialize(rev), ["market"], "revenue")
-    return ranked.select("customer_code", "market", "customer", "revenue", F.col("rank").cast("int"))
+    ranked = rank_desc_within(materialize(rev), ["market"], "revenue", dense=dense)
+    return ranked.select("customer_code", "market", "customer", "revenue", "rank")
+
+
+def customer_revenue_rank_dense(view: DataFrame) -> DataFrame:
+    """Customers ranked by revenue within their market, without gaps after ties."""
+    return customer_revenue_rank(view, dense=True)
 
 
 def product_revenue_share(view: DataFrame) -> DataFrame:
     """Each product's share of its division's revenue (division totals are one row
-    per division, joined back by broadcast)."""
+    per division)."""
     rev = product_revenue(view).select("division", "product_code", "revenue")
     totals = rev.groupBy("division").agg(F.sum("revenue").alias("_total"))
-    j = rev.join(F.broadcast(totals), rev["division"].eqNullSafe(totals["division"])).drop(totals["division"])
+    j = rev.join(totals, rev["division"].eqNullSafe(totals["division"])).drop(totals["division"])
     share = F.when(F.col("_total") != 0, F.col("revenue") / F.col("_total"))
     return j.select("division", "product_code", "revenue", share.cast("double").alias("share"))
 
@@ -177,7 +183,7 @@ def product_month_quantity(fact: DataFrame) -> DataFrame:
         F.count_distinct("customer_code").alias("customers"))
 
 
-def revenue_by_origin(fact: DataFrame, prices: DataFrame, bound: list[DataFrame] | None = None) -> DataFrame:
+def revenue_by_origin(fact: DataFrame, prices: DataFrame) -> DataFrame:
     """Quantity and revenue per month and origin, each row priced by product and year."""
     p = prices.select(F.col("product_code").alias("_pc"), F.col("year").alias("_y"), "price_inr")
     j = fact.join(p, (F.col("product_code") == F.col("_pc")) & (F.year("date") == F.col("_y")), "left")
@@ -186,7 +192,7 @@ def revenue_by_origin(fact: DataFrame, prices: DataFrame, bound: list[DataFrame]
         F.sum(F.col("sold_quantity") * F.col("price_inr")).cast("bigint").alias("revenue"))
 
 
-def unknown_customer_facts(fact: DataFrame, customers: DataFrame, bound: list[DataFrame] | None = None) -> DataFrame:
+def unknown_customer_facts(fact: DataFrame, customers: DataFrame) -> DataFrame:
     """Fact rows whose customer has no dimension row (a null code never matches)."""
     dims = customers.select("customer_code")
     return fact.join(dims, "customer_code", "left_anti").groupBy("origin", "customer_code").agg(
@@ -199,6 +205,34 @@ def customers_without_orders(customers: DataFrame, fact: DataFrame) -> DataFrame
     return customers.join(buyers, "customer_code", "left_anti").select("customer_code", "customer", "channel")
 
 
+def revenue_change_drivers(fact: DataFrame, prices: DataFrame, products: DataFrame, before: int = 2024,
+                           after: int = 2025) -> DataFrame:
+    """Each product's revenue change between two years, split into what more or fewer
+    units brought at the old price and what the new price brought on the new units.
+
+    Both effects are null when either year has no price; together they are the whole
+    change of revenue.
+    """
+    def units(year: int) -> F.Column:
+        return F.coalesce(F.sum(F.when(F.year("date") == year, F.col("sold_quantity"))), F.lit(0)).cast("bigint")
+
+    def price(year: int) -> F.Column:
+        return F.max(F.when(F.col("year") == year, F.col("price_inr")))
+
+    sold = fact.filter(F.year("date").isin(before, after)).groupBy("product_code").agg(
+        units(before).alias("_units_before"), units(after).alias("_units_after"))
+    yearly = prices.groupBy("product_code").agg(price(before).alias("_price_before"), price(after).alias("_price_after"))
+    j = sold.join(yearly, "product_code", "left").join(
+        products.select("product_code", "division", "product"), "product_code", "left")
+    priced = F.col("_price_before").isNotNull() & F.col("_price_after").isNotNull()
+    volume = (F.col("_units_after") - F.col("_units_before")) * F.col("_price_before")
+    rate = (F.col("_price_after") - F.col("_price_before")) * F.col("_units_after")
+    return j.select(
+        "product_code", "division", "product", F.col("_units_before").alias(f"quantity_{before}"),
+        F.col("_units_after").alias(f"quantity_{after}"), F.when(priced, volume).cast("bigint").alias("volume_effect"),
+        F.when(priced, rate).cast("bigint").alias("price_effect"))
+
+
 def price_year_changes(prices: DataFrame) -> DataFrame:
     """Products with both a 2024 and a 2025 price and the relative change."""
     p = prices.groupBy("product_code").pivot("year", [2024, 2025]).agg(F.max("price_inr"))

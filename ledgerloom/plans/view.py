@@ -16,19 +16,23 @@ VIEW_COLUMNS = [
 ]
 
 
-def sales_view(fact: DataFrame, calendar: DataFrame, customers: DataFrame, products: DataFrame,
-               prices: DataFrame, bounds: dict[str, list[DataFrame]] | None = None) -> DataFrame:
-    """Left-join the four dimensions to the fact; no fact row is lost or repeated
-    (each dimension holds one row per key). Dimensions are broadcast only after a
-    size check (on the source tables named in ``bounds`` under ``customers``,
-    ``products`` and ``prices`` when given); the calendar is bounded by its
-    parameters."""
-    bounds = bounds or {}
-    cal = F.broadcast(calendar.withColumnRenamed("month_start_date", "_month"))
-    cust = customers.select("customer_code", "customer", "market", "platform", "channel")
-    prod = products.select("product_code", "division", "category", "product", "variant")
-    price = prices.select("product_code", "year", "price_inr")
-    joined = star_join(fact, [(cal, F.col("date") == F.col("_month"))]).drop("_month")
-    joined = star_join(joined, [(cust, "customer_code"), (prod, "product_code")])
-    joined = join_period_price(joined.withColumnRenamed("year", "_cal_year"), price).withColumnRenamed("_cal_year", "year")
-    return joined.withColumn("total_amount_inr", line_amount("sold_quantity", "price_inr")).select(*VIEW_COLUMNS)
+def sales_view(fact: DataFrame, calendar: DataFrame | None = None, customers: DataFrame | None = None,
+               products: DataFrame | None = None, prices: DataFrame | None = None) -> DataFrame:
+    """Left-join the given dimensions to the fact; no fact row is lost or repeated
+    (each dimension holds one row per key). The columns of a dimension that is not
+    given are left out. Only the calendar, bounded by its parameters, is always
+    broadcast."""
+    joined = fact
+    if calendar is not None:
+        months = F.broadcast(calendar.withColumnRenamed("month_start_date", "_month"))
+        joined = star_join(joined, [(months, F.col("date") == F.col("_month"))]).drop("_month")
+    if customers is not None:
+        attributes = customers.select("customer_code", "customer", "market", "platform", "channel")
+        joined = star_join(joined, [(attributes, "customer_code")])
+    if products is not None:
+        attributes = products.select("product_code", "division", "category", "product", "variant")
+        joined = star_join(joined, [(attributes, "product_code")])
+    if prices is not None:
+        joined = join_period_price(joined, prices)
+        joined = joined.withColumn("total_amount_inr", line_amount("sold_quantity", "price_inr"))
+    return joined.select(*[c for c in VIEW_COLUMNS if c in joined.columns])

@@ -84,18 +84,27 @@ def split_malformed(spark: SparkSession, path: str, schema: StructType, corrupt_
 
 def overwrite_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
     """Replace a table's contents. The source must not read the same path."""
-    w = df.write.mode("overwrite")
+    if partition_by:
+        df = _gathered(df, partition_by)
+    w = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
     if partition_by:
         w = w.partitionBy(*partition_by)
     w.parquet(path)
 
 
+def _gathered(df: DataFrame, partition_by: list[str]) -> DataFrame:
+    """Rows of one table partition brought together in tasks of an even size, so the
+    number of files grows with the data and not with the number of tasks."""
+    return df.hint("rebalance", *[F.col(c) for c in partition_by])
+
+
 def overwrite_partitions(df: DataFrame, path: str, partition_by: list[str]) -> None:
     """Replace only the partitions present in ``df`` (dynamic partition overwrite).
 
     Re-running the same write gives the same table, which makes batch retries safe.
     """
-    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by).parquet(path)
+    w = _gathered(df, partition_by).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    w.partitionBy(*partition_by).parquet(path)
 
 
 def schema_drift(actual: StructType, declared: StructType) -> list[str]:

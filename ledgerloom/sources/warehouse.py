@@ -78,6 +78,12 @@ class Warehouse:
     def overwrite_partitions(self, df: DataFrame, layer: str, table: str, partition_by: list[str]) -> None:
         overwrite_partitions(df, self.path(layer, table), partition_by)
 
+    def overwrite_batch(self, df: DataFrame, layer: str, table: str, batch_id: int,
+                        partition_by: list[str] | None = None) -> None:
+        """Replace all that a batch stored in a table, also in partitions that it no
+        longer fills. The table is partitioned by ``batch_id`` first."""
+        overwrite_table(df, f"{self.path(layer, table)}/batch_id={batch_id}", partition_by)
+
     def append(self, df: DataFrame, layer: str, table: str) -> None:
         df.write.mode("append").parquet(self.path(layer, table))
 

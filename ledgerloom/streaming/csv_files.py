@@ -42,11 +42,11 @@ def watch_csv_files(spark: SparkSession, path: str, max_files_per_trigger: int |
 
 
 def ingest_csv_files(spark: SparkSession, path: str, wh: Warehouse, lookup: DataFrame,
-                     lookup_bound: DataFrame | None = None, max_files_per_trigger: int | None = None,
+                     max_files_per_trigger: int | None = None,
                      archive_dir: str | None = None, rules: OrderRules = OrderRules()) -> None:
     """Consume the order CSV files landed under ``path`` since the last run: each
     file name once, drifted headers refused, malformed lines diverted, valid lines
     appended to silver and their months recomputed in the child fact."""
-    handler = OrderIncrements(wh, lookup, lookup_bound, rules)
+    handler = OrderIncrements(wh, lookup, rules)
     run_until_caught_up(watch_csv_files(spark, path, max_files_per_trigger, archive_dir), handler,
                         wh.path("state", "csv_landing_checkpoint"))
