@@ -4,7 +4,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.numbers import clean_amount, to_whole_number
-from ledgerloom.plans.customers import child_dimension
+from ledgerloom.operators.merge import upsert_dimension
+from ledgerloom.plans import pipeline as pipe
+from ledgerloom.plans.customers import child_dimension, key_conflicts
+from ledgerloom.plans.order_reports import inconsistent_orders
 from ledgerloom.plans.pipeline import ParentFactLoader, parent_fact
 from ledgerloom.plans.rules import PRODUCT_ID_PATTERN
 from ledgerloom.sources.landing import field_count
@@ -44,3 +47,86 @@ def test_a_later_delivery_of_a_loaded_file_changes_nothing(spark, sf001, scratch
     again = source.withColumn("file_modified", F.col("file_modified") + F.expr("interval 400 days")).limit(3)
     ParentFactLoader(wh).load(again)
     assert sorted(map(str, parent_fact(wh).collect())) == before
+
+
+def order_lines(spark, rows):
+    """Order lines made up for the test: (order_id, date, customer_id, product_id, qty, file_name)."""
+    df = spark.createDataFrame(rows, "order_id string, order_placement_date string, customer_id string, "
+                                     "product_id string, order_qty string, file_name string")
+    return df.withColumns({"file_size": F.lit(1).cast("bigint"), "file_modified": F.lit("2025-08-01").cast("timestamp")})
+
+
+LINES = [
+    ("A00000000001", "2025-07-01", "1", "10000001", "5", "f1"),
+    ("A00000000002", "2025-08-01", "1", "10000001", "7", "f2"),
+    ("A00000000003", "2025-08-01", "1", "10000001", "2.0", "f1"),
+    ("A000000000004", "2025-08-02", "1", "10000001", "4", "f1"),  # one character too long
+    ("A000000000005", "2025-09-02", "2", "10000001", "3", "f2"),  # one character too long
+    ("A000000000006", "2025-09-02", "2", "10000001", "x", "f2"),  # two faults
+]
+
+
+@pytest.fixture()
+def loaded(spark, scratch):
+    wh = Warehouse(spark, scratch)
+    lookup = wh.overwrite(spark.createDataFrame([("10000001", "p")], "product_id string, product_code string"),
+                          "silver", "product_lookup")
+    pipe.run_backfill(wh, order_lines(spark, LINES), lookup)
+    return wh, lookup
+
+
+def quantities(wh):
+    return {(str(r.date)[:7], r.customer_code): r.sold_quantity for r in pipe.child_fact(wh).collect()}
+
+
+def test_a_backfill_on_corrected_input_equals_a_first_run(spark, loaded):
+    wh, lookup = loaded
+    assert quantities(wh) == {("2025-07", 1): 5, ("2025-08", 1): 9}
+    pipe.run_backfill(wh, order_lines(spark, LINES[1:2]), lookup)
+    assert quantities(wh) == {("2025-08", 1): 7}
+    assert pipe.silver_lines(wh).count() == 1 and pipe.order_rejects(wh).count() == 0
+
+
+def test_released_order_ids_join_the_fact_once(loaded):
+    wh, lookup = loaded
+    want = [("2025-08", 1, 1, 9, 13), ("2025-09", 2, 1, None, 3)]
+    gained = pipe.release_order_ids(wh, lookup, r"^\S{13}\z").orderBy("date").collect()
+    assert [(str(r.date)[:7], r.customer_code, r.released_lines, r.before_quantity, r.after_quantity) for r in gained] == want
+    fact = quantities(wh)
+    assert fact == {("2025-07", 1): 5, ("2025-08", 1): 13, ("2025-09", 2): 3}
+    assert [r.order_qty for r in pipe.order_rejects(wh).collect()] == ["x"]
+    pipe.release_order_ids(wh, lookup, r"^\S{13}\z")
+    assert quantities(wh) == fact
+
+
+def test_withdrawn_files_leave_no_trace_in_the_fact(spark, loaded):
+    wh, _ = loaded
+    files = spark.createDataFrame([("f1",)], "file_name string")
+    changes = {str(r.date)[:7]: (r.change_type, r.before_quantity, r.after_quantity)
+               for r in pipe.withdraw_files(wh, files).collect()}
+    assert changes == {"2025-07": ("delete", 5, None), "2025-08": ("update", 9, 7)}
+    assert quantities(wh) == {("2025-08", 1): 7}
+    assert pipe.withdraw_files(wh, files).count() == 0
+
+
+def test_upsert_refuses_unclear_keys(spark):
+    target = spark.createDataFrame([(1, "a")], "k int, v string")
+    for rows in ([(1, "b"), (1, "c")], [(None, "b")]):
+        with pytest.raises(Exception, match="upsert source"):
+            upsert_dimension(target, spark.createDataFrame(rows, "k int, v string"), ["k"]).collect()
+
+
+def test_order_dates_with_day_and_month_exchanged(spark):
+    rows = [("a", 1, "2025-07-08"), ("a", 1, "2025-08-07"), ("b", 1, "2025-07-20"), ("b", 2, "2025-07-20"),
+            ("c", 1, "2025-07-07"), ("c", None, "2025-07-07"), ("d", 1, "2025-07-08"), ("d", 1, "2025-07-09")]
+    df = spark.createDataFrame(rows, "order_id string, customer_code bigint, d string").select(
+        "order_id", "customer_code", F.to_date("d").alias("order_date"))
+    got = {r.order_id: (r.lines, r.customers, r.dates, r.swapped) for r in inconsistent_orders(df).collect()}
+    assert got == {"a": (2, 1, 2, True), "b": (2, 2, 1, False), "d": (2, 1, 2, False)}
+
+
+def test_ids_with_two_cleaned_versions_are_listed(spark):
+    rows = [("1", "Shop", "Vallon"), ("1", "Shop", None), ("2", "Shop", None), ("2", "Shop", None)]
+    df = spark.createDataFrame(rows, "customer_id string, customer_name string, city string")
+    got = key_conflicts(df, ["customer_id"]).collect()
+    assert sorted((r.customer_id, r.city or "", r.versions) for r in got) == [("1", "", 2), ("1", "Vallon", 2)]
