@@ -28,7 +28,7 @@ from ledgerloom.llm.token_ids import TextEncoder
 CAPACITY = 1024
 FIELDS = "start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
 # Ids held by a task before it packs them.
-_BLOCK_IDS = 6_000_000
+_BLOCK_IDS = 3_000_000
 _ROWS_OUT = 4_000
 
 

@@ -9,7 +9,7 @@ import pyarrow as pa
 
 ASCII_SPACE = b"\t\n\x0b\x0c\r "
 # Bytes of text handled at a time; bounds the working arrays of a task.
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 1 << 20
 _CHUNK = 1 << 20
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))

@@ -8,6 +8,7 @@ cut at those places, and the ids of the parts joined are the ids of the text.
 from __future__ import annotations
 
 import os
+from itertools import chain
 
 import numpy as np
 
@@ -17,6 +18,9 @@ from ledgerloom.llm.text import ASCII_SPACE, span_hashes
 # of them: white space must stay together.
 _SPACE_TAILS = [*range(0x80, 0x8B), 0x9F, 0xA0, 0xA8, 0xA9, 0xAF]
 
+# The tokenizer's own record of a part takes far more memory than its ids.
+_ENCODED_AT_ONCE = 5_000
+
 
 def stretches(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Starts of the parts that can be encoded alone, and the rows' offsets into them."""
@@ -54,10 +58,15 @@ class TextEncoder:
         self.pool = np.array([self.end_id], np.uint32)
 
     def _learn(self, keys: np.ndarray, parts: list[str]) -> None:
-        ids = [e.ids for e in self.tokenizer.encode_batch_fast(parts, add_special_tokens=False)]
-        size = np.fromiter(map(len, ids), np.int64, len(ids))
+        ids, sizes = [self.pool], []
+        for i in range(0, len(parts), _ENCODED_AT_ONCE):
+            encoded = self.tokenizer.encode_batch_fast(parts[i : i + _ENCODED_AT_ONCE], add_special_tokens=False)
+            found = [e.ids for e in encoded]
+            sizes += map(len, found)
+            ids.append(np.fromiter(chain.from_iterable(found), np.uint32))
+        size = np.array(sizes, np.int64)
         at = len(self.pool) + np.cumsum(size) - size
-        self.pool = np.concatenate([self.pool, np.fromiter((i for x in ids for i in x), np.uint32, int(size.sum()))])
+        self.pool = np.concatenate(ids)
         order = np.searchsorted(self.keys, keys)
         self.keys, self.at, self.size = (
             np.insert(old, order, new) for old, new in ((self.keys, keys), (self.at, at), (self.size, size))
