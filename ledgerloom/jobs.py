@@ -25,7 +25,7 @@ from ledgerloom.plans import products as prod
 from ledgerloom.plans import reports as rep
 from ledgerloom.plans.model import SourceTables, StarModel
 from ledgerloom.sources.tables import publish_view
-from ledgerloom.sources.warehouse import Warehouse
+from ledgerloom.sources.warehouse import Warehouse, materialize
 from ledgerloom.streaming import landing_stream as lstream
 from ledgerloom.streaming import parent_stream as pstream
 
@@ -206,11 +206,14 @@ def load_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def stage_row_counts(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Row and distinct-row counts at each stage of the order backfill."""
+    """Row and distinct-row counts at each stage of the order backfill. The checked lines
+    are stored once; every stage from deduplication on is counted from them."""
     m = _model(spark, source_dir)
+    checked = materialize(m.order_lines_checked)
+    silver, rejects = ords.split_checked(checked)
     stages = [("bronze", m.t.order_lines), ("first_delivery", m.order_lines_first),
-              ("deduplicated", m.order_lines_deduped), ("valid", m.silver_orders),
-              ("rejected", m.order_quarantine), ("gold", m.backfill_fact)]
+              ("deduplicated", checked.select(*m.order_lines_deduped.columns)), ("valid", silver),
+              ("rejected", rejects), ("gold", ords.monthly_fact(silver))]
     out = None
     for name, df in stages:
         c = row_counts(df).select(F.lit(name).alias("stage"), "rows", "distinct_rows")
