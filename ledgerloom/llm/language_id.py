@@ -2,9 +2,10 @@
 
 For every language a bounded sample of labelled text is turned into a suffix automaton,
 which knows each string the sample holds. A text is cut into phrases, each the longest
-match that starts where the last one ended. The language whose sample needs the fewest
-phrases for the text wins. Samples have equal length, which makes the phrase counts of
-the languages comparable.
+match that starts where the last one ended. A phrase is worth the bits that name its
+place in the sample, or a single letter: a long sample has longer matches, but more
+places. So samples of any length compare, and the language that needs the fewest bits
+for the text wins.
 
 Texts are parsed in stretches of equal length, thousands at a time, with one table
 look-up per character and language.
@@ -73,16 +74,17 @@ class Languages:
     names: list[str]
     known: np.ndarray
     tables: list[np.ndarray]
+    lengths: list[int]
 
     @classmethod
     def learn(cls, samples: dict[str, str]) -> "Languages":
         names = sorted(samples)
         points = {name: code_points(samples[name]) for name in names}
         found = sorted({int(c) for p in points.values() for c in np.unique(p) if chr(c).isalpha()})
-        languages = cls(names, np.array(found, np.uint32), [])
+        languages = cls(names, np.array(found, np.uint32), [], [])
         parts = [languages.codes(points[name]) for name in names]
-        shortest = min(map(len, parts), default=0)
-        languages.tables = [suffix_automaton(part[:shortest], languages.letters) for part in parts]
+        languages.tables = [suffix_automaton(part, languages.letters) for part in parts]
+        languages.lengths = [len(part) for part in parts]
         return languages
 
     @property
@@ -131,6 +133,10 @@ class Languages:
             counts[k] = np.bincount(owner, cuts, len(texts))
         return counts.T
 
+    def bits(self, texts: list[np.ndarray]) -> np.ndarray:
+        """Bits that each text needs in each language."""
+        return self.phrases(texts) * np.log2(np.array(self.lengths, float) + self.letters)
+
 
 def sample_texts(labelled: DataFrame, lang_col: str, text_col: str, texts: int, characters: int) -> dict[str, str]:
     """At most ``texts`` texts a language, chosen by hash, ``characters`` of each."""
@@ -153,12 +159,12 @@ def identify_language(documents: DataFrame, labelled: DataFrame, carry: list[str
 
     The models learn from ``labelled`` alone: up to ``texts`` texts a language, the
     first ``characters`` of each; every document is parsed whole. ``score`` is from 0 to
-    1: how many fewer phrases the winner needs than the next language (ties: the first
+    1: how many fewer bits the winner needs than the next language (ties: the first
     by name, score 0; a single language scores 1). A text that is null or has no letter
     is ``und`` with score 0, and so is every text if nothing is labelled.
     """
     learned = Languages.learn(sample_texts(labelled, lang_col, text_col, texts, characters))
-    models = documents.sparkSession.sparkContext.broadcast((learned.names, learned.known, learned.tables))
+    models = documents.sparkSession.sparkContext.broadcast((learned.names, learned.known, learned.tables, learned.lengths))
 
     def run(batches):
         languages = Languages(*models.value)
@@ -167,7 +173,7 @@ def identify_language(documents: DataFrame, labelled: DataFrame, carry: list[str
                 points = [code_points(t or "") for t in part.column("text").to_pylist()]
                 letters = np.split(languages.codes(np.concatenate(points)), np.cumsum([len(p) for p in points])[:-1])
                 names, scores = [], []
-                for row, text in zip(languages.phrases(letters).tolist(), letters):
+                for row, text in zip(languages.bits(letters).tolist(), letters):
                     if not row or not text.any():
                         names.append(UNKNOWN)
                         scores.append(0.0)
