@@ -139,16 +139,18 @@ class Languages:
 
 
 def sample_texts(labelled: DataFrame, lang_col: str, text_col: str, texts: int, characters: int) -> dict[str, str]:
-    """At most ``texts`` texts a language, chosen by hash, ``characters`` of each."""
-    chosen = labelled.where(F.col(lang_col).isNotNull() & F.col(text_col).rlike(r"\p{L}")).select(
-        F.col(lang_col).alias("lang"), F.substring(text_col, 1, characters).alias("text"), F.xxhash64(text_col).alias("order")
-    )
-    by_hash = Window.partitionBy("lang").orderBy("order", "text")
-    rows = chosen.withColumn("n", F.row_number().over(by_hash)).where(F.col("n") <= texts).collect()
+    """At most ``texts`` different texts a language, chosen by hash, ``characters`` of each."""
+    rows = labelled.where(F.col(lang_col).isNotNull() & F.col(text_col).rlike(r"\p{L}")).select(
+        F.col(lang_col).alias("lang"), F.substring(text_col, 1, characters).alias("text")
+    ).withColumn("order", F.xxhash64("text"))
+    by_hash = Window.partitionBy("lang").orderBy("order")
+    # Copies are told by their hash, so only the chosen texts are moved.
+    chosen = rows.select("lang", "order").distinct().withColumn("n", F.row_number().over(by_hash)).where(F.col("n") <= texts)
+    found = rows.join(F.broadcast(chosen), ["lang", "order"]).groupBy("lang", "n").agg(F.min("text").alias("text")).collect()
     samples: dict[str, list[str]] = {}
-    for row in sorted(rows, key=lambda r: (r.lang, r.n)):
+    for row in sorted(found, key=lambda r: (r.lang, r.n)):
         samples.setdefault(row.lang, []).append(row.text)
-    return {lang: "\n".join(found) for lang, found in samples.items()}
+    return {lang: "\n".join(parts) for lang, parts in samples.items()}
 
 
 def identify_language(documents: DataFrame, labelled: DataFrame, carry: list[str] | None = None, id_col: str = "doc_id",
@@ -157,7 +159,7 @@ def identify_language(documents: DataFrame, labelled: DataFrame, carry: list[str
     """Language of every document: ``document`` (a struct of the columns in ``carry``,
     the id alone by default), ``language`` and ``score``.
 
-    The models learn from ``labelled`` alone: up to ``texts`` texts a language, the
+    The models learn from ``labelled`` alone: up to ``texts`` different texts a language, the
     first ``characters`` of each; every document is parsed whole. ``score`` is from 0 to
     1: how many fewer bits the winner needs than the next language (ties: the first
     by name, score 0; a single language scores 1). A text that is null or has no letter
