@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.llm.decontamination import find_benchmark_text
 from ledgerloom.llm.domain_scores import score_documents
+from ledgerloom.llm.exact_dedup import mark_exact_copies
 from ledgerloom.llm.language_id import identify_language
 from ledgerloom.llm.licenses import find_licenses
 from ledgerloom.llm.line_dedup import repeated_lines
@@ -112,3 +113,10 @@ def token_count(spark: SparkSession, folder: str) -> DataFrame:
     """Tokens of every document under a unigram model."""
     vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
     return count_tokens(read(spark, folder, "documents"), vocabulary).select("document.doc_id", "n_tokens")
+
+
+def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """Group of equal texts of every document, and the one that stays."""
+    return mark_exact_copies(read(spark, folder, "documents")).select(
+        "document.doc_id", "keep_id", "group_size", "kept", "text_sha256"
+    )
