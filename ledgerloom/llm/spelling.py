@@ -13,7 +13,9 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -67,38 +69,56 @@ def count_words(documents: DataFrame, text_col: str = "text", min_length: int =
     return texts.mapInArrow(run, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
+def _scan_ranges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Near words in the ranges of sorted rotations, a row for each word of a range."""
+    def scan(rows: pa.Table, edges: np.ndarray) -> pa.RecordBatch:
+        size = np.diff(edges)
+        many = np.repeat(size > 1, size)
+        top = np.repeat(edges[:-1], size)
+        # The range is sorted by count: a word's best neighbour is the first, or the second for the first.
+        best = np.where(np.arange(len(top)) == top, top + 1, top)[many]
+        skips, first = (np.asarray(rows.column(c)).astype(np.int64) for c in ("skips", "first"))
+        skipping, firsts = (np.repeat(np.add.reduceat(x, edges[:-1]), size) for x in (skips, first))
+        near = np.where(skips > 0, skipping - 1 + first * (np.repeat(size, size) - skipping), firsts)
+        return pa.RecordBatch.from_arrays(
+            [rows.column("word").filter(pa.array(many)).combine_chunks(), pa.array(near[many]),
+             rows.column("order").take(pa.array(best)).combine_chunks(), rows.column("word").take(pa.array(best)).combine_chunks()],
+            ["word", "near", "order", "best"],
+        )
+
+    # The last range of a batch may go on in the next one.
+    held = None
+    for batch in batches:
+        rows = pa.Table.from_batches([batch])
+        rows = rows if held is None else pa.concat_tables([held, rows]).combine_chunks()
+        shared = rows.column("shared")
+        edges = np.flatnonzero(np.asarray(pc.not_equal(shared[1:], shared[:-1]))) + 1
+        if len(edges):
+            yield scan(rows.slice(0, edges[-1]), np.append(0, edges))
+        held = rows.slice(edges[-1] if len(edges) else 0)
+    if held is not None and held.num_rows:
+        yield scan(held, np.array([0, held.num_rows]))
+
+
 def near_words(words: DataFrame) -> DataFrame:
     """For every ``word`` (with its count ``n``) that has near words: their number
     ``n_near`` and the most frequent one, ``best`` (``n``, ``word``; of equally frequent
     ones the first in code-point order)."""
-    marked, place = f"concat(word, '{_END}')", "place"
-    turned = f"concat(substring({marked}, {place} + 1), substring({marked}, 1, {place}))"
-    rotations = words.select("word", "n", F.expr(f"explode(sequence(0, length(word))) as {place}")).select(
-        "word", "n", F.expr(turned).alias("turned"), F.expr(f"substring(word, {place}, 1)").alias("last"), place
-    )
+    order = (-F.col("n")).alias("order")
+    rotations = words.select("word", order, F.expr("explode(sequence(0, length(word))) as place")).select(
+        "word", "order", "place", F.expr(f"concat(substring(word, place + 1), '{_END}', substring(word, 1, place))").alias("turned"))
     # A range starts with the word that is the shared part itself; the others skip a letter.
-    whole = rotations.select("word", "n", F.col("turned").alias("shared"), F.lit("").alias("skipped"))
-    skipping = rotations.where("place > 0").select(
-        "word", "n", F.expr("substring(turned, 1, length(turned) - 1)").alias("shared"), F.col("last").alias("skipped"))
-    member = F.struct((-F.col("n")).alias("order"), "word", "skipped")
-    ranges = (
-        whole.union(skipping).repartitionByRange("shared")
-        .groupBy("shared").agg(F.array_sort(F.collect_list(member)).alias("members"))
-        .where(F.size("members") > 1)
-    )
+    whole = rotations.select(F.col("turned").alias("shared"), "order", "word", F.lit(False).alias("skips"), F.lit(False).alias("first"))
     # Leaving out any letter of a doubled one gives the same word: only the first counts.
-    first = "(m.skipped <> '' and m.skipped <> substring(shared, -1, 1))"
-    found = ranges.select(
-        F.explode("members").alias("m"), "shared", F.col("members")[0].alias("top"), F.col("members")[1].alias("second"),
-        F.expr("size(filter(members, m -> m.skipped <> ''))").alias("skipping"),
-        F.expr(f"size(filter(members, m -> {first}))").alias("firsts"), F.size("members").alias("size"),
-    ).select(
-        "m.word", F.when(F.col("m.word") == F.col("top.word"), F.col("second")).otherwise(F.col("top")).alias("best"),
-        F.expr(f"if(m.skipped = '', firsts, skipping - 1 + if({first}, size - skipping, 0))").alias("near"),
+    skipping = rotations.where("place > 0").selectExpr(
+        "substring(turned, 1, length(turned) - 1) as shared", "order", "word", "true as skips",
+        "substring(turned, -1, 1) <> substring(turned, -2, 1) as first")
+    near = (
+        whole.union(skipping).repartitionByRange("shared").sortWithinPartitions("shared", "order", "word")
+        .mapInArrow(_scan_ranges, "word string, near long, order long, best string")
     )
-    best = F.min(F.struct("best.order", "best.word"))
-    return found.groupBy("word").agg(F.sum("near").alias("n_near"), best.alias("best")).select(
-        "word", "n_near", F.struct((-F.col("best.order")).alias("n"), "best.word").alias("best"))
+    return near.groupBy("word").agg(F.sum("near").alias("n_near"), F.min(F.struct("order", "best")).alias("top")).select(
+        "word", "n_near", F.struct((-F.col("top.order")).alias("n"), F.col("top.best").alias("word")).alias("best"))
 
 
 def last_forms(forms: DataFrame) -> DataFrame:
