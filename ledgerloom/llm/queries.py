@@ -18,6 +18,7 @@ from ledgerloom.llm.language_id import identify_language
 from ledgerloom.llm.licenses import find_licenses
 from ledgerloom.llm.line_dedup import repeated_lines
 from ledgerloom.llm.packing import pack_documents
+from ledgerloom.llm.phrases import mine_phrases
 from ledgerloom.llm.quality import rate_quality
 from ledgerloom.llm.secrets import find_secrets
 from ledgerloom.llm.simhash import group_near_copies
@@ -120,3 +121,9 @@ def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
     return mark_exact_copies(read(spark, folder, "documents")).select(
         "document.doc_id", "keep_id", "group_size", "kept", "text_sha256"
     )
+
+
+def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """Phrases of every language whose words keep together more often than chance."""
+    documents = read(spark, folder, "documents").withColumn("lang", F.coalesce("lang", F.lit("und")))
+    return mine_phrases(documents).withColumnRenamed("part", "lang")
