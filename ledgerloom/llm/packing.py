@@ -94,10 +94,15 @@ def pack_documents(documents: DataFrame, tokenizer: str, carry: list[str] | None
     each; no documents give no pieces.
     """
     with open(tokenizer, encoding="utf-8") as file:
-        definition = documents.sparkSession.sparkContext.broadcast(file.read())
+        # A worker process reads the broadcast once and keeps it: the encoder that it puts
+        # there serves all its tasks.
+        shared = documents.sparkSession.sparkContext.broadcast({"definition": file.read()})
 
     def run(batches):
-        encoder = TextEncoder(definition.value, end_id)
+        kept = shared.value
+        if "encoder" not in kept:
+            kept["encoder"] = TextEncoder(kept["definition"], end_id)
+        encoder = kept["encoder"]
         numbers = count(TaskContext.get().partitionId() << 36)
         owners, pieces, held, base = [], [], 0, 0
 

@@ -18,13 +18,30 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from ledgerloom.llm.storage import map_texts
-from ledgerloom.llm.text import buffers, mix, slices, span_hashes
-from ledgerloom.llm.token_ids import stretches
+from ledgerloom.llm.text import ASCII_SPACE, buffers, mix, slices, span_hashes
+
+# Last UTF-8 bytes of the non-ASCII white-space characters. A text isn't cut after one
+# of them: white space must stay together.
+_SPACE_TAILS = [*range(0x80, 0x8B), 0x9F, 0xA0, 0xA8, 0xA9, 0xAF]
 
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 _MICRO = 1_000_000
 
 
+def stretches(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Starts of the parts that can be encoded alone, and the rows' offsets into them."""
+    space = np.zeros(256, bool)
+    space[list(ASCII_SPACE)] = True
+    joined = space.copy()
+    joined[_SPACE_TAILS] = True
+    begins = np.zeros(len(data) + 1, bool)
+    begins[1:-1] = space[data[1:]] & ~joined[data[:-1]]
+    begins[offsets] = True
+    begins[-1] = False
+    starts = np.flatnonzero(begins)
+    return starts, np.searchsorted(starts, offsets)
+
+
 def read_pieces(path: str) -> list[bytes]:
     """Pieces of a rank file (base64 piece and rank a line), most common first."""
     with open(path, "rb") as file:
