@@ -28,7 +28,7 @@ LONGEST = 5
 GROUP_CHARACTERS = 8_000_000
 # Characters of text that the splitters are sampled from, for each group.
 _SAMPLE = 200_000
-_SLICE = 8 << 20
+_SLICE = 2 << 20
 
 _ENDS = b".,;:!?\n\x0b\x0c\r"
 _CLASSES = byte_classes(b" \t" + _ENDS, lower_ascii=True)
@@ -41,13 +41,10 @@ _BITS = (20, 13, 11, 10, 10)
 _LEFT = np.cumsum(_BITS)
 
 
-def suffix_codes(hashes: np.ndarray) -> np.ndarray:
-    """Code of every suffix from the hashes of its words (a row a place, 0 past the end).
-    Suffixes that start alike have codes that start alike."""
-    code = np.zeros(hashes.shape[1], np.uint64)
-    for place, (bits, left) in enumerate(zip(_BITS, _LEFT)):
-        code |= (hashes[place] >> np.uint64(64 - bits)) << np.uint64(64 - left)
-    return code
+def code_part(hashes: np.ndarray, place: int) -> np.ndarray:
+    """What the word at ``place`` adds to the code of a suffix. Suffixes that start alike
+    have codes that start alike."""
+    return (hashes >> np.uint64(64 - _BITS[place])) << np.uint64(64 - int(_LEFT[place]))
 
 
 def suffixes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -63,15 +60,22 @@ def suffixes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndar
     return starts, ends, hashes, at[np.searchsorted(at, np.arange(len(starts)))] - np.arange(len(starts)) + 1
 
 
-def following(values: np.ndarray, room: np.ndarray) -> np.ndarray:
-    """``values`` of each word and of those after it in its piece, a row a place."""
-    out = np.zeros((LONGEST, len(values)), values.dtype)
-    for place in range(LONGEST):
-        fits = room > place
-        out[place, fits] = values[np.flatnonzero(fits) + place]
+def following(values: np.ndarray, room: np.ndarray, place: int) -> np.ndarray:
+    """For every word the value of the word ``place`` words on, 0 past the end of its piece."""
+    out = np.zeros_like(values)
+    fits = np.flatnonzero(room > place)
+    out[fits] = values[fits + place]
     return out
 
 
+def suffix_codes(hashes: np.ndarray, room: np.ndarray) -> np.ndarray:
+    """Code of the suffix that starts at each word."""
+    code = np.zeros(len(hashes), np.uint64)
+    for place in range(LONGEST):
+        code |= following(code_part(hashes, place), room, place)
+    return code
+
+
 def _deal(splitters: np.ndarray):
     """Suffixes of texts in packets, one for each language and group."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -83,26 +87,31 @@ def _deal(splitters: np.ndarray):
                     continue
                 known, first, ids = np.unique(hashes, return_index=True, return_inverse=True)
                 lower = _LOWER[data].tobytes()
-                words = [lower[starts[i] : ends[i]] for i in first]
-                code = suffix_codes(following(hashes, room))
-                # Word 0 stands for the end of a piece.
-                rows = following(ids.astype(np.uint32) + np.uint32(1), room)
+                words = pa.array([lower[a:b] + b"\n" for a, b in zip(starts[first].tolist(), ends[first].tolist())], pa.binary())
+                code = suffix_codes(hashes, room)
                 order = np.argsort(code, kind="stable")
-                rows, code = rows[:, order], code[order]
+                code = code[order]
+                # Word 0 stands for the end of a piece.
+                ids = ids.astype(np.uint32) + np.uint32(1)
+                rows = np.stack([following(ids, room, place)[order] for place in range(LONGEST)])
                 new = np.append(True, (rows[:, 1:] != rows[:, :-1]).any(axis=0))
                 at = np.flatnonzero(new)
                 many = np.diff(np.append(at, len(order))).astype(np.uint32)
                 rows = rows[:, at]
                 group = np.searchsorted(splitters, code[at], "right")
                 edges = np.append(np.flatnonzero(np.append(True, group[1:] != group[:-1])), len(group))
-                packets = []
+                # A packet numbers its words anew, in the order of the slice's.
+                here, number, packets = np.zeros(len(words) + 1, bool), np.zeros(len(words) + 1, np.uint32), []
                 for a, b in zip(edges[:-1], edges[1:]):
-                    used, own = np.unique(rows[:, a:b], return_inverse=True)
-                    used = used if used[0] == 0 else np.append(0, used)
-                    own = own.reshape(LONGEST, -1) + (len(used) > own.max() + 1)
-                    narrow = own.astype(np.uint16 if len(used) < 1 << 16 else np.uint32)
-                    packets.append((int(group[a]), b"\n".join([words[i - 1] for i in used[1:]]), narrow.tobytes(),
-                                    many[a:b].tobytes()))
+                    own = rows[:, a:b]
+                    here[own] = True
+                    here[0] = False
+                    used = np.flatnonzero(here)
+                    here[used] = False
+                    number[used] = np.arange(1, len(used) + 1)
+                    taken = words.take(pa.array(used - 1))
+                    packets.append((int(group[a]), taken.buffers()[2].to_pybytes()[: np.frombuffer(taken.buffers()[1], np.int32)[len(used)]],
+                                    number[own].astype(np.uint16 if len(used) < 1 << 16 else np.uint32).tobytes(), many[a:b].tobytes()))
                 numbers, *blobs = zip(*packets)
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(numbers, pa.int32()), *(pa.array(b, pa.binary()) for b in blobs)],
@@ -144,9 +153,10 @@ def count_leaves(rows: np.ndarray, many: np.ndarray, hashes: np.ndarray, edges:
         at = np.flatnonzero(np.append(True, key[1:] != key[:-1]))
         leaves = np.add.reduceat(many[order], at)
         head = rows[:depth, order[at]]
-        code = np.zeros((LONGEST, len(at)), np.uint64)
-        code[:depth] = hashes[head]
-        code = suffix_codes(code) >> np.uint64(64 - _LEFT[depth - 1])
+        code = np.zeros(len(at), np.uint64)
+        for place, word in enumerate(head):
+            code |= code_part(hashes[word], place)
+        code >>= np.uint64(64 - _LEFT[depth - 1])
         cut = np.zeros(len(at), bool)
         for edge in edges:
             if edge is not None:
@@ -170,7 +180,7 @@ def find_splitters(texts: DataFrame, group_characters: int) -> np.ndarray:
         for batch in batches:
             for part in slices(batch, "text"):
                 *_, hashes, room = suffixes(*buffers(part.column("text")))
-                code = suffix_codes(following(hashes, room))
+                code = suffix_codes(hashes, room)
                 # One suffix in 64, whatever its words are.
                 code = code[mix(np.arange(len(code), dtype=np.uint64) + np.uint64(len(code))) < np.uint64(1 << 58)]
                 yield pa.RecordBatch.from_arrays([pa.array((code >> np.uint64(1)).astype(np.int64))], ["code"])
