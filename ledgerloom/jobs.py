@@ -17,6 +17,7 @@ from ledgerloom.operators.deliveries import deliveries
 from ledgerloom.operators.merge import upsert_actions
 from ledgerloom.operators.quality import describe_columns, row_counts, sorted_preview
 from ledgerloom.plans import customers as cust
+from ledgerloom.plans import feed
 from ledgerloom.plans import order_reports as orep
 from ledgerloom.plans import orders as ords
 from ledgerloom.plans import pipeline as pipe
@@ -24,6 +25,8 @@ from ledgerloom.plans import prices as prc
 from ledgerloom.plans import products as prod
 from ledgerloom.plans import reports as rep
 from ledgerloom.plans.model import SourceTables, StarModel
+from ledgerloom.plans.view import total_groups
+from ledgerloom.plans.standing import load_increments, load_whole, open_warehouse
 from ledgerloom.sources.tables import publish_view
 from ledgerloom.sources.warehouse import Warehouse, materialize
 from ledgerloom.streaming import landing_stream as lstream
@@ -265,12 +268,6 @@ def products_bought_together(spark: SparkSession, source_dir: str) -> DataFrame:
     return orep.products_bought_together(_model(spark, source_dir).all_silver)
 
 
-def fact_month_refresh_log(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Months that each landed delivery recomputes, and the fact rows it rewrites."""
-    m = _model(spark, source_dir)
-    return orep.month_refresh_log(m.silver_orders, m.increment_silver, m.landing_log)
-
-
 # Gold fact and view reports ----------------------------------------------------------
 
 def sales_view(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -424,12 +421,14 @@ def backfill_orders(spark: SparkSession, source_dir: str) -> DataFrame:
     return pipe.run_backfill(wh, m.t.order_lines, lookup)
 
 
-def _run_increments(spark: SparkSession, source_dir: str, backfill: bool = True) -> Warehouse:
+def _run_increments(spark: SparkSession, source_dir: str, backfill: bool = True, keep_feed: bool = False) -> Warehouse:
     wh, m = _stored(spark, source_dir)
     lookup = _stored_lookup(wh, m)
     if backfill:
         pipe.run_backfill(wh, m.t.order_lines, lookup)
-    lstream.ingest_landing(spark, _table_glob(source_dir, "landing_text"), wh, lookup)
+        if keep_feed:
+            feed.record_load(wh, "backfill")
+    lstream.ingest_landing(spark, _table_glob(source_dir, "landing_text"), wh, lookup, keep_feed=keep_feed)
     return wh
 
 
@@ -438,21 +437,73 @@ def increment_orders(spark: SparkSession, source_dir: str) -> DataFrame:
     return pipe.child_fact(_run_increments(spark, source_dir))
 
 
+# Order ids of 13 characters, which the business accepts on request.
+LONG_ORDER_IDS = r"^\S{13}\z"
+
+
+def _release_long_ids(wh: Warehouse) -> DataFrame:
+    lookup = wh.read("silver", "product_lookup", "product_id string, product_code string")
+    return pipe.release_order_ids(wh, lookup, LONG_ORDER_IDS)
+
+
+def _withdraw_disputed(wh: Warehouse, t: SourceTables) -> DataFrame:
+    disputed = [deliveries(lines).groupBy("file_name").count().filter("count > 1").select("file_name")
+                for lines in (t.order_lines, t.landing_text)]
+    return pipe.withdraw_files(wh, disputed[0].unionByName(disputed[1]))
+
+
 def release_quarantined_orders(spark: SparkSession, source_dir: str) -> DataFrame:
     """Release order lines quarantined only for a 13-character order id; the fact rows
     that gain lines."""
-    wh = _run_increments(spark, source_dir)
-    lookup = wh.read("silver", "product_lookup", "product_id string, product_code string")
-    return pipe.release_order_ids(wh, lookup, r"^\S{13}\z")
+    return _release_long_ids(_run_increments(spark, source_dir))
 
 
 def withdraw_order_files(spark: SparkSession, source_dir: str) -> DataFrame:
     """Withdraw every order file that was delivered more than once; the fact rows that
     change."""
-    wh, t = _run_increments(spark, source_dir), SourceTables(spark, source_dir)
-    disputed = [deliveries(lines).groupBy("file_name").count().filter("count > 1").select("file_name")
-                for lines in (t.order_lines, t.landing_text)]
-    return pipe.withdraw_files(wh, disputed[0].unionByName(disputed[1]))
+    return _withdraw_disputed(_run_increments(spark, source_dir), SourceTables(spark, source_dir))
+
+
+def fact_month_refresh_log(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Months that each landed delivery recomputed, and the fact rows it rewrote, from the
+    log stored with the fact."""
+    return lstream.refresh_log(_run_increments(spark, source_dir, keep_feed=True))
+
+
+def fact_change_feed(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every change to the child fact: backfill, landed deliveries, released order ids and
+    withdrawn files, each as its own version."""
+    wh = _run_increments(spark, source_dir, keep_feed=True)
+    _release_long_ids(wh)
+    feed.record_load(wh, "release")
+    _withdraw_disputed(wh, SourceTables(spark, source_dir))
+    feed.record_load(wh, "withdrawal")
+    return feed.changes(wh)
+
+
+def dashboard_totals_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stored totals per quarter and division, brought up to date with what each landed
+    delivery changed; one row per delivery and changed total."""
+    wh, m = _run_increments(spark, source_dir, keep_feed=True), _model(spark, source_dir)
+    pipe.ParentFactLoader(wh).load(m.t.parent_fact)
+    groups = total_groups(pipe.gold_fact(wh), m.dim_date, m.dim_products, m.dim_prices)
+    totals = feed.refresh_totals(wh, "dashboard_totals", materialize(groups), pipe.parent_fact(wh))
+    return totals.join(feed.loads(wh).filter("load = 'delivery'"), "version").select(
+        "file_name", "file_modified", "year_quarter", "division", "old_quantity", F.col("old_amount").alias("old_amount_inr"),
+        F.col("quantity").alias("sold_quantity"), F.col("amount").alias("total_amount_inr"))
+
+
+def warehouse_load(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Load a standing warehouse in full, then its increments, then both again; the rows
+    of each gold table after each run and how many of them the run changed."""
+    wh, t = Warehouse.fresh(spark), SourceTables(spark, source_dir)
+    open_warehouse(wh, t)
+    landing = _table_glob(source_dir, "landing_text")
+    first = load_whole(wh, t)
+    second = load_increments(wh, landing)
+    again = [a.plus(b) for a, b in zip(load_whole(wh, t), load_increments(wh, landing))]
+    rows = [(n, c.table, c.rows, c.changed) for n, run in enumerate((first, second, again), 1) for c in run]
+    return spark.createDataFrame(rows, "run int, table_name string, rows bigint, changed_rows bigint")
 
 
 def gold_fact_orders(spark: SparkSession, source_dir: str) -> DataFrame:

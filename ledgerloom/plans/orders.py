@@ -94,10 +94,11 @@ def check_orders(lines: DataFrame, lookup: DataFrame, rules: OrderRules = OrderR
     return t.withColumn("reasons", failed_checks(checks))
 
 
-def split_checked(checked: DataFrame) -> tuple[DataFrame, DataFrame]:
+def split_checked(checked: DataFrame, keep: tuple[str, ...] = ()) -> tuple[DataFrame, DataFrame]:
     """(silver lines, quarantine) from :func:`check_orders` output; every line lands
     on exactly one side. Quarantine rows keep the original five fields and
-    ``file_name`` with their ``reasons``."""
+    ``file_name`` with their ``reasons``. Silver lines also carry the columns in
+    ``keep``."""
     valid = checked.filter(F.size("reasons") == 0)
     silver = valid.select(
         F.col("_t_order_id").alias("order_id"),
@@ -106,7 +107,7 @@ def split_checked(checked: DataFrame) -> tuple[DataFrame, DataFrame]:
         F.col("_t_product_id").alias("product_id"),
         "product_code",
         to_whole_number(F.col("_t_order_qty")).alias("quantity"),
-        "file_name",
+        "file_name", *keep,
     )
     quarantine = checked.filter(F.size("reasons") > 0).select(*TEXT_FIELDS, "file_name", "reasons")
     return silver, quarantine

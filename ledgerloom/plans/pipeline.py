@@ -8,7 +8,8 @@
   child loads.
 * Lines are never taken out of stored batches. Withdrawn files and released order ids
   are recorded as state, which every read of silver and quarantine applies, so a
-  correction that is cut off can simply run again.
+  correction that is cut off can simply run again. Once order ids of some form are
+  released, later loads take lines with such ids as valid too.
 """
 
 from __future__ import annotations
@@ -26,7 +27,12 @@ from ledgerloom.sources.tables import overwrite_table, schema_drift
 from ledgerloom.sources.warehouse import Warehouse, materialize
 
 BACKFILL_BATCH = -1
-RELEASED_BATCH = -2
+
+
+def released_batch(batch_id):
+    """The silver batch that holds the lines released from a batch's quarantine."""
+    return -3 - batch_id
+
 
 SILVER_TABLE_SCHEMA = StructType(ords.SILVER_SCHEMA.fields + [
     StructField("order_month", DateType()), StructField("batch_id", IntegerType())])
@@ -57,8 +63,14 @@ def write_silver(wh: Warehouse, silver: DataFrame, rejects: DataFrame, batch_id:
 def write_checked(wh: Warehouse, checked: DataFrame, batch_id: int) -> None:
     """Write checked order lines to silver and quarantine. They are staged once, so
     the dedup, parsing and lookup do not run again for the second write."""
-    silver, rejects = ords.split_checked(wh.overwrite(checked, "staging", "checked_orders"))
+    staged = wh.overwrite(checked, "staging", "checked_orders")
+    silver, rejects = ords.split_checked(staged)
     write_silver(wh, silver, rejects, batch_id)
+    patterns = released_patterns(wh)
+    if patterns:
+        accepted = staged.filter(_only_id_fails(patterns)).withColumn("reasons", F.array().cast("array<string>"))
+        wh.overwrite_batch(ords.with_order_month(ords.split_checked(accepted)[0]), "silver", "orders",
+                           released_batch(batch_id), ["order_month"])
 
 
 def _without_withdrawn(wh: Warehouse, lines: DataFrame) -> DataFrame:
@@ -75,33 +87,45 @@ def silver_lines(wh: Warehouse) -> DataFrame:
 def order_rejects(wh: Warehouse) -> DataFrame:
     """Quarantined order lines, without released lines and those of withdrawn files."""
     rejects = _without_withdrawn(wh, wh.read("quarantine", "orders", REJECT_SCHEMA))
-    if not wh.exists("state", "released_order_ids"):
-        return rejects
-    pattern = wh.read("state", "released_order_ids", "pattern string").first()[0]
-    return rejects.filter(~_only_id_fails(pattern))
+    patterns = released_patterns(wh)
+    return rejects.filter(~_only_id_fails(patterns)) if patterns else rejects
+
+
+def released_patterns(wh: Warehouse) -> list[str]:
+    """Forms of order ids that the business accepted beside the regular one."""
+    return sorted(r[0] for r in wh.read("state", "released_order_ids", "pattern string").collect())
 
 
-def _only_id_fails(pattern: str) -> F.Column:
-    """The order id is all that a rejected line fails on, and it matches ``pattern``."""
-    return (F.col("reasons") == F.array(F.lit("order_id"))) & F.coalesce(F.trim("order_id").rlike(pattern), F.lit(False))
+def _only_id_fails(patterns: list[str]) -> F.Column:
+    """The order id is all that a rejected line fails on, and it matches one of ``patterns``."""
+    matches = F.lit(False)
+    for pattern in patterns:
+        matches = matches | F.coalesce(F.trim("order_id").rlike(pattern), F.lit(False))
+    return (F.col("reasons") == F.array(F.lit("order_id"))) & matches
 
 
 def batch_months(wh: Warehouse, batch_id: int) -> list:
-    """Order months a batch's silver lines fall in (bounded by the calendar)."""
-    s = wh.read("silver", "orders", SILVER_TABLE_SCHEMA).filter(F.col("batch_id") == batch_id)
-    return [r[0] for r in s.select("order_month").distinct().collect()]
+    """Order months that a batch's lines fall in, released ones included (bounded by the
+    calendar)."""
+    return _months(wh.read("silver", "orders", SILVER_TABLE_SCHEMA).filter(
+        F.col("batch_id").isin(batch_id, released_batch(batch_id))))
+
+
+def _months(silver: DataFrame) -> list:
+    return [r[0] for r in silver.select("order_month").distinct().collect()]
 
 
 def refresh_months(wh: Warehouse, months: list | None = None) -> None:
     """Recompute the child fact and the product-month quantities of ``months`` from
     all silver lines of those months (partition-pruned reads), replacing those months
-    only. Without ``months`` both tables are rewritten whole, so months left without
-    lines drop out."""
+    only; a month left without lines becomes empty. Without ``months`` both tables are
+    rewritten whole."""
     silver = silver_lines(wh)
     if months is not None:
         if not months:
             return
         silver = silver.filter(F.col("order_month").isin(months))
+        emptied = set(months) - set(_months(silver))
     products = silver.groupBy(F.col("order_month").alias("date"), "product_code").agg(
         F.sum("quantity").cast("bigint").alias("sold_quantity"), F.count(F.lit(1)).alias("lines"))
     for rows, table in ((ords.monthly_fact(silver), "fact_orders_child"), (products, "product_month_child")):
@@ -109,27 +133,33 @@ def refresh_months(wh: Warehouse, months: list | None = None) -> None:
             overwrite_table(rows, wh.path("gold", table), ["date"])
         else:
             wh.overwrite_partitions(rows, "gold", table, ["date"])
+            for month in emptied:
+                overwrite_table(rows.drop("date").limit(0), f"{wh.path('gold', table)}/date={month}")
 
 
 def release_order_ids(wh: Warehouse, lookup: DataFrame, pattern: str) -> DataFrame:
     """Accept quarantined lines whose only fault is an order id that matches
-    ``pattern``: they join the silver lines as one batch, and their months are
-    recomputed. Releasing again stores the same batch.
+    ``pattern``: they join the silver lines, and their months are recomputed. Forms
+    released before stay accepted, and releasing again changes nothing.
 
     Returns the fact rows that gain a line: ``released_lines`` and the quantity before
     and after.
     """
     before = materialize(child_fact(wh))
     rejects = _without_withdrawn(wh, wh.read("quarantine", "orders", REJECT_SCHEMA))
-    accepted = rejects.filter(_only_id_fails(pattern)).drop("reasons", "batch_id")
-    silver, _ = ords.split_checked(ords.check_orders(accepted, lookup, OrderRules(order_id_pattern=pattern)))
-    wh.overwrite_batch(ords.with_order_month(silver), "silver", "orders", RELEASED_BATCH, ["order_month"])
-    refresh_months(wh, batch_months(wh, RELEASED_BATCH))
-    wh.overwrite(wh.spark.range(1).select(F.lit(pattern).alias("pattern")), "state", "released_order_ids")
+    patterns = sorted({*released_patterns(wh), pattern})
+    accepted = rejects.filter(_only_id_fails(patterns)).drop("reasons")
+    checked = ords.check_orders(accepted, lookup, OrderRules(order_id_pattern="|".join(patterns)))
+    silver = ords.with_order_month(ords.split_checked(checked, keep=("batch_id",))[0])
+    wh.overwrite_partitions(silver.withColumn("batch_id", released_batch(F.col("batch_id"))), "silver", "orders",
+                            ["batch_id", "order_month"])
+    released = silver_lines(wh).filter(F.col("batch_id") < BACKFILL_BATCH)
+    refresh_months(wh, _months(released))
+    wh.overwrite(wh.spark.createDataFrame([(p,) for p in patterns], "pattern string"), "state", "released_order_ids")
 
     row = F.struct("date", "product_code", "customer_code").alias("_row")
-    released = silver_lines(wh).filter(F.col("batch_id") == RELEASED_BATCH).withColumnRenamed("order_month", "date")
-    gained = released.groupBy(row).agg(F.count(F.lit(1)).alias("released_lines"))
+    gained = released.filter(F.col("order_id").rlike(pattern)).withColumnRenamed("order_month", "date").groupBy(row).agg(
+        F.count(F.lit(1)).alias("released_lines"))
     old = before.select(row, F.col("sold_quantity").alias("before_quantity"))
     new = child_fact(wh).select(row, F.col("sold_quantity").alias("after_quantity"))
     return gained.join(old, "_row", "left").join(new, "_row", "left").select(
@@ -138,17 +168,20 @@ def release_order_ids(wh: Warehouse, lookup: DataFrame, pattern: str) -> DataFra
 
 def withdraw_files(wh: Warehouse, files: DataFrame) -> DataFrame:
     """Take the lines of the named files (``file_name``) out of silver and quarantine
-    and correct the child fact, as if the files had never arrived. Bronze stays.
+    and correct the months of the child fact that they touch, as if the files had never
+    arrived. Bronze stays.
 
     Returns the fact rows that changed, with the quantity before and after.
     """
-    before = materialize(child_fact(wh))
-    names = files.select("file_name")
+    names = materialize(files.select("file_name").distinct())
+    months = _months(wh.read("silver", "orders", SILVER_TABLE_SCHEMA).join(names, "file_name", "left_semi"))
+    touched = F.col("date").isin(months)
+    before = materialize(child_fact(wh).filter(touched))
     if wh.exists("state", "withdrawn_files"):
-        names = names.unionByName(wh.read("state", "withdrawn_files", "file_name string"))
-    wh.overwrite(materialize(names.distinct()), "state", "withdrawn_files")
-    refresh_months(wh)
-    changes = row_changes(before, child_fact(wh), ["date", "product_code", "customer_code"], "sold_quantity")
+        names = materialize(names.union(wh.read("state", "withdrawn_files", "file_name string")).distinct())
+    wh.overwrite(names, "state", "withdrawn_files")
+    refresh_months(wh, months)
+    changes = row_changes(before, child_fact(wh).filter(touched), ["date", "product_code", "customer_code"], "sold_quantity")
     return changes.withColumnsRenamed({"before_sold_quantity": "before_quantity", "after_sold_quantity": "after_quantity"})
 
 

@@ -36,3 +36,12 @@ def sales_view(fact: DataFrame, calendar: DataFrame | None = None, customers: Da
         joined = join_period_price(joined, prices)
         joined = joined.withColumn("total_amount_inr", line_amount("sold_quantity", "price_inr"))
     return joined.select(*[c for c in VIEW_COLUMNS if c in joined.columns])
+
+
+def total_groups(fact: DataFrame, calendar: DataFrame, products: DataFrame, prices: DataFrame) -> DataFrame:
+    """The quarter and division that each month and product of the fact counts under in the
+    view, and the price that it is valued at."""
+    rows = fact.select("date", "product_code").distinct().withColumns(
+        {"customer_code": F.lit(None).cast("bigint"), "sold_quantity": F.lit(1).cast("bigint")})
+    view = sales_view(rows, calendar=calendar, products=products, prices=prices)
+    return view.select("date", "product_code", "year_quarter", "division", F.col("price_inr").alias("price"))

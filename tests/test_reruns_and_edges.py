@@ -6,12 +6,14 @@ from pyspark.sql import functions as F
 from ledgerloom.functions.numbers import clean_amount, to_whole_number
 from ledgerloom.operators.merge import upsert_dimension
 from ledgerloom.plans import pipeline as pipe
-from ledgerloom.plans.customers import child_dimension, key_conflicts
+from ledgerloom.plans.orders import monthly_fact
+from ledgerloom.plans.customers import base_customers, child_dimension, key_conflicts
 from ledgerloom.plans.order_reports import inconsistent_orders
 from ledgerloom.plans.pipeline import ParentFactLoader, parent_fact
 from ledgerloom.plans.rules import PRODUCT_ID_PATTERN
 from ledgerloom.sources.landing import field_count
 from ledgerloom.sources.warehouse import Warehouse
+from ledgerloom.streaming.landing_stream import OrderIncrements
 
 
 def test_a_trailing_line_break_is_not_part_of_a_number(spark):
@@ -99,6 +101,36 @@ def test_released_order_ids_join_the_fact_once(loaded):
     assert quantities(wh) == fact
 
 
+def silver_quantities(wh):
+    rows = monthly_fact(pipe.silver_lines(wh)).collect()
+    return {(str(r.date)[:7], r.customer_code): r.sold_quantity for r in rows}
+
+
+def test_releases_of_two_forms_and_later_loads_keep_fact_and_silver_equal(spark, loaded):
+    wh, lookup = loaded
+    pipe.release_order_ids(wh, lookup, r"^A\S{11}4\z")
+    assert quantities(wh) == silver_quantities(wh) == {("2025-07", 1): 5, ("2025-08", 1): 13}
+    pipe.release_order_ids(wh, lookup, r"^A\S{11}5\z")
+    after = {("2025-07", 1): 5, ("2025-08", 1): 13, ("2025-09", 2): 3}
+    assert quantities(wh) == silver_quantities(wh) == after
+    # Landed after the releases: one id of a released form, one of no accepted form (made up for the test).
+    lines = ["order_id,order_placement_date,customer_id,product_id,order_qty",
+             "A000000000015,2025-09-05,2,10000001,6", "A0000000000016,2025-09-05,2,10000001,1"]
+    landed = spark.createDataFrame([("n1", i + 1, line) for i, line in enumerate(lines)], "file_name string, line_no int, line string")
+    OrderIncrements(wh, lookup)(landed.withColumn("file_modified", F.lit("2025-12-01").cast("timestamp")), 0)
+    assert quantities(wh) == silver_quantities(wh) == after | {("2025-09", 2): 9}
+    assert {r.order_id for r in pipe.order_rejects(wh).collect()} == {"A000000000006", "A0000000000016"}
+    pipe.run_backfill(wh, order_lines(spark, LINES), lookup)
+    assert quantities(wh) == silver_quantities(wh) == after | {("2025-09", 2): 9}
+
+
+def test_customer_ids_beyond_a_bigint_are_left_out(spark):
+    rows = [("1" * 20, "Big", "Vallon"), ("7", "small shop", "Vallon"), (None, None, None)]
+    raw = spark.createDataFrame(rows, "customer_id string, customer_name string, city string")
+    spellings = spark.createDataFrame([("Vallon", "Vallon")], "spelling string, city string")
+    assert [tuple(r) for r in base_customers(raw, spellings).collect()] == [("7", "Small Shop", "Vallon")]
+
+
 def test_withdrawn_files_leave_no_trace_in_the_fact(spark, loaded):
     wh, _ = loaded
     files = spark.createDataFrame([("f1",)], "file_name string")
