@@ -139,28 +139,33 @@ class Languages:
 
 
 def sample_texts(labelled: DataFrame, lang_col: str, text_col: str, texts: int, characters: int) -> dict[str, str]:
-    """At most ``texts`` different texts a language, chosen by hash, ``characters`` of each."""
+    """Different whole texts of each language, chosen by hash: at most ``texts``, as long as
+    they have no more than ``characters`` together. A longer text is taken, whole and
+    alone, only if a language has no shorter one."""
     rows = labelled.where(F.col(lang_col).isNotNull() & F.col(text_col).rlike(r"\p{L}")).select(
-        F.col(lang_col).alias("lang"), F.substring(text_col, 1, characters).alias("text")
-    ).withColumn("order", F.xxhash64("text"))
+        F.col(lang_col).alias("lang"), F.col(text_col).alias("text")
+    ).withColumn("order", F.struct((F.length("text") > characters).alias("long"), F.xxhash64("text").alias("hash")))
     by_hash = Window.partitionBy("lang").orderBy("order")
     # Copies are told by their hash, so only the chosen texts are moved.
-    chosen = rows.select("lang", "order").distinct().withColumn("n", F.row_number().over(by_hash)).where(F.col("n") <= texts)
+    chosen = rows.select("lang", "order").distinct().withColumn("n", F.row_number().over(by_hash)).where(
+        (F.col("n") <= texts) & (~F.col("order.long") | (F.col("n") == 1)))
     found = rows.join(F.broadcast(chosen), ["lang", "order"]).groupBy("lang", "n").agg(F.min("text").alias("text")).collect()
     samples: dict[str, list[str]] = {}
     for row in sorted(found, key=lambda r: (r.lang, r.n)):
-        samples.setdefault(row.lang, []).append(row.text)
+        sample = samples.setdefault(row.lang, [])
+        if not sample or sum(map(len, sample)) + len(row.text) <= characters:
+            sample.append(row.text)
     return {lang: "\n".join(parts) for lang, parts in samples.items()}
 
 
 def identify_language(documents: DataFrame, labelled: DataFrame, carry: list[str] | None = None, id_col: str = "doc_id",
                       text_col: str = "text", lang_col: str = "lang", texts: int = 40,
-                      characters: int = 1000) -> DataFrame:
+                      characters: int = 40_000) -> DataFrame:
     """Language of every document: ``document`` (a struct of the columns in ``carry``,
     the id alone by default), ``language`` and ``score``.
 
-    The models learn from ``labelled`` alone: up to ``texts`` different texts a language, the
-    first ``characters`` of each; every document is parsed whole. ``score`` is from 0 to
+    The models learn from ``labelled`` alone: up to ``texts`` different whole texts a language
+    with ``characters`` together; every document is parsed whole. ``score`` is from 0 to
     1: how many fewer bits the winner needs than the next language (ties: the first
     by name, score 0; a single language scores 1). A text that is null or has no letter
     is ``und`` with score 0, and so is every text if nothing is labelled.
