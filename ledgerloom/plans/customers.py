@@ -40,19 +40,20 @@ def clean_cities(df: DataFrame, spellings: DataFrame, city_col: str = "city") ->
     )
 
 
-def base_customers(raw: DataFrame, spellings: DataFrame, rules: CustomerRules = CustomerRules()) -> DataFrame:
+def base_customers(raw: DataFrame, spellings: DataFrame, rules: CustomerRules = CustomerRules(),
+                   keep: tuple[str, ...] = ()) -> DataFrame:
     """Exact copies dropped, ids trimmed (ids that are no digits or exceed a bigint left
     out), names cleaned and title-cased, cities fixed and allow-listed; no override fill
     yet.
 
-    Columns: ``customer_id``, ``customer_name``, ``city``.
+    Columns: ``customer_id``, ``customer_name``, ``city`` and those in ``keep``.
     """
     deduped = dedupe_rows(raw)
     cid = F.trim(F.col("customer_id"))
     t = deduped.filter(id_is_valid(cid, rules.id_pattern) & cid.try_cast("bigint").isNotNull()).select(
         cid.alias("customer_id"),
         title_case(normalize_space("customer_name")).alias("customer_name"),
-        F.col("city"),
+        F.col("city"), *keep,
     )
     return clean_cities(t, spellings)
 
