@@ -25,6 +25,7 @@ from ledgerloom.plans import prices as prc
 from ledgerloom.plans import products as prod
 from ledgerloom.plans import reports as rep
 from ledgerloom.plans.model import SourceTables, StarModel
+from ledgerloom.plans import repairs
 from ledgerloom.plans.view import total_groups
 from ledgerloom.plans.standing import load_increments, load_whole, open_warehouse
 from ledgerloom.sources.tables import publish_view
@@ -110,13 +111,15 @@ def names_with_city_gaps(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def product_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Catalogue rows with a malformed product id, with original values."""
-    return _model(spark, source_dir).product_quarantine
+    """Catalogue rows with a malformed product id, with original values, as stored."""
+    wh, m = _stored(spark, source_dir)
+    return wh.overwrite(m.product_quarantine, "quarantine", "products")
 
 
 def price_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Rejected price rows with every reason."""
-    return _model(spark, source_dir).price_quarantine
+    """Rejected price rows with every reason, as stored."""
+    wh, m = _stored(spark, source_dir)
+    return wh.overwrite(m.price_quarantine, "quarantine", "prices")
 
 
 def latest_price_reference_mode(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -142,8 +145,10 @@ def price_year_changes(spark: SparkSession, source_dir: str) -> DataFrame:
 # Order lines -------------------------------------------------------------------------
 
 def order_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Rejected backfill order lines with all their reasons."""
-    return _model(spark, source_dir).order_quarantine
+    """Rejected backfill order lines with all their reasons, as the load stored them."""
+    wh, m = _stored(spark, source_dir)
+    pipe.write_checked(wh, m.order_lines_checked, pipe.BACKFILL_BATCH)
+    return pipe.order_rejects(wh).drop("batch_id")
 
 
 def marked_order_lines(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -305,6 +310,12 @@ def revenue_change_drivers(spark: SparkSession, source_dir: str) -> DataFrame:
     return rep.revenue_change_drivers(m.gold_fact, m.dim_prices, m.dim_products)
 
 
+def revenue_at_month_price(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The child's sales at the price in force in the order month and at the yearly price."""
+    m = _model(spark, source_dir)
+    return rep.revenue_at_month_price(m.child_fact, prc.price_per_month(m.prices_kept), m.dim_prices)
+
+
 def customer_cohorts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Customer retention by first month."""
     return rep.customer_cohorts(_model(spark, source_dir).gold_fact)
@@ -464,6 +475,15 @@ def withdraw_order_files(spark: SparkSession, source_dir: str) -> DataFrame:
     return _withdraw_disputed(_run_increments(spark, source_dir), SourceTables(spark, source_dir))
 
 
+def repair_product_ids(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Find the true id of products whose catalogue id has one corrupt character, and load
+    the products, their prices and their quarantined order lines."""
+    wh, t = _run_increments(spark, source_dir), SourceTables(spark, source_dir)
+    open_warehouse(wh, t)
+    lookup = wh.read("silver", "product_lookup", "product_id string, product_code string")
+    return repairs.repair_product_ids(wh, t.child_products, t.child_prices, t.category_divisions, lookup)
+
+
 def fact_month_refresh_log(spark: SparkSession, source_dir: str) -> DataFrame:
     """Months that each landed delivery recomputed, and the fact rows it rewrote, from the
     log stored with the fact."""

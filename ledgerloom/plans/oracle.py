@@ -689,7 +689,36 @@ FROM child_fact f LEFT JOIN corrected c
   ON f.date = c.date AND f.product_code = c.product_code AND f.customer_code IS NOT DISTINCT FROM c.customer_code
 WHERE c.date IS NULL OR f.sold_quantity IS DISTINCT FROM c.sold_quantity"""
 
+REVENUE_AT_MONTH_PRICE = GOLD_CTE + f""", {DIMS_CTE},
+sold AS (SELECT date, product_code, CAST(sum(sold_quantity) AS BIGINT) AS sold_quantity FROM child_fact GROUP BY ALL),
+by_month AS (SELECT product_code, month, max(price_inr) AS price FROM kept GROUP BY ALL),
+in_force AS (
+  SELECT s.date, s.product_code, arg_max(m.price, m.month) AS month_price
+  FROM sold s JOIN by_month m ON m.product_code = s.product_code AND m.month <= s.date AND m.price <> 0 GROUP BY ALL),
+priced AS (
+  SELECT s.*, f.month_price, p.price_inr AS year_price
+  FROM sold s LEFT JOIN in_force f USING (date, product_code)
+  LEFT JOIN dim_prices p ON p.product_code = s.product_code AND p.year = year(s.date))
+SELECT *, sold_quantity * month_price AS month_revenue, sold_quantity * year_price AS year_revenue,
+       sold_quantity * year_price - sold_quantity * month_price AS difference
+FROM priced"""
+
+REPAIR_PRODUCT_IDS = GOLD_CTE + """,
+unknown AS (SELECT tpid, qty FROM t3 WHERE reasons = ['product_unknown']
+            UNION ALL SELECT tpid, qty FROM inc_t3 WHERE reasons = ['product_unknown']),
+corrupt AS (SELECT DISTINCT trim(product_id) AS id FROM child_products
+            WHERE length(trim(product_id)) = 8 AND length(regexp_replace(trim(product_id), '[^0-9]', '', 'g')) = 7),
+fits AS (SELECT c.id AS malformed_id, u.tpid AS product_id FROM corrupt c JOIN (SELECT DISTINCT tpid FROM unknown) u
+         ON hamming(c.id, u.tpid) = 1),
+pairs AS (SELECT * FROM fits QUALIFY count(*) OVER (PARTITION BY malformed_id) = 1
+                                 AND count(*) OVER (PARTITION BY product_id) = 1)
+SELECT malformed_id, product_id, sha256(product_id) AS product_code, count(*) AS released_lines,
+       CAST(sum(try_cast(regexp_extract(qty, '^([+-]?[0-9]+)', 1) AS BIGINT)) AS BIGINT) AS released_quantity
+FROM pairs JOIN unknown ON tpid = product_id GROUP BY ALL"""
+
 ORACLE = {
+    "revenue_at_month_price": REVENUE_AT_MONTH_PRICE,
+    "repair_product_ids": REPAIR_PRODUCT_IDS,
     "customer_revenue_rank_dense": CUSTOMER_REVENUE_RANK_DENSE,
     "revenue_change_drivers": REVENUE_CHANGE_DRIVERS,
     "inconsistent_orders": INCONSISTENT_ORDERS,

@@ -6,10 +6,10 @@
   the months a batch touches, so late lines land in their own month and nothing is
   double-counted. The parent's fact lives in its own table and is never rewritten by
   child loads.
-* Lines are never taken out of stored batches. Withdrawn files and released order ids
-  are recorded as state, which every read of silver and quarantine applies, so a
-  correction that is cut off can simply run again. Once order ids of some form are
-  released, later loads take lines with such ids as valid too.
+* Lines are never taken out of stored batches. Withdrawn files, released order ids and
+  repaired product ids are recorded as state, which every read of silver and quarantine
+  applies, so a correction that is cut off can simply run again. Once order ids of some
+  form are released, or a product id is repaired, later loads take such lines as valid too.
 """
 
 from __future__ import annotations
@@ -66,9 +66,10 @@ def write_checked(wh: Warehouse, checked: DataFrame, batch_id: int) -> None:
     staged = wh.overwrite(checked, "staging", "checked_orders")
     silver, rejects = ords.split_checked(staged)
     write_silver(wh, silver, rejects, batch_id)
-    patterns = released_patterns(wh)
-    if patterns:
-        accepted = staged.filter(_only_id_fails(patterns)).withColumn("reasons", F.array().cast("array<string>"))
+    patterns, repairs = released_patterns(wh), repaired_products(wh)
+    if patterns or repairs is not None:
+        accepted = _forgiven(staged, patterns, repairs).filter("_forgiven").withColumns({
+            "reasons": F.array().cast("array<string>"), "product_code": F.coalesce("product_code", "_repaired_code")})
         wh.overwrite_batch(ords.with_order_month(ords.split_checked(accepted)[0]), "silver", "orders",
                            released_batch(batch_id), ["order_month"])
 
@@ -85,10 +86,13 @@ def silver_lines(wh: Warehouse) -> DataFrame:
 
 
 def order_rejects(wh: Warehouse) -> DataFrame:
-    """Quarantined order lines, without released lines and those of withdrawn files."""
+    """Quarantined order lines, without those that a correction made valid and those of
+    withdrawn files."""
     rejects = _without_withdrawn(wh, wh.read("quarantine", "orders", REJECT_SCHEMA))
-    patterns = released_patterns(wh)
-    return rejects.filter(~_only_id_fails(patterns)) if patterns else rejects
+    patterns, repairs = released_patterns(wh), repaired_products(wh)
+    if not patterns and repairs is None:
+        return rejects
+    return _forgiven(rejects, patterns, repairs).filter("not _forgiven").select(*rejects.columns)
 
 
 def released_patterns(wh: Warehouse) -> list[str]:
@@ -96,12 +100,44 @@ def released_patterns(wh: Warehouse) -> list[str]:
     return sorted(r[0] for r in wh.read("state", "released_order_ids", "pattern string").collect())
 
 
-def _only_id_fails(patterns: list[str]) -> F.Column:
-    """The order id is all that a rejected line fails on, and it matches one of ``patterns``."""
+def repaired_products(wh: Warehouse) -> DataFrame | None:
+    """Products whose corrupt catalogue id was repaired (``malformed_id``, ``product_id``,
+    ``product_code``), or None if there never was one."""
+    return wh.read_current("state", "repaired_products")
+
+
+def _forgiven(lines: DataFrame, patterns: list[str], repairs: DataFrame | None) -> DataFrame:
+    """Checked or quarantined lines with ``_forgiven``: whether they fail, but only on an
+    order id that matches one of ``patterns`` or on a product among ``repairs``, whose code
+    is ``_repaired_code``."""
+    known = F.lit(None).cast("string")
+    if repairs is not None:
+        codes = repairs.select(F.col("product_id").alias("_repaired_id"), F.col("product_code").alias("_code"))
+        lines = lines.join(codes, F.trim("product_id") == F.col("_repaired_id"), "left")
+        known = F.col("_code")
     matches = F.lit(False)
     for pattern in patterns:
         matches = matches | F.coalesce(F.trim("order_id").rlike(pattern), F.lit(False))
-    return (F.col("reasons") == F.array(F.lit("order_id"))) & matches
+    excused = F.array(F.when(matches, F.lit("order_id")), F.when(known.isNotNull(), F.lit("product_unknown")))
+    fails = F.size("reasons") > 0
+    return lines.withColumns({"_repaired_code": known,
+                              "_forgiven": fails & (F.size(F.array_except("reasons", excused)) == 0)})
+
+
+def _take_forgiven(wh: Warehouse, lookup: DataFrame, patterns: list[str], repairs: DataFrame | None) -> DataFrame:
+    """Bring the quarantined lines that these corrections make valid into silver and
+    recompute their months; the silver lines taken from quarantine so far."""
+    rejects = _without_withdrawn(wh, wh.read("quarantine", "orders", REJECT_SCHEMA))
+    accepted = _forgiven(rejects, patterns, repairs).filter("_forgiven").select(*rejects.drop("reasons").columns)
+    if repairs is not None:
+        lookup = lookup.unionByName(repairs.select(*lookup.columns)).distinct()
+    rules = OrderRules(order_id_pattern="|".join([OrderRules().order_id_pattern, *patterns]))
+    silver = ords.split_checked(ords.check_orders(accepted, lookup, rules), keep=("batch_id",))[0]
+    wh.overwrite_partitions(ords.with_order_month(silver).withColumn("batch_id", released_batch(F.col("batch_id"))),
+                            "silver", "orders", ["batch_id", "order_month"])
+    released = silver_lines(wh).filter(F.col("batch_id") < BACKFILL_BATCH)
+    refresh_months(wh, _months(released))
+    return released
 
 
 def batch_months(wh: Warehouse, batch_id: int) -> list:
@@ -146,15 +182,8 @@ def release_order_ids(wh: Warehouse, lookup: DataFrame, pattern: str) -> DataFra
     and after.
     """
     before = materialize(child_fact(wh))
-    rejects = _without_withdrawn(wh, wh.read("quarantine", "orders", REJECT_SCHEMA))
     patterns = sorted({*released_patterns(wh), pattern})
-    accepted = rejects.filter(_only_id_fails(patterns)).drop("reasons")
-    checked = ords.check_orders(accepted, lookup, OrderRules(order_id_pattern="|".join(patterns)))
-    silver = ords.with_order_month(ords.split_checked(checked, keep=("batch_id",))[0])
-    wh.overwrite_partitions(silver.withColumn("batch_id", released_batch(F.col("batch_id"))), "silver", "orders",
-                            ["batch_id", "order_month"])
-    released = silver_lines(wh).filter(F.col("batch_id") < BACKFILL_BATCH)
-    refresh_months(wh, _months(released))
+    released = _take_forgiven(wh, lookup, patterns, repaired_products(wh))
     wh.overwrite(wh.spark.createDataFrame([(p,) for p in patterns], "pattern string"), "state", "released_order_ids")
 
     row = F.struct("date", "product_code", "customer_code").alias("_row")
@@ -166,6 +195,21 @@ def release_order_ids(wh: Warehouse, lookup: DataFrame, pattern: str) -> DataFra
         "_row.*", "released_lines", "before_quantity", "after_quantity")
 
 
+def take_repaired_products(wh: Warehouse, lookup: DataFrame, repairs: DataFrame) -> DataFrame:
+    """Accept quarantined lines whose product was unknown only because its catalogue id
+    was corrupt: they join the silver lines, and their months are recomputed. ``repairs``
+    is as :func:`repaired_products` gives it; earlier repairs stay.
+
+    Returns ``product_id`` with its ``released_lines`` and ``released_quantity``.
+    """
+    earlier = repaired_products(wh)
+    every = repairs if earlier is None else materialize(earlier.unionByName(repairs).distinct())
+    released = _take_forgiven(wh, lookup, released_patterns(wh), every)
+    wh.write_version(every, "state", "repaired_products")
+    return released.join(repairs.select("product_id"), "product_id", "left_semi").groupBy("product_id").agg(
+        F.count(F.lit(1)).alias("released_lines"), F.sum("quantity").cast("bigint").alias("released_quantity"))
+
+
 def withdraw_files(wh: Warehouse, files: DataFrame) -> DataFrame:
     """Take the lines of the named files (``file_name``) out of silver and quarantine
     and correct the months of the child fact that they touch, as if the files had never

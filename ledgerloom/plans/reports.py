@@ -233,6 +233,33 @@ def revenue_change_drivers(fact: DataFrame, prices: DataFrame, products: DataFra
         F.when(priced, rate).cast("bigint").alias("price_effect"))
 
 
+def revenue_at_month_price(fact: DataFrame, monthly: DataFrame, yearly: DataFrame) -> DataFrame:
+    """Sales of each month and product at the price in force that month and at the yearly
+    price, and how far the two revenues differ.
+
+    The price in force is that of the latest month, not after the sale's, whose price is
+    known (0 stands for an unknown one). ``monthly`` holds one price a product and month,
+    ``yearly`` one a product and year. Without a price the revenue is null.
+    """
+    sold = fact.groupBy("date", "product_code").agg(F.sum("sold_quantity").cast("bigint").alias("sold_quantity"))
+    # Each known price holds until the next one, so a sale meets one price at most.
+    following = F.lead("month").over(Window.partitionBy("product_code").orderBy("month"))
+    spans = monthly.filter("price_inr <> 0").select(
+        F.col("product_code").alias("_product"), F.col("price_inr").cast("bigint").alias("month_price"),
+        F.col("month").alias("_from"), following.alias("_until"))
+    in_force = (F.col("product_code") == F.col("_product")) & (F.col("date") >= F.col("_from")) & (
+        F.col("_until").isNull() | (F.col("date") < F.col("_until")))
+    by_year = yearly.select(F.col("product_code").alias("_priced"), F.col("year").alias("_year"),
+                            F.col("price_inr").cast("bigint").alias("year_price"))
+    priced = sold.join(spans, in_force, "left").join(
+        by_year, (F.col("product_code") == F.col("_priced")) & (F.year("date") == F.col("_year")), "left")
+    revenue = {"month_revenue": F.col("sold_quantity") * F.col("month_price"),
+               "year_revenue": F.col("sold_quantity") * F.col("year_price")}
+    return priced.select("date", "product_code", "sold_quantity", "month_price", "year_price",
+                         *[r.alias(name) for name, r in revenue.items()],
+                         (revenue["year_revenue"] - revenue["month_revenue"]).alias("difference"))
+
+
 def price_year_changes(prices: DataFrame) -> DataFrame:
     """Products with both a 2024 and a 2025 price and the relative change."""
     p = prices.groupBy("product_code").pivot("year", [2024, 2025]).agg(F.max("price_inr"))
