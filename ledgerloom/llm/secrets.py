@@ -45,24 +45,39 @@ CLASSES = (
 )
 _KINDS = ("assign", "access", "hex", *(c.kind for c in CLASSES))
 _SPAN = "array<struct<start:int,rank:int,kind:string,stop:int,found:string>>"
+_BLOCK = 256
+
+
+def _bind(value: str, name: str, body: str) -> str:
+    """SQL for ``body`` with ``name`` standing for ``value``, which is computed once."""
+    return f"element_at(transform(array({value}), {name} -> {body}), 1)"
+
+
+def running_sums(numbers: str) -> str:
+    """SQL for the running sums of an array of numbers. An array can only grow by being
+    copied, so the sums are built in blocks and the long array is put together once."""
+    blocks = f"transform(sequence(0, size(_n) div {_BLOCK}), b -> slice(_n, b * {_BLOCK} + 1, {_BLOCK}))"
+    before = "aggregate(_blocks, array(0), (s, b) -> concat(s, array(element_at(s, -1) + aggregate(b, 0, (t, n) -> t + n))))"
+    within = f"slice(aggregate(b, array(base), (s, n) -> concat(s, array(element_at(s, -1) + n))), 2, {_BLOCK})"
+    sums = f"flatten(zip_with(_blocks, slice({before}, 1, size(_blocks)), (b, base) -> {within}))"
+    return _bind(numbers, "_n", _bind(blocks, "_blocks", sums))
 
 
 def spans_of(text: str, pattern: str, kind: str) -> Column:
     """Leftmost, non-overlapping matches in the column ``text`` with their places in
     characters. What lies between the matches gives the places."""
     literal = pattern.replace("\\", "\\\\").replace("'", "\\'")
-    return F.expr(f"""
-        aggregate(
-            zip_with(regexp_extract_all({text}, '{literal}', 0), split({text}, '{literal}', -1),
-                     (found, gap) -> named_struct('found', found, 'gap', length(gap))),
-            named_struct('at', 0, 'spans', cast(array() as {_SPAN})),
-            (s, m) -> if(m.found is null, s, named_struct(
-                'at', s.at + m.gap + length(m.found),
-                'spans', concat(s.spans, array(named_struct(
-                    'start', s.at + m.gap, 'rank', {_KINDS.index(kind)}, 'kind', '{kind}',
-                    'stop', s.at + m.gap + length(m.found), 'found', m.found))))),
-            s -> s.spans)
-    """)
+    matches = f"""
+        zip_with(regexp_extract_all({text}, '{literal}', 0), split({text}, '{literal}', -1),
+                 (found, gap) -> named_struct('found', found, 'size', coalesce(length(found), 0), 'gap', length(gap)))
+    """
+    stops = running_sums("transform(_m, m -> m.gap + m.size)")
+    spans = f"""
+        zip_with(_m, {stops}, (m, stop) -> named_struct(
+            'start', stop - m.size, 'rank', {_KINDS.index(kind)}, 'kind', '{kind}', 'stop', stop, 'found', m.found))
+    """
+    # The text after the last match has no match beside it.
+    return F.expr(f"cast(filter({_bind(matches, '_m', spans)}, m -> m.found is not null) as {_SPAN})")
 
 
 def random_part(found: str, group: CharacterClass) -> str:
@@ -71,19 +86,22 @@ def random_part(found: str, group: CharacterClass) -> str:
     size = group.window
     text = f"lower({found})" if group.fold else found
     codes = f"transform(filter(split({text}, ''), c -> c <> ''), c -> instr('{group.alphabet}', c))"
+    # The counts are a string with one character for each of the alphabet, '0' for none, so
+    # that a window changes two characters of it and not a whole array.
+    entering, leaving = (f"(ascii(substring(s.counts, c.{c}, 1)) - 48)" for c in ("new", "old"))
+    added = f"overlay(s.counts placing char({entering} + 49) from c.new)"
     # n * log2(n) summed over the counts is all that changes in the entropy of a window.
     weight = "if({0} < 2, 0D, ({0}) * log2({0}))".format
-    entering, leaving = "s.counts[c.new - 1]", "s.counts[c.old - 1]"
     random = f"s.at >= {size} and log2({size}) - s.total / {size} >= {group.bits} - 1e-9"
     seen = f"'first', if({random} and s.first < 0, s.at - {size}, s.first), 'last', if({random}, s.at, s.last)"
     return f"""
         aggregate(
             zip_with({codes}, slice(concat(array_repeat(0, {size}), {codes}), 1, length({found})),
                      (new, old) -> named_struct('new', new, 'old', old)),
-            named_struct('counts', array_repeat(0, {len(group.alphabet)}), 'total', 0D, 'at', 0, 'first', -1, 'last', -1),
+            named_struct('counts', repeat('0', {len(group.alphabet)}), 'total', 0D, 'at', 0, 'first', -1, 'last', -1),
             (s, c) -> named_struct(
-                'counts', if(c.new = c.old, s.counts, transform(
-                    s.counts, (n, i) -> n + if(i + 1 = c.new, 1, 0) - if(i + 1 = c.old, 1, 0))),
+                'counts', if(c.new = c.old, s.counts, if(c.old = 0, {added},
+                    overlay({added} placing char({leaving} + 47) from c.old))),
                 'total', if(c.new = c.old, s.total,
                     s.total + {weight(entering + " + 1")} - {weight(entering)}
                     + if(c.old = 0, 0D, {weight(leaving + " - 1")} - {weight(leaving)})),

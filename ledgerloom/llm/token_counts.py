@@ -3,7 +3,9 @@
 A text is cut before its white space; the distinct parts of a task are inserted in a
 trie together. The best segmentation of a prefix depends on the prefix alone, so its
 score is computed once for all parts that share it, level by level, and the number of
-pieces is read off where a part ends.
+pieces is read off where a part ends. The vocabulary is a trie too, and only pieces that
+the text spells are followed in it. Long parts are first cut wherever no piece can lie
+across, which leaves the best segmentation as it is.
 
 The vocabulary is a file of byte pieces in rank order. A piece's log-probability comes
 from its rank by Zipf's law, so nothing is trained.
@@ -12,20 +14,24 @@ from its rank by Zipf's law, so nothing is trained.
 from __future__ import annotations
 
 import base64
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from ledgerloom.llm.storage import map_texts
-from ledgerloom.llm.text import ASCII_SPACE, buffers, mix, slices, span_hashes
+from ledgerloom.llm.text import ASCII_SPACE, buffers, slices, span_hashes
 
 # Last UTF-8 bytes of the non-ASCII white-space characters. A text isn't cut after one
 # of them: white space must stay together.
 _SPACE_TAILS = [*range(0x80, 0x8B), 0x9F, 0xA0, 0xA8, 0xA9, 0xAF]
 
-_STEP = np.uint64(0x9E3779B97F4A7C15)
 _MICRO = 1_000_000
+_NO_PIECE = np.iinfo(np.int64).min
+# Parts with more bytes than this are cut further; that many places are looked at together.
+_LONG = 48
+_STRETCH = 1 << 20
 
 
 def stretches(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -49,65 +55,112 @@ def read_pieces(path: str) -> list[bytes]:
     return [base64.b64decode(piece) for piece, _ in sorted(ranked, key=lambda r: int(r[1]))]
 
 
-def piece_table(pieces: list[bytes]) -> tuple[np.ndarray, np.ndarray, list[int]]:
-    """Hashes of the pieces in order, their log-probabilities in micro-nats, and the
-    piece lengths in use."""
-    hashes = []
+@dataclass(frozen=True)
+class PieceTrie:
+    """The vocabulary as a trie: ``edges`` (node * 256 + byte, sorted) lead to ``targets``;
+    ``scores`` holds the log-probability in micro-nats of the piece that ends in a node."""
+
+    edges: np.ndarray
+    targets: np.ndarray
+    scores: np.ndarray
+
+    def follow(self, nodes: np.ndarray, byte: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Which of ``nodes`` have an edge for their byte, and where these edges lead."""
+        wanted = nodes * 256 + byte
+        place = np.minimum(np.searchsorted(self.edges, wanted), len(self.edges) - 1)
+        found = np.flatnonzero(self.edges[place] == wanted)
+        return found, self.targets[place[found]]
+
+
+def piece_trie(pieces: list[bytes]) -> PieceTrie:
+    """The trie of pieces given most common first."""
+    edges: dict[int, int] = {}
+    ends = []
     for piece in pieces:
-        h = 0
+        node = 0
         for byte in piece:
-            h = (h * int(_STEP) + byte + 1) % (1 << 64)
-        hashes.append(h)
-    keys = mix(np.array(hashes, np.uint64))
+            node = edges.setdefault(node * 256 + byte, len(edges) + 1)
+        ends.append(node)
     score = -np.log(np.arange(len(pieces)) + 2.7)
-    score = np.rint(_MICRO * (score - np.log(np.exp(score).sum()))).astype(np.int64)
+    scores = np.full(len(edges) + 1, _NO_PIECE)
+    scores[ends] = np.rint(_MICRO * (score - np.log(np.exp(score).sum()))).astype(np.int64)
+    keys = np.fromiter(edges, np.int64, len(edges))
     order = np.argsort(keys)
-    return keys[order], score[order], sorted({len(p) for p in pieces})
-
-
-def count_pieces(parts: list[bytes], table: tuple[np.ndarray, np.ndarray, list[int]]) -> np.ndarray:
+    return PieceTrie(keys[order], np.fromiter(edges.values(), np.int64, len(edges))[order], scores)
+
+
+def free_cuts(text: np.ndarray, ends: np.ndarray, trie: PieceTrie) -> np.ndarray:
+    """Places that no piece lies across, by the end of the part that each byte is in: the
+    starts of stretches whose best segmentations don't depend on each other."""
+    reach = np.arange(1, len(text) + 1)
+    for low in range(0, len(text), _STRETCH):
+        at = np.arange(low, min(low + _STRETCH, len(text)))
+        begin, node = at, np.zeros(len(at), np.int64)
+        while len(at):
+            found, node = trie.follow(node, text[at])
+            begin, at = begin[found], at[found] + 1
+            whole = trie.scores[node] != _NO_PIECE
+            reach[begin[whole]] = at[whole]
+            inside = at < ends[begin]
+            begin, at, node = begin[inside], at[inside], node[inside]
+    return np.flatnonzero(np.append(0, np.maximum.accumulate(reach)[:-1]) <= np.arange(len(text)))
+
+
+def count_pieces(parts: list[bytes], trie: PieceTrie) -> np.ndarray:
     """Pieces in the best segmentation of each part (ties: fewest pieces). Every single
     byte must be a piece."""
-    keys, scores, lengths = table
     size = np.fromiter(map(len, parts), np.int64, len(parts))
+    long = np.flatnonzero(size > _LONG)
+    if not len(long):
+        return _count_short(parts, size, trie)
+    joined = b"".join(parts[i] for i in long)
+    ends = np.cumsum(size[long])
+    cuts = free_cuts(np.frombuffer(joined, np.uint8), np.repeat(ends, size[long]), trie)
+    known: dict[bytes, int] = {}
+    which = [known.setdefault(joined[a:b], len(known)) for a, b in zip(cuts.tolist(), [*cuts[1:].tolist(), len(joined)])]
+    short = np.flatnonzero(size <= _LONG)
+    distinct = [parts[i] for i in short] + list(known)
+    found = _count_short(distinct, np.fromiter(map(len, distinct), np.int64, len(distinct)), trie)
+    result = np.zeros(len(parts), np.int64)
+    result[short] = found[: len(short)]
+    result[long] = np.add.reduceat(found[len(short) :][which], np.searchsorted(cuts, ends - size[long]))
+    return result
+
+
+def _count_short(parts: list[bytes], size: np.ndarray, trie: PieceTrie) -> np.ndarray:
     text = np.frombuffer(b"".join(parts), np.uint8)
     start = np.cumsum(size) - size
     result = np.zeros(len(parts), np.int64)
     order = np.argsort(-size, kind="stable")
     alive = np.searchsorted(-size[order], -np.arange(1, size.max(initial=0) + 1), "right")
-    node = np.zeros(len(parts), np.int64)
-    # The last levels of the trie: parent of each node, best score, its pieces, and the
-    # hashes of the bytes that lead to the node, one for each length.
-    levels = [(np.zeros(1, np.int64), np.zeros(1, np.int64), np.zeros(1, np.int64), {0: np.zeros(1, np.uint64)})]
+    branch_of = np.zeros(len(parts), np.int64)
+    # Best score and pieces of each branch of the last level, and the unfinished pieces that
+    # run through it, by branch: their node in the vocabulary, and score and pieces before them.
+    best, pieces = np.zeros(1, np.int64), np.zeros(1, np.int64)
+    owner, open_node, open_score, open_pieces = (np.zeros(0, np.int64) for _ in range(4))
     for depth, n in enumerate(alive.tolist(), 1):
         held = order[:n]
-        byte = text[start[held] + depth - 1].astype(np.int64)
-        branch, node_of = np.unique(node[held] * 256 + byte, return_inverse=True)
-        parent, step = branch >> 8, (branch & 255).astype(np.uint64) + np.uint64(1)
-        node[held] = node_of
-        above = levels[-1][3]
-        # h(last k bytes) = h(last k-1 bytes of the parent) * step + byte.
-        tails = {0: np.zeros(len(branch), np.uint64)}
-        for k in range(1, min(depth, lengths[-1]) + 1):
-            tails[k] = above[k - 1][parent] * _STEP + step
-        best, pieces = np.full(len(branch), np.iinfo(np.int64).min), np.zeros(len(branch), np.int64)
-        ancestor = parent
-        for k in range(1, min(depth, lengths[-1]) + 1):
-            _, score_before, pieces_before, _ = levels[-k]
-            if k in lengths:
-                wanted = mix(tails[k])
-                place = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
-                hit = np.flatnonzero(keys[place] == wanted)
-                total = score_before[ancestor[hit]] + scores[place[hit]]
-                count = pieces_before[ancestor[hit]] + 1
-                better = (total > best[hit]) | ((total == best[hit]) & (count < pieces[hit]))
-                best[hit[better]], pieces[hit[better]] = total[better], count[better]
-            if k < depth:
-                ancestor = levels[-k][0][ancestor]
-        levels.append((parent, best, pieces, tails))
-        del levels[: -lengths[-1]]
-        ends = held[size[held] == depth]
-        result[ends] = pieces[node[ends]]
+        branch, branch_of[held] = np.unique(branch_of[held] * 256 + text[start[held] + depth - 1], return_inverse=True)
+        parent, byte = branch >> 8, branch & 255
+        # Every branch takes over its parent's unfinished pieces; one more begins here.
+        first = np.searchsorted(owner, parent)
+        taken = np.searchsorted(owner, parent, "right") - first
+        child = np.repeat(np.arange(len(branch)), taken + 1)
+        base = np.cumsum(taken + 1) - taken - 1
+        from_open = np.arange(len(child)) - base[child] + first[child]
+        new = base + taken
+        node, score, count = (np.append(a, 0)[np.minimum(from_open, len(a))] for a in (open_node, open_score, open_pieces))
+        node[new], score[new], count[new] = 0, best[parent], pieces[parent]
+        kept, node = trie.follow(node, byte[child])
+        owner, open_node, open_score, open_pieces = child[kept], node, score[kept], count[kept]
+        whole = np.flatnonzero(trie.scores[node] != _NO_PIECE)
+        total, count, of = open_score[whole] + trie.scores[node[whole]], open_pieces[whole] + 1, owner[whole]
+        # Each branch has a whole piece at least: its last byte.
+        groups = np.searchsorted(of, np.arange(len(branch)))
+        best = np.maximum.reduceat(total, groups)
+        pieces = np.minimum.reduceat(np.where(total == best[of], count, np.iinfo(np.int64).max), groups)
+        done = held[size[held] == depth]
+        result[done] = pieces[branch_of[done]]
     return result
 
 
@@ -120,7 +173,7 @@ def count_tokens(documents: DataFrame, vocabulary: str, carry: list[str] | None
     ``max_known`` parts are kept for later texts of a task. A null or empty text has no
     tokens; repeated rows are counted alike.
     """
-    shared = documents.sparkSession.sparkContext.broadcast(piece_table(read_pieces(vocabulary)))
+    shared = documents.sparkSession.sparkContext.broadcast(piece_trie(read_pieces(vocabulary)))
 
     def run(batches):
         known, counts = np.zeros(0, np.uint64), np.zeros(0, np.int64)
