@@ -29,6 +29,7 @@ NOTICES = (
     ("MIT", "Licensed under the MIT License."),
     ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
     ("GPL-2.0", "This work is licensed under the GNU General Public License, version 2."),
+    ("AGPL-3.0", "This work is licensed under the GNU Affero General Public License, version 3."),
     ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
     ("CC-BY-4.0", "Licensed under CC BY 4.0."),
     ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
@@ -99,6 +100,30 @@ NOTICES = (
                 "or (at your option) any later version. This program is distributed in the hope that it will be useful, "
                 "but WITHOUT ANY WARRANTY; without even the implied warranty of MERCHANTABILITY or FITNESS FOR A "
                 "PARTICULAR PURPOSE. See the GNU Lesser General Public License for more details."),
+    ("AGPL-3.0", "This program is free software: you can redistribute it and/or modify it under the terms of the "
+                 "GNU Affero General Public License as published by the Free Software Foundation, either version 3 of the "
+                 "License, or (at your option) any later version. This program is distributed in the hope that it will be "
+                 "useful, but WITHOUT ANY WARRANTY; without even the implied warranty of MERCHANTABILITY or FITNESS FOR A "
+                 "PARTICULAR PURPOSE. See the GNU Affero General Public License for more details."),
+    ("EPL-2.0", "This program and the accompanying materials are made available under the terms of the Eclipse Public "
+                "License 2.0 which is available at https://www.eclipse.org/legal/epl-2.0/"),
+    ("BSL-1.0", "Distributed under the Boost Software License, Version 1.0. (See accompanying file LICENSE_1_0.txt or copy at "
+                "https://www.boost.org/LICENSE_1_0.txt)"),
+    ("BSL-1.0", "Permission is hereby granted, free of charge, to any person or organization obtaining a copy of the software "
+                "and accompanying documentation covered by this license (the \"Software\") to use, reproduce, display, "
+                "distribute, execute, and transmit the Software, and to prepare derivative works of the Software, and to "
+                "permit third-parties to whom the Software is furnished to do so, all subject to the following: The "
+                "copyright notices in the Software and this entire statement, including the above license grant, this "
+                "restriction and the following disclaimer, must be included in all copies of the Software, in whole or in "
+                "part, and all derivative works of the Software, unless such copies or derivative works are solely in the "
+                "form of machine-executable object code generated by a source language processor."),
+    ("Unlicense", "This is free and unencumbered software released into the public domain. Anyone is free to copy, modify, "
+                  "publish, use, compile, sell, or distribute this software, either in source code form or as a compiled "
+                  "binary, for any purpose, commercial or non-commercial, and by any means. In jurisdictions that recognize "
+                  "copyright laws, the author or authors of this software dedicate any and all copyright interest in the "
+                  "software to the public domain. We make this dedication for the benefit of the public at large and to the "
+                  "detriment of our heirs and successors. We intend this dedication to be an overt act of relinquishment in "
+                  "perpetuity of all present and future rights to this software under copyright law."),
 )
 FIELDS = "license string, dice double, matches array<struct<license string, line int, dice double>>"
 
