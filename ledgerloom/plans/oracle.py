@@ -17,7 +17,7 @@ def _initcap(x: str) -> str:
 
 
 def _collapse(x: str) -> str:
-    return f"trim(regexp_replace({x}, '\\s+', ' ', 'g'))"
+    return f"trim(regexp_replace({x}, '[\\p{{Z}}\\x{{09}}-\\x{{0D}}\\x{{85}}]+', ' ', 'g'))"
 
 
 def _date(x: str, fmt_sql: str, shape: str) -> str:

@@ -20,6 +20,7 @@ def test_normalize_space_and_title_case(spark):
     assert one_col(spark, vals, normalize_space) == ["zoë's fitness hub", "IRON sports", None, "red-green outfitters"]
     assert one_col(spark, vals, lambda c: title_case(normalize_space(c))) == [
         "Zoë's Fitness Hub", "Iron Sports", None, "Red-green Outfitters"]
+    assert one_col(spark, ["\u00a0Iron\u00a0 Gym\u2009\u3000Supplies\x0b"], normalize_space) == ["Iron Gym Supplies"]
 
 
 def test_split_variant_is_greedy_and_trims(spark):
