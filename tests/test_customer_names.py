@@ -11,6 +11,7 @@ CODE = 39000001
 # Each job with the number of its rows that name the customer.
 JOBS = {
     "build_dim_customers": 1,
+    "customer_city_review": 0,
 }
 
 
