@@ -12,6 +12,7 @@ CODE = 39000001
 JOBS = {
     "build_dim_customers": 1,
     "customer_city_review": 0,
+    "channel_revenue_rollup": 0,
 }
 
 
