@@ -13,6 +13,7 @@ JOBS = {
     "build_dim_customers": 1,
     "customer_city_review": 0,
     "channel_revenue_rollup": 0,
+    "customer_revenue_rank": 0,
 }
 
 
