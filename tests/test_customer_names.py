@@ -14,6 +14,7 @@ JOBS = {
     "customer_city_review": 0,
     "channel_revenue_rollup": 0,
     "customer_revenue_rank": 0,
+    "customer_orders": 0,
 }
 
 
