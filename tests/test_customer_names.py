@@ -15,6 +15,7 @@ JOBS = {
     "channel_revenue_rollup": 0,
     "customer_revenue_rank": 0,
     "customer_orders": 0,
+    "customer_upsert_changes": 1,
 }
 
 
