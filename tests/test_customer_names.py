@@ -16,6 +16,7 @@ JOBS = {
     "customer_revenue_rank": 0,
     "customer_orders": 0,
     "customer_upsert_changes": 1,
+    "customer_revenue_rank_dense": 0,
 }
 
 
