@@ -17,6 +17,7 @@ JOBS = {
     "customer_orders": 0,
     "customer_upsert_changes": 1,
     "customer_revenue_rank_dense": 0,
+    "customers_sorted_preview": 1,
 }
 
 
