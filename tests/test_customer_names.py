@@ -18,6 +18,7 @@ JOBS = {
     "customer_upsert_changes": 1,
     "customer_revenue_rank_dense": 0,
     "customers_sorted_preview": 1,
+    "customers_without_orders": 1,
 }
 
 
