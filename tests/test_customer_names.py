@@ -19,6 +19,7 @@ JOBS = {
     "customer_revenue_rank_dense": 0,
     "customers_sorted_preview": 1,
     "customers_without_orders": 1,
+    "sales_view": 0,
 }
 
 
