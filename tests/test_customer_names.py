@@ -20,6 +20,7 @@ JOBS = {
     "customers_sorted_preview": 1,
     "customers_without_orders": 1,
     "sales_view": 0,
+    "unknown_customer_facts": 0,
 }
 
 
