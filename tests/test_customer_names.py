@@ -21,6 +21,7 @@ JOBS = {
     "customers_without_orders": 1,
     "sales_view": 0,
     "unknown_customer_facts": 0,
+    "warehouse_load": 0,
 }
 
 
