@@ -1,7 +1,9 @@
 """Order lines are moved and stored no more often than their tables need."""
 
 import pytest
+from pyspark.sql import functions as F
 
+from ledgerloom import jobs
 from ledgerloom.plans import orders as ords
 from ledgerloom.plans import pipeline as pipe
 from ledgerloom.plans.model import StarModel
@@ -28,3 +30,11 @@ def test_checked_lines_are_staged_without_a_second_copy_of_their_fields(spark, m
     pipe.write_checked(wh, model.order_lines_checked, pipe.BACKFILL_BATCH)
     assert not [c for c in wh.read("staging", "checked_orders").columns if c.startswith("_t_")]
     assert rows_of(pipe.silver_lines(wh).select(*ords.SILVER_COLUMNS)) == rows_of(model.silver_orders)
+
+
+def test_stage_counts_read_the_raw_lines_once(spark, sf001, model):
+    counts = jobs.stage_row_counts(spark, sf001)
+    assert not [f for f in counts.inputFiles() if "order_lines" in f]
+    raw = model.t.order_lines
+    bronze = counts.filter(F.col("stage") == "bronze").first()
+    assert (bronze.rows, bronze.distinct_rows) == (raw.count(), raw.distinct().count())
