@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerloom import jobs
+from ledgerloom.plans import feed
 from ledgerloom.plans import orders as ords
 from ledgerloom.plans import pipeline as pipe
 from ledgerloom.plans.model import StarModel
@@ -38,3 +39,32 @@ def test_stage_counts_read_the_raw_lines_once(spark, sf001, model):
     raw = model.t.order_lines
     bronze = counts.filter(F.col("stage") == "bronze").first()
     assert (bronze.rows, bronze.distinct_rows) == (raw.count(), raw.distinct().count())
+
+
+def test_a_correction_is_compared_with_the_feed_in_one_move(spark, scratch):
+    jan, feb = "2024-01-01", "2024-02-01"
+    changes = [(1, jan, "a", 1, "insert", None, 5), (2, jan, "a", 1, "update", 5, 7), (1, jan, "a", None, "insert", None, 3),
+               (1, jan, "b", 1, "insert", None, None), (1, feb, "a", 1, "insert", None, 2), (2, feb, "a", 1, "delete", 2, None),
+               (1, feb, "b", 1, "insert", None, 4), (1, feb, "c", 1, "insert", None, 6)]
+    fact = [(jan, "a", 1, 8), (jan, "a", None, 3), (jan, "b", 1, 0), (feb, "a", 1, 9), (feb, "c", 1, None), (feb, "d", 1, None)]
+    date = F.col("date").cast("date")
+    wh = Warehouse(spark, scratch)
+    known = wh.overwrite(spark.createDataFrame(changes, feed.CHANGES.replace("date date", "date string")).withColumn("date", date),
+                         "gold", "changes")
+    now = wh.overwrite(spark.createDataFrame(fact, "date string, product_code string, customer_code bigint, sold_quantity bigint")
+                       .withColumn("date", date), "gold", "fact")
+    found = feed.missing_changes(known, now)
+    assert found._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+    assert rows_of(found.withColumn("date", F.col("date").cast("string"))) == sorted([
+        (jan, "a", 1, "update", 7, 8), (jan, "b", 1, "update", None, 0), (feb, "a", 1, "insert", None, 9),
+        (feb, "b", 1, "delete", 4, None), (feb, "c", 1, "update", 6, None), (feb, "d", 1, "insert", None, None)], key=repr)
+
+
+def test_silver_lines_are_stored_sorted(spark, model, scratch):
+    wh = Warehouse(spark, scratch)
+    pipe.write_checked(wh, model.order_lines_checked, pipe.BACKFILL_BATCH)
+    lines = pipe.silver_lines(wh).select(F.input_file_name(), "product_code", "customer_code")
+    in_file = {}
+    for file, *key in lines.collect():
+        in_file.setdefault(file, []).append((key[0], key[1] is not None, key[1] or 0))
+    assert in_file and all(keys == sorted(keys) for keys in in_file.values())
