@@ -1,5 +1,7 @@
 """Order lines are moved and stored no more often than their tables need."""
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -68,3 +70,13 @@ def test_silver_lines_are_stored_sorted(spark, model, scratch):
     for file, *key in lines.collect():
         in_file.setdefault(file, []).append((key[0], key[1] is not None, key[1] or 0))
     assert in_file and all(keys == sorted(keys) for keys in in_file.values())
+
+
+REPORTS = ["division_revenue"]
+
+
+@pytest.mark.parametrize("name", REPORTS)
+def test_landed_lines_are_not_gathered_by_file(spark, sf001, name):
+    plan = getattr(jobs, name)(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange hashpartitioning(order_id#" in plan
+    assert not re.search(r"Exchange hashpartitioning\(file_name#\d+, file_modified#", plan)
