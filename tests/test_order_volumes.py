@@ -72,7 +72,7 @@ def test_silver_lines_are_stored_sorted(spark, model, scratch):
     assert in_file and all(keys == sorted(keys) for keys in in_file.values())
 
 
-REPORTS = ["division_revenue"]
+REPORTS = ["customer_cohorts", "division_revenue"]
 
 
 @pytest.mark.parametrize("name", REPORTS)
