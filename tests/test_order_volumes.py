@@ -72,7 +72,7 @@ def test_silver_lines_are_stored_sorted(spark, model, scratch):
     assert in_file and all(keys == sorted(keys) for keys in in_file.values())
 
 
-REPORTS = ["customer_cohorts", "division_revenue", "quarterly_division_pivot", "revenue_by_origin"]
+REPORTS = ["customer_cohorts", "division_revenue", "quarterly_division_pivot", "revenue_by_origin", "running_customer_revenue"]
 
 
 @pytest.mark.parametrize("name", REPORTS)
