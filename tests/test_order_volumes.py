@@ -80,3 +80,28 @@ def test_landed_lines_are_not_gathered_by_file(spark, sf001, name):
     plan = getattr(jobs, name)(spark, sf001)._jdf.queryExecution().executedPlan().toString()
     assert "Exchange hashpartitioning(order_id#" in plan
     assert not re.search(r"Exchange hashpartitioning\(file_name#\d+, file_modified#", plan)
+
+
+def test_tasks_grow_in_number_with_the_lines(spark, model, monkeypatch):
+    lines = model.t.order_lines
+    cores = spark.sparkContext.defaultParallelism
+    monkeypatch.setattr(ords, "LINES_PER_TASK", lines.count() // (3 * cores))
+    found = ords.without_copies(lines, lines)
+    assert 3 * cores <= found.rdd.getNumPartitions() <= ords.MOST_TASKS
+    assert rows_of(found) == rows_of(lines.distinct())
+
+
+@pytest.mark.parametrize("name", REPORTS)
+def test_lines_are_dealt_out_before_copies_are_looked_for(spark, sf001, name):
+    plan = getattr(jobs, name)(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    dealt = re.findall(r"Exchange hashpartitioning\(order_id#.*", plan)
+    assert dealt and all("REPARTITION_BY" in exchange for exchange in dealt)
+
+
+def test_staged_lines_of_a_product_lie_together(spark, model, scratch):
+    wh = Warehouse(spark, scratch)
+    pipe.write_checked(wh, model.order_lines_checked, pipe.BACKFILL_BATCH)
+    in_file = {}
+    for file, code in wh.read("staging", "checked_orders").select(F.input_file_name(), "product_code").collect():
+        in_file.setdefault(file, []).append(code or "")
+    assert in_file and all(codes == sorted(codes) for codes in in_file.values())
